@@ -14,6 +14,7 @@ import os
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,7 +147,10 @@ def load_batch(spark: SparkSession, matches_raw: DataFrame, deliveries_raw: Data
     """Load landed rows into the warehouse at ``path``.
 
     With ``files``, only rows of those landed files form the batch; files
-    recorded as loaded by an earlier run are skipped either way.
+    recorded as loaded by an earlier run are skipped either way, and a batch
+    with no new file writes nothing.  The batch's new rows are persisted
+    (memory, spilling to disk) while they are validated and written, so the
+    checks and the writes share one computation of the batch.
     """
     matches = read_matches(matches_raw)
     deliveries = read_deliveries(deliveries_raw)
@@ -158,26 +162,34 @@ def load_batch(spark: SparkSession, matches_raw: DataFrame, deliveries_raw: Data
         done = spark.read.parquet(done_path)
         matches = matches.join(done, "src_file", "left_anti")
         deliveries = deliveries.join(done, "src_file", "left_anti")
+    batch_files = _landed_files(matches, deliveries)
+    if not batch_files.take(1):
+        return LoadResult()
 
     existing = open_tables(spark, path)
     new, candidate = plan_batch(spark, matches, deliveries, existing)
-    validate(candidate)
-
-    result = LoadResult()
-    for table in ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match"]:
-        result.rows_written[table] = append_table(new[table], os.path.join(path, table),
-                                                  sort_by=NATURAL_KEYS[table])
-    result.rows_written["fact_deliveries"] = append_table(
-        new["fact_deliveries"], os.path.join(path, "fact_deliveries"),
-        partition_by=["season"], sort_by=["match_id", "inning", "over_num", "ball_num"])
+    for t in new:
+        new[t] = new[t].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        validate(candidate)
+        result = LoadResult()
+        for table in ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match"]:
+            result.rows_written[table] = append_table(new[table], os.path.join(path, table),
+                                                      sort_by=NATURAL_KEYS[table])
+        result.rows_written["fact_deliveries"] = append_table(
+            new["fact_deliveries"], os.path.join(path, "fact_deliveries"),
+            partition_by=["season"], sort_by=["match_id", "inning", "over_num", "ball_num"])
+    finally:
+        for t in new:
+            new[t].unpersist()
     result.rows_written["fact_match_innings"] = refresh_innings(spark, path)
 
-    counts = deliveries.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    result.rows_read = {"deliveries": int(counts),
-                        "matches": int(matches.agg(F.count(F.lit(1))).collect()[0][0])}
+    read = (deliveries.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"],
+            matches.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"])
+    result.rows_read = {"deliveries": int(read[0]), "matches": int(read[1])}
     result.rows_dropped = {"deliveries": result.rows_read["deliveries"]
                            - result.rows_written["fact_deliveries"]}
-    append_table(_landed_files(matches, deliveries), done_path)
+    append_table(batch_files, done_path)
     _log(spark, path, result)
     return result
 

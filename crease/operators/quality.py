@@ -60,8 +60,16 @@ MAX_LENGTH = {
 
 
 def check_constraints(wh) -> DataFrame:
-    """One row per (table, rule) with the number of violating rows, zeros included."""
+    """One row per (table, rule) with the number of violating rows, zeros included.
+
+    Per table, null, length and uniqueness rules are one aggregate over one
+    scan.  Foreign keys of all tables go through one plan: every reference
+    becomes a (table, rule, dimension, value) row, counted per distinct value
+    before a single anti-join against the dimension keys, so the join sees
+    distinct names rather than balls.
+    """
     tables = wh.tables()
+    spark = tables["dim_match"].sparkSession
     parts = []
     for table, df in tables.items():
         measures = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}")
@@ -70,22 +78,30 @@ def check_constraints(wh) -> DataFrame:
                      for c, n in MAX_LENGTH.get(table, {}).items()]
         measures += [(F.count(c) - F.count_distinct(c)).alias(f"unique:{c}")
                      for c in UNIQUE.get(table, [])]
-        if measures:
-            row = df.agg(*measures)
-            names = row.columns
-            stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"),
-                                                   F.col(f"`{n}`").cast("bigint").alias("violations"))
-                                          for n in names]))
-            parts.append(row.select(F.lit(table).alias("table_name"), stacked.alias("r"))
-                         .select("table_name", "r.rule", "r.violations"))
-        for column, (dim, key) in FOREIGN_KEYS.get(table, {}).items():
-            values = (df.where(F.col(column).isNotNull())
-                      .groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-            keys = tables[dim].select(F.col(key).alias("_k"))
-            missing = values.join(keys, values["_v"] == keys["_k"], "left_anti")
-            parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-                         .select(F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
-                                 "violations"))
+        row = df.agg(*measures)
+        stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"),
+                                               F.col(f"`{n}`").cast("bigint").alias("violations"))
+                                      for n in row.columns]))
+        parts.append(row.select(F.lit(table).alias("table_name"), stacked.alias("r"))
+                     .select("table_name", "r.rule", "r.violations"))
+
+    refs = reduce(DataFrame.unionByName, [
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(f"fk:{c}").alias("rule"),
+                     F.lit(dim).alias("dim"), F.col(c).cast("string").alias("value"))
+            for c, (dim, _key) in FOREIGN_KEYS[table].items()])).alias("r")).select("r.*")
+        for table, df in tables.items() if table in FOREIGN_KEYS])
+    counted = (refs.where(F.col("value").isNotNull())
+               .groupBy("table_name", "rule", "dim", "value").agg(F.count(F.lit(1)).alias("n")))
+    dim_keys = reduce(DataFrame.unionByName, [
+        tables[dim].select(F.lit(dim).alias("dim"), F.col(key).cast("string").alias("value"))
+        for dim, key in sorted({v for fks in FOREIGN_KEYS.values() for v in fks.values()})])
+    missing = (counted.join(dim_keys.distinct(), ["dim", "value"], "left_anti")
+               .groupBy("table_name", "rule").agg(F.sum("n").alias("violations")))
+    rules = spark.createDataFrame([(t, f"fk:{c}") for t, fks in FOREIGN_KEYS.items() for c in fks],
+                                  "table_name string, rule string")
+    parts.append(rules.join(missing, ["table_name", "rule"], "left").select(
+        "table_name", "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
     return reduce(DataFrame.unionByName, parts)
 
 

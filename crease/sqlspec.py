@@ -12,7 +12,7 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 PRELUDE = HERE / "warehouse_tables.sql"
-SQL_DIRS = [HERE / "plans", HERE / "operators"]
+SQL_DIRS = [HERE / "plans", HERE / "operators", HERE / "sources", HERE / "streaming"]
 
 
 def statements() -> dict[str, str]:

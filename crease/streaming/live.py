@@ -88,7 +88,12 @@ def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, t
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(feed_path).writeStream
+    source = feed_path
+    if os.path.isfile(feed_path):
+        # A single landed file: watch its folder for that file name only.
+        source = os.path.dirname(feed_path)
+        reader = reader.option("pathGlobFilter", os.path.basename(feed_path))
+    query = (reader.parquet(source).writeStream
              .foreachBatch(_batch_writer(match_ids, table_path, quarantine_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
