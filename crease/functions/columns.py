@@ -24,8 +24,21 @@ NOT_BOWLER_WICKETS = ["run out", "retired hurt", "obstructing the field"]
 POWERPLAY, MIDDLE, DEATH = "Powerplay", "Middle", "Death"
 
 
-def missing_to_null(c: Column) -> Column:
-    """Null for a missing-value token, the exact text otherwise."""
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+TOKENS_SQL = "(" + ", ".join(_sql_text(t) for t in MISSING_TOKENS) + ")"
+
+
+def missing_to_null(c: Column | str) -> Column:
+    """Null for a missing-value token, the exact text otherwise.
+
+    Given a column name, the test is one SQL expression, which is cheaper to
+    build than a Column with a literal per token.
+    """
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN `{c}` IN {TOKENS_SQL} THEN NULL ELSE `{c}` END")
     return F.when(~c.isin(MISSING_TOKENS), c)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import loading
-from crease.operators import facts, history, quality
+from crease.operators import facts, graph, history, learning, quality, sketches
 from crease.plans import batting, bowling, cards, form, rollups, scorecards, teams, venues
 from crease.session import checkpoint_dir, work_dir
 from crease.sources import sinks
@@ -516,4 +516,57 @@ def feed_late_events_job(spark, landing_dir):
     return live.feed_late_events(landed_table(spark, landing_dir, "ball_feed"))
 
 
+
+
+# ---- graphs, sketches and models ------------------------------------------------------
+
+def team_elo_ratings_job(spark, landing_dir):
+    """Elo rating of every team over decided matches in date order."""
+    return graph.team_elo_ratings(spark, _wh(spark, landing_dir).dim_match)
+
+
+def dismissal_pagerank_job(spark, landing_dir):
+    """PageRank of players on the who-dismissed-whom graph."""
+    return graph.dismissal_pagerank(spark, _wh(spark, landing_dir).distinct_balls())
+
+
+def teammate_components_job(spark, landing_dir):
+    """Connected groups of batting partners."""
+    return graph.teammate_components(spark, _wh(spark, landing_dir).fact_deliveries)
+
+
+def approx_distinct_batters_job(spark, landing_dir):
+    """Approximate distinct batters and exact balls per season."""
+    return sketches.approx_distinct_batters(_wh(spark, landing_dir).fact_deliveries)
+
+
+def approx_innings_score_quantiles_job(spark, landing_dir):
+    """Approximate median and 90th percentile of first-innings totals per venue."""
+    wh = _wh(spark, landing_dir)
+    first = facts.with_match_venue(wh.fact_match_innings, wh.dim_match).where(F.col("inning") == 1)
+    return sketches.approx_innings_score_quantiles(first)
+
+
+def approx_frequent_batters_job(spark, landing_dir):
+    """Batters facing at least 0.1% of all balls."""
+    return sketches.approx_frequent_batters(_wh(spark, landing_dir).fact_deliveries)
+
+
+def win_probability_model_job(spark, landing_dir):
+    """Chasing side's win probability after every second-innings ball."""
+    wh = _wh(spark, landing_dir)
+    return learning.win_probability_model(wh.fact_deliveries, wh.dim_match, wh.fact_match_innings)
+
+
+def first_innings_projection_job(spark, landing_dir):
+    """Projected first-innings total after every over."""
+    wh = _wh(spark, landing_dir)
+    return learning.first_innings_projection(wh.fact_deliveries, wh.fact_match_innings, wh.dim_match)
+
+
+def batter_style_clusters_job(spark, landing_dir):
+    """Batters clustered into scoring styles."""
+    return learning.batter_style_clusters(_wh(spark, landing_dir).fact_deliveries)
+
+
 __all__ = [name for name in dir() if name.endswith("_job")] + ["landing_key", "warehouse_path"]

@@ -124,9 +124,9 @@ def resolve(df: DataFrame, column: str, names: DataFrame, name_col: str) -> Data
     if "is_current" in names.columns:
         names = names.where(F.col("is_current"))
     lookup = names.select(F.col(name_col).alias(key))
-    joined = df.join(lookup, df[column] == lookup[key], "left")
-    return joined.select(*[F.col(key).alias(c) if c == column else F.col(c)
-                           for c in df.columns])
+    columns = df.columns
+    joined = df.join(lookup, F.col(column) == F.col(key), "left")
+    return joined.select(*[F.col(key).alias(c) if c == column else c for c in columns])
 
 
 def resolve_many(df: DataFrame, roles: list[str], names: DataFrame, name_col: str) -> DataFrame:
@@ -147,7 +147,7 @@ def build_dim_match(matches: DataFrame, dim_venue: DataFrame, dim_team: DataFram
     """
     first = first_landed_matches(matches)
     venues = venue_by_name(dim_venue)
-    m = first.join(venues, first["venue"] == venues["_venue"], "left").drop("_venue", "venue")
+    m = first.join(venues, F.col("venue") == F.col("_venue"), "left").drop("_venue", "venue")
     m = resolve_many(m, ["toss_winner", "winner"], dim_team, "team_name")
     m = resolve(m, "player_of_match", dim_player, "player_name")
     return m.select(*DIM_MATCH_COLUMNS)

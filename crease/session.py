@@ -38,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "crease",
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if master and master.startswith("local"):
+        # Local mode runs every task in the driver's JVM.
+        conf["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

@@ -53,30 +53,40 @@ def read_landed(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     return df
 
 
-def _find(df: DataFrame, names: list[str]) -> str | None:
+def _find(df, names: list[str]) -> str | None:
+    """The first of ``names`` that is a column (``df`` or its type map)."""
+    columns = df if isinstance(df, dict) else df.columns
     for name in names:
-        if name in df.columns:
+        if name in columns:
             return name
     return None
 
 
-def _text(df: DataFrame, name: str | None) -> Column:
-    """A text column with tokens as null, or null when absent."""
+def _types(df: DataFrame) -> dict:
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def _text(df, name: str | None) -> Column:
+    """A text column with tokens as null, or null when absent.
+
+    ``df`` is the landed DataFrame or its column-type map.
+    """
     if name is None:
         return F.lit(None).cast("string")
-    c = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, T.StringType):
-        return missing_to_null(c)
-    return c.cast("string")
+    types = df if isinstance(df, dict) else _types(df)
+    if isinstance(types[name], T.StringType):
+        return missing_to_null(name)
+    return F.col(f"`{name}`").cast("string")
 
 
-def _typed(df: DataFrame, name: str | None, to: str, default=None) -> Column:
+def _typed(df, name: str | None, to: str, default=None) -> Column:
     """A typed column; text is token-mapped first.  Absent gives ``default``."""
     if name is None:
         return F.lit(default).cast(to)
+    types = df if isinstance(df, dict) else _types(df)
     c = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, T.StringType):
-        c = F.trim(missing_to_null(c))
+    if isinstance(types[name], T.StringType):
+        c = F.trim(missing_to_null(name))
     return c.cast(to)
 
 
@@ -86,31 +96,32 @@ def read_matches(raw: DataFrame) -> DataFrame:
     ``season`` is the year before any '/', ``match_date`` is parsed as
     yyyy-MM-dd (a bad value raises), missing margins become 0.
     """
+    types = _types(raw)
     id_col = _find(raw, MATCH_ALIASES["match_id"])
     if id_col is None:
         raise ValueError("match rows need an 'id' or 'match_id' column")
     if "date" not in raw.columns:
         raise ValueError("match rows need a 'date' column")
-    date_type = raw.schema["date"].dataType
+    date_type = types["date"]
     if isinstance(date_type, T.DateType):
         match_date = F.col("date")
     else:
-        match_date = F.to_date(_text(raw, "date"), "yyyy-MM-dd")
-    season = (parse_season(_text(raw, "season")) if "season" in raw.columns
+        match_date = F.to_date(_text(types, "date"), "yyyy-MM-dd")
+    season = (parse_season(_text(types, "season")) if "season" in types
               else F.lit(None).cast("smallint"))
-    src_line = (F.col("src_line").cast("bigint") if "src_line" in raw.columns
+    src_line = (F.col("src_line").cast("bigint") if "src_line" in types
                 else F.monotonically_increasing_id())
     cols = [
-        _typed(raw, id_col, "bigint").alias("match_id"),
+        _typed(types, id_col, "bigint").alias("match_id"),
         season.alias("season"),
         match_date.alias("match_date"),
     ]
-    cols += [_text(raw, _find(raw, [c])).alias(c) for c in MATCH_TEXT[:7]]
+    cols += [_text(types, _find(types, [c])).alias(c) for c in MATCH_TEXT[:7]]
     cols += [
-        F.coalesce(_typed(raw, _find(raw, ["win_by_runs"]), "int"), F.lit(0)).alias("win_by_runs"),
-        F.coalesce(_typed(raw, _find(raw, ["win_by_wickets"]), "int"), F.lit(0)).alias("win_by_wickets"),
-        _text(raw, _find(raw, ["player_of_match"])).alias("player_of_match"),
-        _text(raw, _find(raw, ["src_file"])).alias("src_file"),
+        F.coalesce(_typed(types, _find(types, ["win_by_runs"]), "int"), F.lit(0)).alias("win_by_runs"),
+        F.coalesce(_typed(types, _find(types, ["win_by_wickets"]), "int"), F.lit(0)).alias("win_by_wickets"),
+        _text(types, _find(types, ["player_of_match"])).alias("player_of_match"),
+        _text(types, _find(types, ["src_file"])).alias("src_file"),
         src_line.alias("src_line"),
     ]
     return raw.select(*cols)
@@ -124,32 +135,34 @@ def read_deliveries(raw: DataFrame) -> DataFrame:
     wicket when ``is_wicket`` is 1 or a dismissed player is named.  Position
     defaults (inning 1, over 0, ball 1) apply only to absent columns.
     """
+    types = _types(raw)
+
     def find(name):
-        return _find(raw, BALL_ALIASES.get(name, [name]))
+        return _find(types, BALL_ALIASES.get(name, [name]))
 
     if find("match_id") is None:
         raise ValueError("ball rows need a 'match_id' or 'id' column")
     for required in ("batter", "bowler", "non_striker"):
         if find(required) is None:
             raise ValueError(f"ball rows need a '{required}' column")
-    texts = {c: _text(raw, find(c)) for c in BALL_TEXT}
-    flag_src = {c: _typed(raw, find(c), "smallint") for c in ("wides", "noballs", "byes", "legbyes")}
-    batsman_runs = _typed(raw, find("batsman_runs"), "smallint", 0)
-    over_num = _typed(raw, find("over"), "smallint", 0)
-    wicket_flag = _typed(raw, find("is_wicket"), "smallint")
+    texts = {c: _text(types, find(c)) for c in BALL_TEXT}
+    flag_src = {c: _typed(types, find(c), "smallint") for c in ("wides", "noballs", "byes", "legbyes")}
+    batsman_runs = _typed(types, find("batsman_runs"), "smallint", 0)
+    over_num = _typed(types, find("over"), "smallint", 0)
+    wicket_flag = _typed(types, find("is_wicket"), "smallint")
     cols = [
-        _typed(raw, find("match_id"), "bigint").alias("match_id"),
-        _typed(raw, find("inning"), "smallint", 1).alias("inning"),
+        _typed(types, find("match_id"), "bigint").alias("match_id"),
+        _typed(types, find("inning"), "smallint", 1).alias("inning"),
         over_num.alias("over_num"),
-        _typed(raw, find("ball"), "smallint", 1).alias("ball_num"),
+        _typed(types, find("ball"), "smallint", 1).alias("ball_num"),
         texts["batting_team"].alias("batting_team"),
         texts["bowling_team"].alias("bowling_team"),
         texts["batter"].alias("batter"),
         texts["bowler"].alias("bowler"),
         texts["non_striker"].alias("non_striker"),
         batsman_runs.alias("batsman_runs"),
-        _typed(raw, find("extra_runs"), "smallint", 0).alias("extra_runs"),
-        _typed(raw, find("total_runs"), "smallint", 0).alias("total_runs"),
+        _typed(types, find("extra_runs"), "smallint", 0).alias("extra_runs"),
+        _typed(types, find("total_runs"), "smallint", 0).alias("total_runs"),
         nonzero(flag_src["wides"]).alias("is_wide"),
         nonzero(flag_src["noballs"]).alias("is_no_ball"),
         nonzero(flag_src["byes"]).alias("is_bye"),
@@ -162,7 +175,7 @@ def read_deliveries(raw: DataFrame) -> DataFrame:
         texts["dismissal_kind"].alias("dismissal_kind"),
         texts["fielder"].alias("fielder"),
         match_phase(over_num).alias("phase"),
-        _text(raw, find("src_file")).alias("src_file"),
+        _text(types, find("src_file")).alias("src_file"),
     ]
     return raw.select(*cols)
 

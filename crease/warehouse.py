@@ -9,8 +9,6 @@ stored Parquet tables (facts partitioned by season).  Reports take a
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators.dimensions import (
@@ -23,44 +21,63 @@ TABLES = ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match",
           "fact_deliveries", "fact_match_innings"]
 
 
-@dataclass
+_BUILDERS = {
+    "dim_date": lambda w: build_dim_date(w.matches),
+    "dim_team": lambda w: build_dim_team(w.matches),
+    "dim_venue": lambda w: build_dim_venue(w.matches),
+    "dim_player": lambda w: build_dim_player(w.deliveries),
+    "dim_match": lambda w: build_dim_match(w.matches, w.dim_venue, w.dim_team, w.dim_player),
+    "fact_deliveries": lambda w: build_fact_deliveries(w.deliveries, w.dim_match, w.dim_team,
+                                                       w.dim_player),
+    "fact_match_innings": lambda w: build_fact_innings(w.fact_deliveries),
+}
+
+
 class Warehouse:
-    dim_date: DataFrame
-    dim_team: DataFrame
-    dim_venue: DataFrame
-    dim_player: DataFrame
-    dim_match: DataFrame
-    fact_deliveries: DataFrame
-    fact_match_innings: DataFrame
-    matches: DataFrame | None = None
-    deliveries: DataFrame | None = None
+    """The seven warehouse tables, each planned on first use.
+
+    Built over landed rows, a report that needs only the match dimension
+    never plans the ball fact.  Tables given to the constructor (as when a
+    written warehouse is opened) are used as they are.
+    """
+
+    def __init__(self, dim_date: DataFrame | None = None, dim_team: DataFrame | None = None,
+                 dim_venue: DataFrame | None = None, dim_player: DataFrame | None = None,
+                 dim_match: DataFrame | None = None, fact_deliveries: DataFrame | None = None,
+                 fact_match_innings: DataFrame | None = None, matches: DataFrame | None = None,
+                 deliveries: DataFrame | None = None):
+        given = dict(dim_date=dim_date, dim_team=dim_team, dim_venue=dim_venue,
+                     dim_player=dim_player, dim_match=dim_match, fact_deliveries=fact_deliveries,
+                     fact_match_innings=fact_match_innings)
+        self._tables = {k: v for k, v in given.items() if v is not None}
+        self.matches = matches
+        self.deliveries = deliveries
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in _BUILDERS:
+            raise AttributeError(name)
+        tables = self.__dict__["_tables"]
+        if name not in tables:
+            if self.__dict__.get("matches") is None:
+                raise AttributeError(f"{name} was neither given nor can be built")
+            tables[name] = _BUILDERS[name](self)
+        return tables[name]
 
     @classmethod
     def from_landed(cls, matches_raw: DataFrame, deliveries_raw: DataFrame) -> "Warehouse":
-        """Plan all seven tables over landed (raw) match and ball rows."""
-        matches = read_matches(matches_raw)
-        deliveries = read_deliveries(deliveries_raw)
-        return cls.from_read(matches, deliveries)
+        """Plan the warehouse over landed (raw) match and ball rows."""
+        return cls.from_read(read_matches(matches_raw), read_deliveries(deliveries_raw))
 
     @classmethod
     def from_read(cls, matches: DataFrame, deliveries: DataFrame) -> "Warehouse":
-        """Plan all seven tables over rows already typed by the readers."""
-        dim_team = build_dim_team(matches)
-        dim_venue = build_dim_venue(matches)
-        dim_player = build_dim_player(deliveries)
-        dim_match = build_dim_match(matches, dim_venue, dim_team, dim_player)
-        fact = build_fact_deliveries(deliveries, dim_match, dim_team, dim_player)
-        return cls(
-            dim_date=build_dim_date(matches), dim_team=dim_team, dim_venue=dim_venue,
-            dim_player=dim_player, dim_match=dim_match, fact_deliveries=fact,
-            fact_match_innings=build_fact_innings(fact),
-            matches=matches, deliveries=deliveries)
+        """Plan the warehouse over rows already typed by the readers."""
+        return cls(matches=matches, deliveries=deliveries)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Warehouse":
-        """Read a warehouse written by ``load_warehouse``."""
-        tables = {t: spark.read.parquet(os.path.join(path, t)) for t in TABLES}
-        return cls(**tables)
+        """Read a warehouse written by the loader (see ``crease.loading``)."""
+        from crease.loading import open_warehouse
+        return open_warehouse(spark, path)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
