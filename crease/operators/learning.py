@@ -1,7 +1,9 @@
 """Models learned from the ball fact with Spark ML.
 
-Features are built with DataFrame aggregates and windows over innings;
-training and scoring are Spark ML estimators, distributed over the rows.
+Features are built with DataFrame aggregates and windows over innings and
+written once as a reliable checkpoint, so the estimators' many passes read
+the features instead of recomputing them; training and scoring are Spark
+ML estimators, distributed over the rows.
 Matches are split into training and held-out sets by a hash of the match
 id, so every ball of a match falls on one side and the split is the same on
 every run.
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import DEATH, MIDDLE, POWERPLAY
+from crease.session import checkpoint_dir
 
 HELD_OUT_PERCENT = 20
 SEED = 7
@@ -69,9 +72,10 @@ def win_probability_model(balls: DataFrame, dim_match: DataFrame, innings: DataF
     current run rate, trained on the training matches; every state is
     scored, held-out ones marked ``split = 'test'``.
     """
+    checkpoint_dir(balls.sparkSession)
     features = ["runs_needed", "balls_left", "wickets_left", "run_rate"]
     states = (chase_states(balls, dim_match, innings).fillna(0.0, ["run_rate"])
-              .dropna(subset=features + ["label"]))
+              .dropna(subset=features + ["label"])).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -115,6 +119,8 @@ def first_innings_projection(balls: DataFrame, innings: DataFrame, dim_match: Da
         "rate_x_left": F.col("rate") * F.col("overs_left"),
         "wkts_x_left": F.col("wickets") * F.col("overs_left"),
     })
+    checkpoint_dir(balls.sparkSession)
+    states = states.checkpoint(eager=True)
     numeric = ["score", "wickets", "overs_done", "overs_left", "rate_x_left", "wkts_x_left"]
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="venue", outputCol="venue_ix", handleInvalid="keep"),
@@ -153,7 +159,8 @@ PROFILE_FEATURES = ["strike_rate", "boundary_share", "dot_share", "powerplay_sha
 
 def batter_style_clusters(balls: DataFrame, k: int = 4, min_balls: int = 60) -> DataFrame:
     """Batters clustered into ``k`` scoring styles by k-means on standardised profiles."""
-    profiles = batter_profiles(balls, min_balls)
+    checkpoint_dir(balls.sparkSession)
+    profiles = batter_profiles(balls, min_balls).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

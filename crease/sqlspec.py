@@ -11,16 +11,22 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-PRELUDE = HERE / "warehouse_tables.sql"
+PRELUDES = {"-- uses: warehouse": HERE / "warehouse_tables.sql",
+            "-- uses: live": HERE / "streaming" / "live_tables.sql"}
 SQL_DIRS = [HERE / "plans", HERE / "operators", HERE / "sources", HERE / "streaming"]
 
 
 def statements() -> dict[str, str]:
     """Query name to a complete DuckDB statement."""
-    prelude = PRELUDE.read_text() if PRELUDE.exists() else ""
+    preludes = {marker: path.read_text() for marker, path in PRELUDES.items()}
     out = {}
     for folder in SQL_DIRS:
         for path in sorted(folder.glob("*.sql")):
+            if path in PRELUDES.values():
+                continue
             body = path.read_text().strip().rstrip(";")
-            out[path.stem] = (prelude + "\n" + body) if "-- uses: warehouse" in body else body
+            for marker, prelude in preludes.items():
+                if body.startswith(marker):
+                    body = prelude + "\n" + body
+            out[path.stem] = body
     return out
