@@ -465,30 +465,24 @@ def chase_outcomes_job(spark, landing_dir):
 
 # ---- live feed ------------------------------------------------------------------------
 
-def _live_paths(spark, landing_dir):
-    base = work_dir(spark, "live", landing_key(landing_dir))
-    return (os.path.join(base, "balls"), os.path.join(base, "quarantine"),
-            os.path.join(base, "_checkpoint"))
-
-
 def _run_feed(spark, landing_dir):
-    table, quarantine, ckpt = _live_paths(spark, landing_dir)
+    """Run the feed stream over whatever arrived since the last run."""
+    base = work_dir(spark, "live", landing_key(landing_dir))
+    events, ckpt = os.path.join(base, "events"), os.path.join(base, "_checkpoint")
     feed_path = os.path.join(landing_dir, "ball_feed.parquet")
     match_ids = read_matches_job(spark, landing_dir).select("match_id")
-    live.run_ball_upsert(spark, feed_path, match_ids, table, quarantine, ckpt)
-    return table, quarantine
+    live.run_ball_upsert(spark, feed_path, match_ids, events, ckpt)
+    return events
 
 
 def live_ball_upsert_job(spark, landing_dir):
     """Process the live feed as a stream; return the current ball table."""
-    table, _ = _run_feed(spark, landing_dir)
-    return live.current_balls(spark, table)
+    return live.current_balls(spark, _run_feed(spark, landing_dir))
 
 
 def feed_quarantine_job(spark, landing_dir):
     """Process the live feed as a stream; return the malformed events set aside."""
-    _, quarantine = _run_feed(spark, landing_dir)
-    return live.quarantined_events(spark, quarantine)
+    return live.quarantined_events(spark, _run_feed(spark, landing_dir))
 
 
 def live_innings_score_job(spark, landing_dir):

@@ -1,15 +1,15 @@
 """The live ball feed: a Structured Streaming upsert and the scores built on it.
 
 Feed events arrive in any order, some twice, some late, some corrected by a
-second revision, some malformed.  The stream classifies each micro-batch,
-sets malformed events aside, reduces the well-formed ones to the best
-version per ball position (highest revision, then larger event id) and
-writes that batch's result under its batch id.  Writes are keyed by batch
+second revision, some malformed.  The stream keeps each event's first
+arrival in a micro-batch, classifies it (well formed, or the rule it fails)
+and writes the batch's events under its batch id.  Writes are keyed by batch
 id and overwrite their own folder, so a batch replayed after a failure
 replaces, never repeats, its output; the stream's checkpoint records what
-was read.  The ball table is the best version per position over all
-batches, so lateness drops nothing and corrections replace what they
-correct.  Scores are plain aggregates over that table: a correction can
+was read.  The ball table is the best well-formed version (highest
+revision, then larger event id) per position over all batches, so lateness
+drops nothing and corrections replace what they correct; malformed events
+stay apart.  Scores are plain aggregates over that table: a correction can
 lower a total, which an append-only streaming aggregate could not undo.
 """
 
@@ -60,29 +60,34 @@ def best_versions(events: DataFrame) -> DataFrame:
             .select(*BALL_COLUMNS))
 
 
-def _batch_writer(match_ids: DataFrame, table_path: str, quarantine_path: str):
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per event id: its earliest-arriving row.
+
+    A resent event counts once, with the content it first arrived with.
+    """
+    cols = [c for c in events.columns if c != "event_id"]
+    first = F.min_by(F.struct(*cols), F.struct("received_ts", *[c for c in cols if c != "received_ts"]))
+    return (events.groupBy("event_id").agg(first.alias("_e"))
+            .select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols]))
+
+
+def _batch_writer(match_ids: DataFrame, events_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch, match_ids).persist()
-        try:
-            good = classified.where(F.col("reason").isNull()).drop("reason")
-            (best_versions(good).write.mode("overwrite")
-             .parquet(os.path.join(table_path, f"batch_id={batch_id}")))
-            bad = classified.where(F.col("reason").isNotNull()).select(
-                "event_id", "match_id", "inning", "over", "ball", "reason", "received_ts")
-            bad.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))
-        finally:
-            classified.unpersist()
+        classified = classify(first_arrivals(batch), match_ids)
+        (classified.write.mode("overwrite")
+         .parquet(os.path.join(events_path, f"batch_id={batch_id}")))
     return write
 
 
-def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, table_path: str,
-                    quarantine_path: str, checkpoint_path: str,
-                    max_files_per_trigger: int | None = None) -> None:
+def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, events_path: str,
+                    checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
     """Process every feed file not yet processed, then stop.
 
-    Restarting with the same ``checkpoint_path`` continues where the last
-    run stopped; a batch that was running when it failed is replayed and
-    overwrites its own partial output.
+    Each micro-batch writes its events, first arrival per event id and
+    classified, under its batch id.  Restarting with the same
+    ``checkpoint_path`` continues where the last run stopped; a batch that
+    was running when it failed is replayed and overwrites its own partial
+    output.
     """
     schema = spark.read.parquet(feed_path).schema
     reader = spark.readStream.schema(schema)
@@ -94,17 +99,29 @@ def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, t
         source = os.path.dirname(feed_path)
         reader = reader.option("pathGlobFilter", os.path.basename(feed_path))
     query = (reader.parquet(source).writeStream
-             .foreachBatch(_batch_writer(match_ids, table_path, quarantine_path))
+             .foreachBatch(_batch_writer(match_ids, events_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def current_balls(spark: SparkSession, table_path: str) -> DataFrame:
-    """The ball table: best version per position over every processed batch."""
-    if not table_exists(spark, table_path):
+def _events(spark: SparkSession, events_path: str) -> DataFrame | None:
+    """Every processed event once, as it first arrived, with its reason."""
+    if not table_exists(spark, events_path):
+        return None
+    return first_arrivals(spark.read.parquet(events_path).drop("batch_id"))
+
+
+def current_balls(spark: SparkSession, events_path: str) -> DataFrame:
+    """The ball table: best well-formed version per position over all batches.
+
+    Events are taken once per id across batches (a resend in a later batch
+    changes nothing), then reduced per ball position.
+    """
+    events = _events(spark, events_path)
+    if events is None:
         return spark.createDataFrame([], _ball_schema())
-    return best_versions(spark.read.parquet(table_path).drop("batch_id"))
+    return best_versions(events.where(F.col("reason").isNull()))
 
 
 def _ball_schema() -> str:
@@ -115,19 +132,16 @@ def _ball_schema() -> str:
             "fielder string, event_ts timestamp")
 
 
-def quarantined_events(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Malformed events, one row per event id with its first arrival."""
-    if not table_exists(spark, quarantine_path):
+def quarantined_events(spark: SparkSession, events_path: str) -> DataFrame:
+    """Malformed events, one row per event id, as first arrived, with the reason."""
+    events = _events(spark, events_path)
+    if events is None:
         return spark.createDataFrame([], "event_id bigint, match_id bigint, inning smallint, "
                                          "over smallint, ball smallint, reason string, "
                                          "first_received_ts timestamp")
-    rows = spark.read.parquet(quarantine_path)
-    return (rows.groupBy("event_id")
-            .agg(F.min(F.struct("match_id", "inning", "over", "ball", "reason")).alias("_e"),
-                 F.min("received_ts").alias("first_received_ts"))
-            .select("event_id", *[F.col(f"_e.{c}").alias(c) for c in
-                                  ("match_id", "inning", "over", "ball", "reason")],
-                    "first_received_ts"))
+    return events.where(F.col("reason").isNotNull()).select(
+        "event_id", "match_id", "inning", "over", "ball", "reason",
+        F.col("received_ts").alias("first_received_ts"))
 
 
 def _legal():
@@ -184,9 +198,11 @@ def feed_late_events(feed: DataFrame, late_after_seconds: int = LATE_AFTER_SECON
 
     An event is all rows with its id and arrives at its earliest row.
     """
+    first = F.min_by(F.struct("match_id", "event_ts"), F.struct("received_ts", "match_id", "event_ts"))
     events = (feed.groupBy("event_id")
-              .agg(F.min("match_id").alias("match_id"), F.min("event_ts").alias("event_ts"),
-                   F.min("received_ts").alias("arrived"), F.count(F.lit(1)).alias("copies")))
+              .agg(first.alias("_e"), F.min("received_ts").alias("arrived"),
+                   F.count(F.lit(1)).alias("copies"))
+              .select("event_id", "_e.match_id", "_e.event_ts", "arrived", "copies"))
     delay = (F.unix_micros("arrived") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
     events = events.withColumn("delay", delay)
     return (events.groupBy("match_id")
