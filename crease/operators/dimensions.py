@@ -120,9 +120,11 @@ def resolve(df: DataFrame, column: str, names: DataFrame, name_col: str) -> Data
     A left join against the dimension's current rows (one per name);
     unknown and null names come out null.  The column keeps its place.
     """
-    key = f"_k_{column}"
+    key = "_name_key"
     if "is_current" in names.columns:
         names = names.where(F.col("is_current"))
+    # The same lookup plan for every role, so a dimension joined under several
+    # roles is computed and broadcast once (exchange reuse).
     lookup = names.select(F.col(name_col).alias(key))
     columns = df.columns
     joined = df.join(lookup, F.col(column) == F.col(key), "left")

@@ -86,8 +86,14 @@ class Warehouse:
         return {t: self.table(t) for t in TABLES}
 
     def distinct_balls(self) -> DataFrame:
-        """The ball fact with identical repeated rows counted once."""
-        return self.fact_deliveries.dropDuplicates()
+        """The ball fact with identical repeated rows counted once.
+
+        Rows are hash-partitioned by innings first: identical rows share an
+        innings, so the de-duplication needs no further shuffle, and every
+        per-innings aggregate or window after it (scorecards, fall of
+        wickets, partnerships, progression) reuses the same partitioning.
+        """
+        return self.fact_deliveries.repartition("match_id", "inning").dropDuplicates()
 
 
 def landed_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
