@@ -52,19 +52,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     ``df`` must not read from ``path`` itself; cut such lineage first with
     ``checkpoint()``.
     """
-    df, obs = _counted(df, f"replace:{os.path.basename(path)}")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0))
+    return df.sparkSession.read.parquet(path).count()
 
 
 def export_json(df: DataFrame, path: str) -> int:
     """Write a report as JSON records with null fields kept; returns the record count."""
-    df, obs = _counted(df, f"json:{os.path.basename(path)}")
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return int(obs.get.get("rows", 0))
+    return df.sparkSession.read.text(path).count()
 
 
 def register_views(spark: SparkSession, wh, views: dict[str, DataFrame] | None = None) -> list[str]:
