@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from crease.functions import NOT_BOWLER_WICKETS
 from crease.session import checkpoint_dir
 
+
 class _Rounds:
     """Checkpoints each round's table and releases the round before it.
 
