@@ -106,8 +106,8 @@ def plan_batch(spark: SparkSession, matches: DataFrame, deliveries: DataFrame,
 
     first = _new_rows(first_landed_matches(matches), existing["dim_match"], ["match_id"])
     m = first.join(venues, first["venue"] == venues["_venue"], "left").drop("_venue", "venue")
-    m = resolve_many(m, ["toss_winner", "winner"], dims["dim_team"], "team_name")
-    m = resolve(m, "player_of_match", dims["dim_player"], "player_name")
+    m = resolve_many(m, ["toss_winner", "winner"], dims["dim_team"], "team_name", ["match_id"])
+    m = resolve(m, "player_of_match", dims["dim_player"], "player_name", ["match_id"])
     new["dim_match"] = m.select(*DIM_MATCH_COLUMNS)
     dims["dim_match"] = _union(existing["dim_match"], new["dim_match"])
 

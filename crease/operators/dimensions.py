@@ -114,26 +114,38 @@ def first_landed_matches(matches: DataFrame) -> DataFrame:
             .select("match_id", *[F.col(f"_r.{c}").alias(c) for c in payload]))
 
 
-def resolve(df: DataFrame, column: str, names: DataFrame, name_col: str) -> DataFrame:
+def resolve(df: DataFrame, column: str, names: DataFrame, name_col: str,
+            spread: list[str] | None = None) -> DataFrame:
     """Keep ``column`` where it is a name of the dimension, else null.
 
     A left join against the dimension's current rows (one per name);
     unknown and null names come out null.  The column keeps its place.
+
+    An optional name (a dismissed player, a fielder) is null on most rows.
+    When the join is shuffled those rows would all hash to one partition, so
+    the join key is the pair (name is null, name or a hash of ``spread``):
+    null rows get distinct keys that never match and spread over all
+    partitions.  When AQE broadcasts the dimension the pair costs nothing.
     """
-    key = "_name_key"
     if "is_current" in names.columns:
         names = names.where(F.col("is_current"))
     # The same lookup plan for every role, so a dimension joined under several
     # roles is computed and broadcast once (exchange reuse).
-    lookup = names.select(F.col(name_col).alias(key))
-    columns = df.columns
-    joined = df.join(lookup, F.col(column) == F.col(key), "left")
-    return joined.select(*[F.col(key).alias(c) if c == column else c for c in columns])
-
-
-def resolve_many(df: DataFrame, roles: list[str], names: DataFrame, name_col: str) -> DataFrame:
+    lookup = names.select(F.lit(False).alias("_name_missing"), F.col(name_col).alias("_name_key"))
+    value = F.col(column)
+    filler = (F.xxhash64(*[F.col(c) for c in spread]).cast("string") if spread
+              else F.lit(None).cast("string"))
+    keyed = df.select("*", value.isNull().alias("_row_missing"),
+                      F.coalesce(value, filler).alias("_row_key"))
+    joined = keyed.join(lookup, (F.col("_row_missing") == F.col("_name_missing"))
+                        & (F.col("_row_key") == F.col("_name_key")), "left")
+    return joined.select(*[F.col("_name_key").alias(c) if c == column else c for c in df.columns])
+
+
+def resolve_many(df: DataFrame, roles: list[str], names: DataFrame, name_col: str,
+                 spread: list[str] | None = None) -> DataFrame:
     for role in roles:
-        df = resolve(df, role, names, name_col)
+        df = resolve(df, role, names, name_col, spread)
     return df
 
 
@@ -150,6 +162,6 @@ def build_dim_match(matches: DataFrame, dim_venue: DataFrame, dim_team: DataFram
     first = first_landed_matches(matches)
     venues = venue_by_name(dim_venue)
     m = first.join(venues, F.col("venue") == F.col("_venue"), "left").drop("_venue", "venue")
-    m = resolve_many(m, ["toss_winner", "winner"], dim_team, "team_name")
-    m = resolve(m, "player_of_match", dim_player, "player_name")
+    m = resolve_many(m, ["toss_winner", "winner"], dim_team, "team_name", ["match_id"])
+    m = resolve(m, "player_of_match", dim_player, "player_name", ["match_id"])
     return m.select(*DIM_MATCH_COLUMNS)

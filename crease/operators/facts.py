@@ -41,8 +41,9 @@ def build_fact_deliveries(deliveries: DataFrame, dim_match: DataFrame,
     match_attrs = dim_match.select("match_id", "season", "match_date",
                                    "venue_name", "venue_city")
     balls = deliveries.join(match_attrs, "match_id", "inner")
-    balls = resolve_many(balls, ["player_dismissed", "fielder"], dim_player, "player_name")
-    balls = resolve_many(balls, ["batting_team", "bowling_team"], dim_team, "team_name")
+    spread = ["match_id", "inning", "over_num", "ball_num"]
+    balls = resolve_many(balls, ["player_dismissed", "fielder"], dim_player, "player_name", spread)
+    balls = resolve_many(balls, ["batting_team", "bowling_team"], dim_team, "team_name", spread)
     return balls.select(*FACT_COLUMNS)
 
 

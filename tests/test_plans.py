@@ -47,3 +47,24 @@ def test_projection_reaches_the_scan(spark, small):
 def test_season_filter_reaches_the_match_scan(spark, small):
     plan = plan_of(jobs.team_standings_job(spark, small, season=2019))
     assert "season" in plan and "Filter" in plan
+
+
+def test_fact_is_the_same_when_every_join_is_shuffled(spark, small):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    broadcast = sorted(map(tuple, jobs.build_fact_deliveries_job(spark, small).collect()),
+                       key=str)
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.build_fact_deliveries_job(spark, small)
+        plan = plan_of(df)
+        shuffled = sorted(map(tuple, df.collect()), key=str)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert shuffled == broadcast
