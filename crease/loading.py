@@ -213,9 +213,17 @@ def _log(spark: SparkSession, path: str, result: LoadResult) -> None:
 
 
 def table_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per warehouse table as written (one row per table)."""
+    """Rows per warehouse table as written (one row per table).
+
+    A dimension that keeps history (the player dimension after a register
+    merge) is counted by its current rows, one per natural key.
+    """
     tables = open_tables(spark, path)
-    parts = [(df if df is not None else spark.range(0))
-             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-             for t, df in tables.items()]
+    parts = []
+    for t, df in tables.items():
+        df = df if df is not None else spark.range(0)
+        if "is_current" in df.columns:
+            df = df.where(F.col("is_current"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(t).alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, parts)
