@@ -103,9 +103,12 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
         ranks = new.drop("_old")
         if change is not None and change <= tol:
             break
-    result = nodes.join(ranks.select("node", "rank"), "node")
+    result = nodes.join(ranks.select("node", "rank"), "node").checkpoint(eager=True)
     links.unpersist()
-    return result.checkpoint(eager=True)
+    nodes.unpersist()
+    if rounds.previous is not None:
+        rounds.previous.unpersist()
+    return result
 
 
 def dismissal_pagerank(spark: SparkSession, balls: DataFrame) -> DataFrame:

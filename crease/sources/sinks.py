@@ -7,10 +7,8 @@ filter skips row groups by their min/max statistics.
 
 from __future__ import annotations
 
-import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -23,27 +21,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                  sort_by: list[str] | None = None) -> int:
     """Append rows to a table; returns the number of rows written.
 
+    The count is the table's row count after the write less the one before
+    (Parquet keeps row counts in file footers, so neither count reads data).
+
     Rows are sorted within each task by the partition and sort columns, so
     each task writes one file per partition with clustered statistics.
     """
     order = (partition_by or []) + (sort_by or [])
     if order:
         df = df.sortWithinPartitions(*order)
-    df, obs = _counted(df, f"append:{os.path.basename(path)}")
+    spark = df.sparkSession
+    before = spark.read.parquet(path).count() if table_exists(spark, path) else 0
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get.get("rows", 0))
+    return spark.read.parquet(path).count() - before
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
