@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import mixing, packing, quality, repeats, simhash
+from crease.llm import mixing, packing, quality, repeats, repetition, search, simhash, warc
 from crease.llm.storage import stored
 
 
@@ -65,3 +65,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether the rules keep it."""
+    found = repetition.measure(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        repetition.base_failed().alias("base_failed"), repetition.kept().alias("kept"),
+                        "n_repeat_chars", "longest_repeat")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as archives, read those back, and report each page's record."""
+    chunks = warc.read_archives(warc.write_archives(table(spark, folder, "pages")))
+    revisit = F.col("record_type") == "revisit"
+    return chunks.filter("is_last").select(
+        F.col("record_id").alias("page_id"),
+        F.when(revisit, F.col("payload_bytes")).otherwise(F.col("size_so_far")).alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        "record_type", "refers_to", (F.col("chunk") + 1).alias("chunks"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    found = search.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
