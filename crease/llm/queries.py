@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import mixing, packing, quality, repeats, repetition, search, simhash, warc
+from crease.llm import katz, mixing, order, packing, quality, repeats, repetition, search, simhash, warc
 from crease.llm.storage import stored
 
 
@@ -90,3 +90,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner products for every fiftieth vector."""
     found = search.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document by a language model that four fifths of the documents teach."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out(5, 1).alias("held_out"))
+    model, words = katz.train(docs.filter(~F.col("held_out")))
+    return katz.score(docs, model, words).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token sequences in a seeded training order; one row per slot."""
+    return order.write_order(table(spark, folder, "documents"), tokenizer_definition())

@@ -85,8 +85,8 @@ class WordTokenizer(dict):
         self.lengths = np.concatenate([self.lengths, lengths])
         self.pool = np.concatenate([self.pool, *pieces])
 
-    def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
+    def _numbers(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word of all texts, and each text's first word (one more at the end)."""
         if len(self) > MAX_WORDS:
             self.forget()
         raw, bounds = texts.data.tobytes(), texts.offsets.tolist()
@@ -97,11 +97,20 @@ class WordTokenizer(dict):
             numbers.extend(map(self.__getitem__, found))
         if self.new:
             self._learn()
-        number = np.array(numbers, np.int64)
+        return np.array(numbers, np.int64), np.concatenate([[0], np.cumsum(words)]).astype(np.int64)
+
+    def counts(self, texts: Texts) -> np.ndarray:
+        """How many ids each text has."""
+        number, first = self._numbers(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(self.lengths[number])])[first])
+
+    def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        number, first = self._numbers(texts)
         lengths = self.lengths[number]
         ends = np.cumsum(lengths)
         ids = self.pool[np.repeat(self.starts[number] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
-        return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(words)])])
+        return ids, np.diff(np.concatenate([[0], ends])[first])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
