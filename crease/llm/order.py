@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.storage import new_folder, stored
-from crease.llm.text import mix, slices
+from crease.llm.text import gathered, mix, slices
 from crease.llm.tokens import word_tokenizer
 
 LENGTH = 2048
@@ -127,8 +127,8 @@ def write_order(docs: DataFrame, tokenizer: str, key: int = 1, end_id: int = 1,
     folder = new_folder(spark, "training-order")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        table = gathered(batches)
+        if table is None:
             return
         table = table.sort_by("slot").combine_chunks()
         system, path = fs.FileSystem.from_uri(folder)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.storage import stored
-from crease.llm.text import BYTE_CODES, MULTIPLIER, mix, powers, prefix_hashes, slices, substring_hashes
+from crease.llm.text import BYTE_CODES, MULTIPLIER, gathered, mix, powers, prefix_hashes, slices, substring_hashes
 
 LENGTH = 200
 LEAD = 50
@@ -114,8 +114,8 @@ def compare_neighbours(rows: DataFrame, name: str) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        table = gathered(batches)
+        if table is None:
             return
         lead, body = table.column(0).to_numpy(), table.column(1).to_numpy()
         order = multikey_order(lead, body)

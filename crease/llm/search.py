@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.storage import stored
+from crease.llm.text import gathered
 
 SCALE = 256
 PIVOTS = 64
@@ -87,8 +88,8 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 5, key: str = "vec_
 
     def blocks(size: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches)
-            if not len(table):
+            table = gathered(batches)
+            if table is None:
                 return
             table = table.sort_by([("cell", "ascending"), ("distance", "ascending"), ("id", "ascending")]).combine_chunks()
             cell, distance, ids = (table.column(i).to_numpy() for i in range(3))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.components import connected, local_roots
 from crease.llm.storage import stored
-from crease.llm.text import Texts, slices, word_spans
+from crease.llm.text import Texts, gathered, slices, word_spans
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -115,8 +115,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                      pa.array(nearest)], ["anchor", "fingerprint", "nearest"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        table = gathered(batches)
+        if table is None:
             return
         anchor, value, nearest = (table.column(i).to_numpy() for i in range(3))
         nodes, node = np.unique(value, return_inverse=True)  # in signed order, as SQL compares them

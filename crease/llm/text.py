@@ -29,6 +29,12 @@ MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(MULTIPLIER, -1, 2**64)
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    """All rows of a task; None if it has none."""
+    found = [b for b in batches if b.num_rows]
+    return pa.Table.from_batches(found) if found else None
+
+
 @dataclass
 class Texts:
     """Rows first..last of a batch: their bytes and, per text, where it starts."""

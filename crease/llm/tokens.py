@@ -9,7 +9,9 @@ per worker.
 from __future__ import annotations
 
 import json
+import string
 import unicodedata
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 from crease.llm.text import Texts
 
 MAX_WORDS = 1_500_000
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordTokenizer(dict):
@@ -45,59 +48,67 @@ class WordTokenizer(dict):
         self.new.append(word)
         return number
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word.  Lower-case words of letters alone are one piece each, so many go in one call."""
-        found: list = [None] * len(words)
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in some order, and where each word's begin and how many they are.
+
+        Lower-case words of letters alone are one piece each, so many go in one call.
+        """
         simple = [i for i, w in enumerate(words)
                   if w.isalpha() and w == w.lower() and (w.isascii() or unicodedata.is_normalized("NFC", w))]
         if not self.ends_word.any():
             simple = []
-        for at in range(0, len(simple), 20_000):
-            part = simple[at:at + 20_000]
-            lines = [" ".join([words[i] for i in part[k:k + 100]]) for k in range(0, len(part), 100)]
-            ids = np.concatenate([np.array(e.ids, np.uint32)
-                                  for e in self.plain.encode_batch_fast(lines, add_special_tokens=False)])
-            pieces = np.split(ids, np.flatnonzero(self.ends_word[ids])[:-1] + 1)
-            if len(pieces) != len(part):
-                raise ValueError("the tokenizer does not keep words apart")
-            for i, piece in zip(part, pieces):
-                found[i] = piece
-        others = [i for i, x in enumerate(found) if x is None]
-        for i, e in zip(others, self.whole.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
-            found[i] = np.array(e.ids, np.uint32)
-        return found
+        lines = [" ".join([words[i] for i in simple[k:k + 100]]) for k in range(0, len(simple), 100)]
+        ids = [e.ids for e in self.plain.encode_batch_fast(lines, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        ends = np.flatnonzero(self.ends_word[flat]) + 1
+        if len(ends) != len(simple):
+            raise ValueError("the tokenizer does not keep words apart")
+        others = np.setdiff1d(np.arange(len(words)), simple)
+        ids = [e.ids for e in self.whole.encode_batch_fast([words[i] for i in others], add_special_tokens=False)]
+        more = np.fromiter(map(len, ids), np.int64, len(ids))
+        order = np.concatenate([np.array(simple, np.int64), others])
+        stops = np.concatenate([ends, len(flat) + np.cumsum(more)])
+        starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[order] = np.concatenate([[0], stops[:-1]])[:len(stops)]
+        lengths[order] = np.diff(stops, prepend=0)
+        return np.concatenate([flat, np.fromiter(chain.from_iterable(ids), np.uint32)]), starts, lengths
 
     def _learn(self) -> None:
-        """Tokenize the words met since the last call; a closing full stop or comma after a letter is its own token."""
+        """Tokenize the words met since the last call.
+
+        Punctuation that ends a word after an ASCII letter or digit is a piece of its own.
+        """
         new, self.new = self.new, []
-        stems, tails, numbers = [], [], {}
-        for word in new:
+        numbers: dict[bytes, int] = {}
+        parts = np.full((len(new), 2), -1, np.int64)
+        for i, word in enumerate(new):
             word = word.lower()
-            cut = len(word) > 1 and word[-1] in b".," and word[-2:-1].isalpha()
-            stems.append(numbers.setdefault(word[:-1] if cut else word, len(numbers)))
-            tails.append(word[-1:] if cut else b"")
-        ids = self._encode([w.decode("utf-8") for w in numbers])
-        marks = {t: np.array(self.whole.encode(t.decode(), add_special_tokens=False).ids, np.uint32)
-                 for t in set(tails)}
-        pieces = [piece for s, t in zip(stems, tails) for piece in (ids[s], marks[t])]
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)).reshape(-1, 2).sum(1)
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, *pieces])
+            stem = word.rstrip(PUNCTUATION)
+            if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
+                parts[i, 1] = numbers.setdefault(word[len(stem):], len(numbers))
+                word = stem
+            parts[i, 0] = numbers.setdefault(word, len(numbers))
+        flat, starts, lengths = self._encode([w.decode("utf-8") for w in numbers])
+        parts = parts.ravel()
+        sizes = np.where(parts >= 0, lengths[parts], 0)
+        ends = np.cumsum(sizes)
+        pool = flat[np.repeat(starts[parts] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
+        words = sizes.reshape(-1, 2).sum(1)
+        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(words) - words])
+        self.lengths = np.concatenate([self.lengths, words])
+        self.pool = np.concatenate([self.pool, pool])
 
     def _numbers(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word of all texts, and each text's first word (one more at the end)."""
         if len(self) > MAX_WORDS:
             self.forget()
         raw, bounds = texts.data.tobytes(), texts.offsets.tolist()
-        numbers, words = [], []
-        for a, b in zip(bounds, bounds[1:]):
-            found = raw[a:b].split()
-            words.append(len(found))
-            numbers.extend(map(self.__getitem__, found))
+        found = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
+        words = [len(x) for x in found]
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(found)), np.int64, sum(words))
         if self.new:
             self._learn()
-        return np.array(numbers, np.int64), np.concatenate([[0], np.cumsum(words)]).astype(np.int64)
+        return numbers, np.concatenate([[0], np.cumsum(words)]).astype(np.int64)
 
     def counts(self, texts: Texts) -> np.ndarray:
         """How many ids each text has."""
