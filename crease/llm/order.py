@@ -43,7 +43,7 @@ def permute(numbers: np.ndarray, size: int, key: int, rounds: int = ROUNDS) -> n
     """Send each number below size to another, one to one, by the key."""
     half = np.uint64(max(1, (max(size - 1, 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
-    keys = mix(np.arange(1, rounds + 1, dtype=np.uint64) + np.uint64(key) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(np.arange(1, rounds + 1, dtype=np.uint64) + np.uint64(key * 0x9E3779B97F4A7C15 % 2**64))
     out = np.asarray(numbers, np.uint64).copy()
     walking = np.arange(len(out))
     while len(walking):

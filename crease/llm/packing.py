@@ -25,7 +25,7 @@ from crease.llm.text import slices
 from crease.llm.tokens import word_tokenizer
 
 CAPACITY = 2048
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 
 
 def harmonic_pack(lengths: np.ndarray, capacity: int) -> dict[str, np.ndarray]:

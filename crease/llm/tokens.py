@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from crease.llm.text import Texts
 
-MAX_WORDS = 1_500_000
+MAX_WORDS = 600_000
 PUNCTUATION = string.punctuation.encode()
 
 
