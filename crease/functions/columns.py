@@ -136,4 +136,4 @@ def like_to_regex(pattern: str) -> str:
         else:
             literal.append(ch)
     flush()
-    return "(?isu)^" + "".join(parts) + "$"
+    return "(?isu)^" + "".join(parts) + "\\z"

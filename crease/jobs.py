@@ -549,18 +549,20 @@ def approx_frequent_batters_job(spark, landing_dir):
 def win_probability_model_job(spark, landing_dir):
     """Chasing side's win probability after every second-innings ball."""
     wh = _wh(spark, landing_dir)
-    return learning.win_probability_model(wh.fact_deliveries, wh.dim_match, wh.fact_match_innings)
+    balls = wh.distinct_balls()
+    return learning.win_probability_model(balls, wh.dim_match, facts.build_fact_innings(balls))
 
 
 def first_innings_projection_job(spark, landing_dir):
     """Projected first-innings total after every over."""
     wh = _wh(spark, landing_dir)
-    return learning.first_innings_projection(wh.fact_deliveries, wh.fact_match_innings, wh.dim_match)
+    balls = wh.distinct_balls()
+    return learning.first_innings_projection(balls, facts.build_fact_innings(balls), wh.dim_match)
 
 
 def batter_style_clusters_job(spark, landing_dir):
     """Batters clustered into scoring styles."""
-    return learning.batter_style_clusters(_wh(spark, landing_dir).fact_deliveries)
+    return learning.batter_style_clusters(_wh(spark, landing_dir).distinct_balls())
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["landing_key", "warehouse_path"]

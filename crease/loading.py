@@ -2,8 +2,7 @@
 
 A load is a batch of landed files.  It is validated before anything is
 written, and every write is idempotent: dimensions gain only new natural
-keys, matches only new ids, balls are appended only for matches that have
-none yet, and the innings aggregate is rebuilt whole from the written
+keys, matches only new ids, the ball fact only balls it lacks, and the innings aggregate is rebuilt whole from the written
 fact.  The landed files of a batch are recorded last, so a run stopped
 part way is completed by running it again, without duplicates.
 """
@@ -15,7 +14,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.operators.dimensions import (
@@ -80,6 +79,19 @@ def _union(a: DataFrame | None, b: DataFrame) -> DataFrame:
     return b if a is None else a.unionByName(b)
 
 
+def _unwritten_balls(balls: DataFrame, fact: DataFrame) -> DataFrame:
+    """The batch's balls that the fact lacks, repeated rows counted.
+
+    A stopped run may have written part of a match, so balls are compared by
+    position, not by match.
+    """
+    position = ["match_id", "inning", "over_num", "ball_num"]
+    written = fact.groupBy(*position).agg(F.count(F.lit(1)).alias("_written"))
+    nth = F.row_number().over(Window.partitionBy(*position).orderBy("ball_num"))
+    return (balls.withColumn("_nth", nth).join(written, position, "left")
+            .where(F.col("_nth") > F.coalesce("_written", F.lit(0))).select(*balls.columns))
+
+
 def plan_batch(spark: SparkSession, matches: DataFrame, deliveries: DataFrame,
                existing: dict[str, DataFrame | None]) -> tuple[dict[str, DataFrame], Warehouse]:
     """New rows of each table for one batch, and the warehouse they complete.
@@ -113,8 +125,7 @@ def plan_batch(spark: SparkSession, matches: DataFrame, deliveries: DataFrame,
 
     balls = deliveries
     if existing["fact_deliveries"] is not None:
-        loaded = existing["fact_deliveries"].select("match_id").distinct()
-        balls = balls.join(loaded, "match_id", "left_anti")
+        balls = _unwritten_balls(balls, existing["fact_deliveries"])
     new["fact_deliveries"] = build_fact_deliveries(balls, dims["dim_match"], dims["dim_team"],
                                                    dims["dim_player"])
     candidate = Warehouse(

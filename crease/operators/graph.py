@@ -63,12 +63,13 @@ def dismissal_edges(balls: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+             tol: float = 1e-7, max_rounds: int = 300) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight).
 
     Teleport is uniform, out-edges are followed in proportion to weight and
     a node without out-edges spreads its rank evenly over all nodes.  Rounds
-    stop when no rank moves by more than ``tol``.  Returns (node, rank,
+    stop when no rank moves by more than ``tol`` times the mean rank; an error
+    is raised if ``max_rounds`` do not get there.  Returns (node, rank,
     in_weight, out_weight).
     """
     outs = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
@@ -101,8 +102,10 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
             F.max(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).collect()[0]
         ranks = new.drop("_old")
-        if change is not None and change <= tol:
+        if change * n <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
     result = nodes.join(ranks.select("node", "rank"), "node").checkpoint(eager=True)
     links.unpersist()
     nodes.unpersist()
@@ -123,7 +126,7 @@ def dismissal_pagerank(spark: SparkSession, balls: DataFrame) -> DataFrame:
                          F.col("out_weight").cast("bigint").alias("times_dismissed"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (a, b) pairs.
 
     Every node starts labelled with itself; each round a node takes the
@@ -139,7 +142,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     labels = rounds.keep(
         edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node")))
         .distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         seen = (pairs.join(labels.select(F.col("node").alias("src"), "label"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nb")))
         stepped = (labels.join(seen, "node", "left")

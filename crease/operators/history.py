@@ -24,9 +24,14 @@ def player_profile_history(dim_player: DataFrame, register: DataFrame) -> DataFr
     version's, null for the latest, which is current.  Repeated register rows
     collapse; rows at the same instant resolve to the smallest profile.  A
     player without a register row keeps one current row with an empty
-    profile.
+    profile.  Versions that the dimension already holds are kept, so register
+    deliveries may come in any order.
     """
     names = dim_player.select("player_name").distinct()
+    if "valid_from" in dim_player.columns:  # a history already: its versions stay
+        stored = dim_player.where(F.col("valid_from").isNotNull())
+        register = (register.select("player_name", "updated_at", *PLAYER_PROFILE)
+                    .union(stored.select("player_name", "valid_from", *PLAYER_PROFILE)))
     versions = (register.join(names, "player_name", "left_semi")
                 .groupBy("player_name", "updated_at")
                 .agg(F.min(F.struct(*PLAYER_PROFILE)).alias("_p")))
@@ -47,6 +52,10 @@ def latest_profile(dim: DataFrame, keys: list[str], register: DataFrame,
     map-side), joined to the dimension null-safely on its natural key; rows
     without a version get nulls.  Other dimension columns are kept.
     """
+    version = [*keys, *attrs, "updated_at"]
+    register = register.select(*version)
+    if set(version) <= set(dim.columns):  # what is stored competes with what arrives
+        register = register.union(dim.where(F.col("updated_at").isNotNull()).select(*version))
     latest = (register.groupBy(*keys)
               .agg(F.max_by(F.struct(*attrs, "updated_at"),
                             F.struct("updated_at", *attrs)).alias("_p")))

@@ -134,16 +134,15 @@ def first_innings_projection(balls: DataFrame, innings: DataFrame, dim_match: Da
                     F.col("prediction").alias("projected_total"), "final_total", "split"))
 
 
-def batter_profiles(balls: DataFrame, min_balls: int = 60) -> DataFrame:
-    """Scoring profile of every batter with at least ``min_balls`` balls faced."""
+def batter_profiles(balls: DataFrame) -> DataFrame:
+    """Scoring profile of every batter who faced a ball."""
     g = (balls.where(F.col("batter").isNotNull()).groupBy("batter")
          .agg(F.count(F.lit(1)).alias("balls"), F.sum("batsman_runs").alias("runs"),
               F.count_if(F.col("is_boundary_four") | F.col("is_boundary_six")).alias("boundaries"),
               F.count_if((F.col("batsman_runs") == 0) & ~F.col("is_wide")).alias("dots"),
               F.count_if(F.col("phase") == POWERPLAY).alias("pp"),
               F.count_if(F.col("phase") == MIDDLE).alias("mid"),
-              F.count_if(F.col("phase") == DEATH).alias("death"))
-         .where(F.col("balls") >= min_balls))
+              F.count_if(F.col("phase") == DEATH).alias("death")))
     share = {"strike_rate": F.col("runs") * 100.0 / F.col("balls"),
              "boundary_share": F.col("boundaries") / F.col("balls"),
              "dot_share": F.col("dots") / F.col("balls"),
@@ -157,10 +156,10 @@ PROFILE_FEATURES = ["strike_rate", "boundary_share", "dot_share", "powerplay_sha
                     "middle_share", "death_share"]
 
 
-def batter_style_clusters(balls: DataFrame, k: int = 4, min_balls: int = 60) -> DataFrame:
+def batter_style_clusters(balls: DataFrame, k: int = 4) -> DataFrame:
     """Batters clustered into ``k`` scoring styles by k-means on standardised profiles."""
     checkpoint_dir(balls.sparkSession)
-    profiles = batter_profiles(balls, min_balls).checkpoint(eager=True)
+    profiles = batter_profiles(balls).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

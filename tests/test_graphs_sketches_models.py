@@ -200,4 +200,6 @@ def test_batter_styles_cover_every_qualified_batter(spark):
     assert out
     assert {r["style"] for r in out} <= set(range(4))
     assert len({r["batter"] for r in out}) == len(out)
-    assert all(r["balls"] >= 60 for r in out)
+    balls = jobs.read_deliveries_job(spark, data_dir("sf0.01"))
+    known = jobs.build_fact_deliveries_job(spark, data_dir("sf0.01")).select("batter").distinct().count()
+    assert len(out) == known <= balls.select("batter").distinct().count()

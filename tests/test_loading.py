@@ -56,6 +56,20 @@ def test_resume_after_a_stop_completes_without_duplicates(spark, small):
     assert counts(spark, path) == counts(spark, reference)
 
 
+def test_resume_completes_half_written_matches(spark, small):
+    path, reference = _fresh(), _fresh()
+    matches, balls = _landed(spark, small)
+    loading.load_batch(spark, matches, balls, reference)
+    fact = os.path.join(reference, "fact_deliveries")
+    # A run stopped while it wrote balls: every other ball of each match is there.
+    (spark.read.parquet(fact).where("ball_num % 2 = 0").write.partitionBy("season")
+     .parquet(os.path.join(path, "fact_deliveries")))
+    loading.load_batch(spark, matches, balls, path)
+    assert counts(spark, path) == counts(spark, reference)
+    written, want = (spark.read.parquet(os.path.join(p, "fact_deliveries")) for p in (path, reference))
+    assert written.exceptAll(want.select(*written.columns)).count() == 0
+
+
 def test_written_warehouse_answers_like_the_planned_one(spark, small):
     path = _fresh()
     loading.load_batch(spark, *_landed(spark, small), path)
