@@ -14,6 +14,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of so many rows, for the rest of the session.
+
+    Spark's default of 10,000 rows can be tens of megabytes of text, which
+    every worker and its executor hold several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df as Parquet to a fresh shared folder and read it back.
 
