@@ -88,12 +88,13 @@ def build_fact_deliveries_job(spark, landing_dir):
 def refresh_innings_aggregate_job(spark, landing_dir):
     """Rebuild the innings aggregate of the loaded warehouse and return it.
 
-    Loads the landing folder first when needed (a no-op once loaded), then
-    overwrites the innings table from the written ball fact.
+    Loads the landing folder first when it holds new files, which rebuilds
+    the aggregate as its last step; otherwise the table is overwritten from
+    the written ball fact.
     """
     path = warehouse_path(spark, landing_dir)
-    _load(spark, landing_dir, path)
-    loading.refresh_innings(spark, path)
+    if not _load(spark, landing_dir, path).rows_written:
+        loading.refresh_innings(spark, path)
     inn = spark.read.parquet(os.path.join(path, "fact_match_innings"))
     return facts.innings_output(inn)
 
@@ -186,7 +187,7 @@ def player_scorecard_job(spark, landing_dir, pattern: str = "%a%", season=None):
 
 
 def _first_match_id(wh) -> DataFrame:
-    return wh.dim_match.agg(F.min("match_id").alias("match_id"))
+    return wh.match_rows().agg(F.min("match_id").alias("match_id"))
 
 
 def match_header_job(spark, landing_dir, match_id: int | None = None):
@@ -521,43 +522,43 @@ def team_elo_ratings_job(spark, landing_dir):
 
 def dismissal_pagerank_job(spark, landing_dir):
     """PageRank of players on the who-dismissed-whom graph."""
-    return graph.dismissal_pagerank(spark, _wh(spark, landing_dir).distinct_balls())
+    return graph.dismissal_pagerank(spark, _wh(spark, landing_dir).distinct_balls("player_dismissed"))
 
 
 def teammate_components_job(spark, landing_dir):
     """Connected groups of batting partners."""
-    return graph.teammate_components(spark, _wh(spark, landing_dir).fact_deliveries)
+    return graph.teammate_components(spark, _wh(spark, landing_dir).balls())
 
 
 def approx_distinct_batters_job(spark, landing_dir):
     """Approximate distinct batters and exact balls per season."""
-    return sketches.approx_distinct_batters(_wh(spark, landing_dir).fact_deliveries)
+    return sketches.approx_distinct_batters(_wh(spark, landing_dir).balls())
 
 
 def approx_innings_score_quantiles_job(spark, landing_dir):
     """Approximate median and 90th percentile of first-innings totals per venue."""
     wh = _wh(spark, landing_dir)
-    first = facts.with_match_venue(wh.fact_match_innings, wh.dim_match).where(F.col("inning") == 1)
+    first = facts.with_match_venue(wh.fact_match_innings, wh.match_rows("venue_name", "venue_city")).where(F.col("inning") == 1)
     return sketches.approx_innings_score_quantiles(first)
 
 
 def approx_frequent_batters_job(spark, landing_dir):
     """Batters facing at least 0.1% of all balls."""
-    return sketches.approx_frequent_batters(_wh(spark, landing_dir).fact_deliveries)
+    return sketches.approx_frequent_batters(_wh(spark, landing_dir).balls())
 
 
 def win_probability_model_job(spark, landing_dir):
     """Chasing side's win probability after every second-innings ball."""
     wh = _wh(spark, landing_dir)
-    balls = wh.distinct_balls()
-    return learning.win_probability_model(balls, wh.dim_match, facts.build_fact_innings(balls))
+    balls = wh.distinct_balls("batting_team", "bowling_team")
+    return learning.win_probability_model(balls, wh.match_rows("winner"), facts.build_fact_innings(balls))
 
 
 def first_innings_projection_job(spark, landing_dir):
     """Projected first-innings total after every over."""
     wh = _wh(spark, landing_dir)
-    balls = wh.distinct_balls()
-    return learning.first_innings_projection(balls, facts.build_fact_innings(balls), wh.dim_match)
+    balls = wh.distinct_balls("batting_team", "bowling_team")
+    return learning.first_innings_projection(balls, facts.build_fact_innings(balls), wh.match_rows("venue_name"))
 
 
 def batter_style_clusters_job(spark, landing_dir):

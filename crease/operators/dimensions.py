@@ -149,19 +149,23 @@ def resolve_many(df: DataFrame, roles: list[str], names: DataFrame, name_col: st
     return df
 
 
+MATCH_LOOKUPS = ["venue_name", "venue_city", "toss_winner", "winner", "player_of_match"]
+
+
 def build_dim_match(matches: DataFrame, dim_venue: DataFrame, dim_team: DataFrame,
-                    dim_player: DataFrame) -> DataFrame:
+                    dim_player: DataFrame, lookups: list[str] = MATCH_LOOKUPS) -> DataFrame:
     """One row per match id, first landed row winning, names resolved.
 
     The venue resolves by name to its first-seen (venue, city) row; toss
     winner and winner keep their name only when it is a team of the team
     dimension, the player of the match only when a player of the player
     dimension.  team1 and team2 always are, as the team dimension is built
-    from them.
+    from them.  Names outside ``lookups`` are left out along with their join.
     """
-    first = first_landed_matches(matches)
-    venues = venue_by_name(dim_venue)
-    m = first.join(venues, F.col("venue") == F.col("_venue"), "left").drop("_venue", "venue")
-    m = resolve_many(m, ["toss_winner", "winner"], dim_team, "team_name", ["match_id"])
-    m = resolve(m, "player_of_match", dim_player, "player_name", ["match_id"])
-    return m.select(*DIM_MATCH_COLUMNS)
+    m = first_landed_matches(matches)
+    if "venue_name" in lookups or "venue_city" in lookups:
+        m = m.join(venue_by_name(dim_venue), F.col("venue") == F.col("_venue"), "left").drop("_venue", "venue")
+    m = resolve_many(m, [c for c in ("toss_winner", "winner") if c in lookups], dim_team, "team_name", ["match_id"])
+    if "player_of_match" in lookups:
+        m = resolve(m, "player_of_match", dim_player, "player_name", ["match_id"])
+    return m.select(*[c for c in DIM_MATCH_COLUMNS if c in lookups or c not in MATCH_LOOKUPS])

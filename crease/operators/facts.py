@@ -21,6 +21,10 @@ FACT_COLUMNS = [
     "is_no_ball", "is_bye", "is_leg_bye", "is_boundary_four", "is_boundary_six",
     "is_wicket", "dismissal_kind", "player_dismissed", "fielder", "phase",
 ]
+PLAYER_LOOKUPS, TEAM_LOOKUPS = ["player_dismissed", "fielder"], ["batting_team", "bowling_team"]
+VENUE_LOOKUPS = ["venue_name", "venue_city"]
+BALL_LOOKUPS = PLAYER_LOOKUPS + TEAM_LOOKUPS + VENUE_LOOKUPS
+BALL_POSITION = ["match_id", "inning", "over_num", "ball_num"]
 INNINGS_COLUMNS = [
     "match_id", "match_date", "inning", "batting_team", "bowling_team",
     "total_runs", "total_wickets", "total_overs", "powerplay_runs",
@@ -29,26 +33,57 @@ INNINGS_COLUMNS = [
 
 
 def build_fact_deliveries(deliveries: DataFrame, dim_match: DataFrame,
-                          dim_team: DataFrame, dim_player: DataFrame) -> DataFrame:
+                          dim_team: DataFrame, dim_player: DataFrame,
+                          lookups: list[str] = BALL_LOOKUPS) -> DataFrame:
     """Every landed ball of a known match, with names resolved.
 
     Repeated balls are kept.  Batter, bowler and non-striker are always
     player-dimension names (the dimension is built from those columns of
     every landed ball), so only dismissed player, fielder and the two teams
     need a lookup; each is a left join on the name, which AQE broadcasts
-    while the dimension is small.
+    while the dimension is small.  Names outside ``lookups`` are left out
+    along with their join.
     """
     match_attrs = dim_match.select("match_id", "season", "match_date",
-                                   "venue_name", "venue_city")
+                                   *[c for c in VENUE_LOOKUPS if c in lookups])
     balls = deliveries.join(match_attrs, "match_id", "inner")
-    spread = ["match_id", "inning", "over_num", "ball_num"]
-    balls = resolve_many(balls, ["player_dismissed", "fielder"], dim_player, "player_name", spread)
-    balls = resolve_many(balls, ["batting_team", "bowling_team"], dim_team, "team_name", spread)
-    return balls.select(*FACT_COLUMNS)
+    balls = resolve_many(balls, [c for c in PLAYER_LOOKUPS if c in lookups], dim_player, "player_name", BALL_POSITION)
+    balls = resolve_many(balls, [c for c in TEAM_LOOKUPS if c in lookups], dim_team, "team_name", BALL_POSITION)
+    return balls.select(*[c for c in FACT_COLUMNS if c in lookups or c not in BALL_LOOKUPS])
+
+
+INNINGS_KEYS = ["match_id", "match_date", "inning", "batting_team", "bowling_team"]
+
+
+def innings_sums(balls: DataFrame) -> DataFrame:
+    """Sums per (match, inning, batting team, bowling team), as the balls name the teams."""
+    def phase_runs(name):
+        return F.sum(F.when(F.col("phase") == name, F.col("total_runs")))
+
+    return balls.groupBy(*INNINGS_KEYS).agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("total_runs").alias("total_runs"),
+        F.count_if("is_wicket").alias("total_wickets"), phase_runs(POWERPLAY).alias("powerplay_runs"),
+        phase_runs(MIDDLE).alias("middle_runs"), phase_runs(DEATH).alias("death_runs"),
+        F.sum("extra_runs").alias("extras"))
+
+
+def innings_of_landed(deliveries: DataFrame, dim_match: DataFrame, dim_team: DataFrame) -> DataFrame:
+    """The innings aggregate straight from landed balls.
+
+    Teams are looked up on the few summed rows of each innings, not per ball.
+    """
+    balls = deliveries.join(dim_match.select("match_id", "match_date"), "match_id", "inner")
+    sums = resolve_many(innings_sums(balls), TEAM_LOOKUPS, dim_team, "team_name", ["match_id", "inning"])
+    return finish_innings(sums)
 
 
 def build_fact_innings(fact: DataFrame) -> DataFrame:
-    """One row per (match, inning, batting team, bowling team) of the balls.
+    """The innings aggregate of the ball fact."""
+    return finish_innings(innings_sums(fact))
+
+
+def finish_innings(sums: DataFrame) -> DataFrame:
+    """One row per (match, inning, batting team, bowling team) of the sums.
 
     Repeated balls count each time.  ``total_overs`` is all balls over six
     (illegal ones included) to 1 decimal and ``run_rate`` six times runs per
@@ -56,20 +91,10 @@ def build_fact_innings(fact: DataFrame) -> DataFrame:
     balls has null runs.  Grouping by match first means the aggregate reuses
     the fact's match partitioning when there is one.
     """
-    balls = F.count(F.lit(1))
-    runs = F.sum("total_runs")
-
-    def phase_runs(name):
-        return F.sum(F.when(F.col("phase") == name, F.col("total_runs")))
-
-    return (fact.groupBy("match_id", "match_date", "inning", "batting_team", "bowling_team")
-            .agg(runs.alias("total_runs"),
-                 F.count_if("is_wicket").alias("total_wickets"),
-                 ratio(balls, F.lit(6), 1).alias("total_overs"),
-                 phase_runs(POWERPLAY).alias("powerplay_runs"),
-                 phase_runs(MIDDLE).alias("middle_runs"),
-                 phase_runs(DEATH).alias("death_runs"),
-                 F.sum("extra_runs").alias("extras"),
+    balls, runs = F.sum("balls"), F.sum("total_runs")
+    return (sums.groupBy(*INNINGS_KEYS)
+            .agg(runs.alias("total_runs"), ratio(balls, F.lit(6), 1).alias("total_overs"),
+                 *[F.sum(c).alias(c) for c in ("total_wickets", "powerplay_runs", "middle_runs", "death_runs", "extras")],
                  ratio(runs * 6, balls, 2).alias("run_rate"))
             .select(*INNINGS_COLUMNS))
 

@@ -50,7 +50,7 @@ def batting_groups(balls: DataFrame) -> DataFrame:
 def batting_leaderboard(wh: Warehouse, season: int | None = None,
                         max_rank: int | None = None) -> DataFrame:
     """Batting totals per player and season, ranked by runs within the season."""
-    groups = batting_groups(for_season(wh.fact_deliveries, season))
+    groups = batting_groups(for_season(wh.balls(), season))
     ranked = rank_desc(groups, ["season"], "runs", "season_rank", max_rank)
     return doubles(ranked.select(*LEADERBOARD_COLUMNS))
 
@@ -71,7 +71,7 @@ def batting_career_progress(wh: Warehouse, top: int = 10) -> DataFrame:
     taken over all groups before the cut, so runs from seasons where the
     player ranked lower still count.
     """
-    groups = batting_groups(wh.fact_deliveries)
+    groups = batting_groups(wh.balls())
     career = Window.partitionBy("player_name").orderBy("season").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     groups = groups.withColumn("career_runs_to_date", F.sum("runs").over(career))

@@ -47,7 +47,7 @@ def bowling_groups(balls: DataFrame) -> DataFrame:
 def bowling_leaderboard(wh, season: int | None = None,
                         max_rank: int | None = None) -> DataFrame:
     """Bowling totals per player and season, ranked by wickets within the season."""
-    groups = bowling_groups(for_season(wh.fact_deliveries, season))
+    groups = bowling_groups(for_season(wh.balls(), season))
     ranked = rank_desc(groups, ["season"], "wickets", "season_rank", max_rank)
     return doubles(ranked.select(*LEADERBOARD_COLUMNS))
 
@@ -65,7 +65,7 @@ def bowling_phase_economy(wh, min_balls: int = 120, limit: int = 20) -> DataFram
     in that phase), and balls per wicket; ties at the limit are cut by
     name, then season.
     """
-    g = bowling_groups(wh.fact_deliveries).where(F.col("balls") >= min_balls)
+    g = bowling_groups(wh.balls()).where(F.col("balls") >= min_balls)
     out = g.select(
         "player_name", "season", "matches", "wickets",
         F.col("economy").alias("overall_economy"),

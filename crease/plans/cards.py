@@ -32,7 +32,7 @@ def find_player(wh, pattern: str) -> DataFrame:
 def _player_balls(wh, pattern: str, role: str, season: int | None) -> DataFrame:
     """The player's balls in ``role``, with the player's name as ``_player``."""
     player = F.broadcast(find_player(wh, pattern).withColumnRenamed("player_name", "_player"))
-    balls = for_season(wh.fact_deliveries, season)
+    balls = for_season(wh.balls(), season)
     return balls.join(player, balls[role] == player["_player"], "inner")
 
 

@@ -23,23 +23,14 @@ def rank_desc(df: DataFrame, within: list[str], value: str, out: str,
     """Add ``out`` = SQL ``rank()`` of ``value`` descending within ``within``.
 
     Equal values share a rank and the next rank skips (1, 1, 3); nulls rank
-    last.  Instead of sorting every row of a group in one task, the rank is
-    taken from a histogram of (group, value): a value's rank is one plus the
-    rows with a larger value.  The histogram has one row per distinct value
-    and is joined back by value.  ``max_rank`` keeps only rows ranked at or
-    above it (ties at the cut kept).
+    last.  ``df`` holds totals (one row per player and season, say), so the
+    balls are read once and only those rows are sorted.  ``max_rank`` keeps
+    rows ranked at or above it (ties at the cut kept); Spark then drops the
+    others before the shuffle.
     """
-    hist = df.groupBy(*within, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*within).orderBy(F.col(value).desc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    hist = hist.withColumn(out, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
-    if max_rank is not None:
-        hist = hist.where(F.col(out) <= max_rank)
-    keys = within + [value]
-    renamed = hist.select(*[F.col(k).alias(f"_h_{k}") for k in keys], out)
-    cond = [df[k].eqNullSafe(renamed[f"_h_{k}"]) for k in keys]
-    how = "inner" if max_rank is not None else "left"
-    return df.join(renamed, cond, how).drop(*[f"_h_{k}" for k in keys])
+    w = Window.partitionBy(*within).orderBy(F.col(value).desc_nulls_last())
+    ranked = df.withColumn(out, F.rank().over(w))
+    return ranked if max_rank is None else ranked.where(F.col(out) <= max_rank)
 
 
 def doubles(df: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def player_form_index(wh, last_n: int = 5, limit: int = 20) -> DataFrame:
     The label compares rounded means strictly: above 1.2 times the career
     mean is in form, below 0.8 times out of form, otherwise average.
     """
-    t = form_table(wh.fact_deliveries, last_n, with_sr=True)
+    t = form_table(wh.balls(), last_n, with_sr=True)
     last, career = F.col("avg_last_5"), F.col("career_avg")
     status = (F.when(last > career * F.lit(Decimal("1.2")), IN_FORM)
               .when(last < career * F.lit(Decimal("0.8")), OUT_OF_FORM).otherwise(AVERAGE))
@@ -77,7 +77,7 @@ def player_form(wh, season: int | None = None, last_n: int = 5, min_avg: float =
     With a season, the career mean is that season's mean.  Batters need a
     rounded career mean above ``min_avg``.
     """
-    t = form_table(for_season(wh.fact_deliveries, season), last_n, with_sr=False)
+    t = form_table(for_season(wh.balls(), season), last_n, with_sr=False)
     t = t.where(F.col("career_avg") > min_avg).select(
         "player_name", "avg_last_5", "career_avg", "form_delta")
     return doubles(top(t, limit, F.col("form_delta").desc_nulls_last(), "player_name"))

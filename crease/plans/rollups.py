@@ -43,7 +43,7 @@ def season_phase_rollup(wh) -> DataFrame:
 def team_phase_rates(wh) -> DataFrame:
     """Scoring of each batting team per season and phase, with boundary share."""
     boundary = F.col("is_boundary_four") | F.col("is_boundary_six")
-    g = (wh.distinct_balls().where(F.col("batting_team").isNotNull())
+    g = (wh.distinct_balls("batting_team").where(F.col("batting_team").isNotNull())
          .groupBy("batting_team", "season", "phase")
          .agg(*_ball_measures(), F.count_if(boundary).alias("_boundaries")))
     return doubles(g.select(
@@ -54,7 +54,7 @@ def team_phase_rates(wh) -> DataFrame:
 
 def extras_by_team(wh) -> DataFrame:
     """Extras given away by each fielding team per season, by kind, per match."""
-    per_match = (wh.distinct_balls().where(F.col("bowling_team").isNotNull())
+    per_match = (wh.distinct_balls("bowling_team").where(F.col("bowling_team").isNotNull())
                  .groupBy("bowling_team", "season", "match_id")
                  .agg(F.count_if("is_wide").alias("wides"),
                       F.count_if("is_no_ball").alias("noballs"),

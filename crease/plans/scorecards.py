@@ -28,21 +28,21 @@ def batting_scorecard(wh) -> DataFrame:
     A batter is out when the innings has a wicket ball naming that batter as the
     dismissed player; the kind is that of the first such ball.
     """
-    balls = wh.distinct_balls()
-    bat = (balls.where(F.col("batter").isNotNull())
-           .groupBy(*INNINGS, "batter")
-           .agg(F.sum("batsman_runs").alias("runs"),
-                F.count_if(~F.col("is_wide")).alias("balls"),
-                F.count_if("is_boundary_four").alias("fours"),
-                F.count_if("is_boundary_six").alias("sixes")))
-    first_out = F.min_by(F.col("dismissal_kind"),
-                         F.struct("over_num", "ball_num", "dismissal_kind"))
-    outs = (balls.where(F.col("is_wicket") & F.col("player_dismissed").isNotNull())
-            .groupBy(*INNINGS, F.col("player_dismissed").alias("batter"))
-            .agg(first_out.alias("dismissal_kind"), F.lit(True).alias("out")))
-    card = bat.join(outs, [*INNINGS, "batter"], "left")
-    return card.select(*INNINGS, "batter", "runs", "balls", "fours", "sixes",
-                       F.coalesce(F.col("out"), F.lit(False)).alias("out"), "dismissal_kind")
+    position = F.struct("over_num", "ball_num", "dismissal_kind")
+    rows = wh.distinct_balls("player_dismissed").select("*", F.explode(F.array(
+        F.struct(F.col("batter").alias("name"), F.lit(True).alias("faced")),
+        F.struct(F.when(F.col("is_wicket"), F.col("player_dismissed")).alias("name"), F.lit(False).alias("faced"))))
+        .alias("r")).where(F.col("r.name").isNotNull())
+    faced = F.col("r.faced")
+    card = (rows.groupBy(*INNINGS, F.col("r.name").alias("batter"))
+            .agg(F.sum(F.when(faced, F.col("batsman_runs"))).alias("runs"),
+                 F.count_if(faced & ~F.col("is_wide")).alias("balls"),
+                 F.count_if(faced & F.col("is_boundary_four")).alias("fours"),
+                 F.count_if(faced & F.col("is_boundary_six")).alias("sixes"),
+                 F.max(~faced).alias("out"), F.max(faced).alias("_faced"),
+                 F.min(F.when(~faced, position)).alias("_first_out")))
+    return card.where("_faced").select(*INNINGS, "batter", "runs", "balls", "fours", "sixes", "out",
+                                       F.col("_first_out.dismissal_kind").alias("dismissal_kind"))
 
 
 def bowling_figures(wh) -> DataFrame:
@@ -86,7 +86,7 @@ def best_bowling_in_match(wh) -> DataFrame:
 
 def fall_of_wickets(wh) -> DataFrame:
     """The team score at each wicket, numbered in ball order within the innings."""
-    balls = wh.distinct_balls().select(*INNINGS, "over_num", "ball_num", "total_runs",
+    balls = wh.distinct_balls("player_dismissed").select(*INNINGS, "over_num", "ball_num", "total_runs",
                                        "is_wicket", "player_dismissed")
     running = _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scored = balls.withColumn("score", F.sum("total_runs").over(running))
@@ -143,7 +143,7 @@ def batter_vs_bowler(wh) -> DataFrame:
     Dismissals count wicket balls naming the batter as dismissed, with a
     kind credited to the bowler.
     """
-    balls = wh.distinct_balls().where(F.col("batter").isNotNull() & F.col("bowler").isNotNull())
+    balls = wh.distinct_balls("player_dismissed").where(F.col("batter").isNotNull() & F.col("bowler").isNotNull())
     dismissal = (credited_wicket(F.col("is_wicket"), F.col("dismissal_kind"))
                  & (F.col("player_dismissed") == F.col("batter")))
     per_match = (balls.groupBy("batter", "bowler", "match_id")

@@ -30,7 +30,7 @@ def team_rows(matches: DataFrame) -> DataFrame:
 
 def team_performance(wh, season: int | None = None) -> DataFrame:
     """Wins, losses and win percentage per team and season."""
-    rows = team_rows(for_season(decided(wh.dim_match), season))
+    rows = team_rows(for_season(decided(wh.match_rows("winner")), season))
     g = (rows.groupBy("team_name", "season")
          .agg(F.count(F.lit(1)).alias("matches_played"),
               F.count_if(F.col("winner") == F.col("team_name")).alias("wins"),
@@ -46,7 +46,7 @@ def team_standings(wh, season: int | None = None) -> DataFrame:
 
 def head_to_head(wh) -> DataFrame:
     """Record of every ordered pair (team1, team2); (A, B) and (B, A) differ."""
-    m = wh.dim_match.where(F.col("team1").isNotNull() & F.col("team2").isNotNull())
+    m = wh.match_rows("winner").where(F.col("team1").isNotNull() & F.col("team2").isNotNull())
     return (m.groupBy(F.col("team1").alias("team_a"), F.col("team2").alias("team_b"))
             .agg(F.count(F.lit(1)).alias("total_matches"),
                  F.count_if(F.col("winner") == F.col("team1")).alias("team_a_wins"),
@@ -68,7 +68,7 @@ def toss_impact(wh, min_matches: int = 10) -> DataFrame:
     def positive(c):
         return F.when(F.col(c) > 0, F.col(c))
 
-    g = (decided(wh.dim_match)
+    g = (decided(wh.match_rows("venue_name", "venue_city", "toss_winner", "winner"))
          .groupBy("venue_name", F.col("venue_city").alias("city"), "toss_decision")
          .agg(*_toss_measures(),
               exact_mean(positive("win_by_runs"), 1).alias("avg_win_by_runs"),
@@ -83,7 +83,7 @@ def toss_impact(wh, min_matches: int = 10) -> DataFrame:
 def toss_analysis(wh, season: int | None = None, min_matches: int = 3,
                   limit: int = 20) -> DataFrame:
     """Venue and toss-decision pairs (city ignored) where the toss winner wins most."""
-    g = (for_season(decided(wh.dim_match), season)
+    g = (for_season(decided(wh.match_rows("venue_name", "venue_city", "toss_winner", "winner")), season)
          .groupBy("venue_name", "toss_decision").agg(*_toss_measures())
          .where(F.col("total") >= min_matches)
          .withColumn("win_pct", ratio(F.col("toss_wins") * 100, F.col("total"), 1)))
@@ -94,7 +94,7 @@ def toss_analysis(wh, season: int | None = None, min_matches: int = 3,
 
 def list_seasons(wh) -> DataFrame:
     """The seasons present in the match dimension, newest first."""
-    return (wh.dim_match.select("season").distinct()
+    return (wh.match_rows().select("season").distinct()
             .orderBy(F.col("season").desc_nulls_first()))
 
 
@@ -110,7 +110,7 @@ def chase_outcomes(wh) -> DataFrame:
                  .agg(F.count_distinct(F.when((F.col("inning") == 2), F.col("batting_team"))).alias("_chasers"),
                       F.min(F.when(F.col("inning") == 2, F.col("batting_team"))).alias("chaser"),
                       F.sum(F.when(F.col("inning") == 1, F.col("total_runs"))).alias("_first")))
-    chases = (decided(wh.dim_match).select("match_id", "season", "winner")
+    chases = (decided(wh.match_rows("winner")).select("match_id", "season", "winner")
               .join(per_match.where(F.col("_chasers") == 1), "match_id", "inner")
               .withColumn("target", F.col("_first") + 1))
     g = (chases.groupBy("season")
@@ -131,7 +131,7 @@ def home_away_record(wh, team_profiles: DataFrame) -> DataFrame:
     team without a home ground).
     """
     homes = team_profiles.select(F.col("team_name").alias("_team"), "home_ground")
-    rows = team_rows(decided(wh.dim_match))
+    rows = team_rows(decided(wh.match_rows("venue_name", "winner")))
     rows = rows.join(homes, rows["team_name"] == homes["_team"], "left")
     venue_type = F.when(F.col("venue_name") == F.col("home_ground"), "home").otherwise("away")
     g = (rows.groupBy("team_name", venue_type.alias("venue_type"))

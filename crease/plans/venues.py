@@ -17,7 +17,7 @@ BATTING_PARADISE, BOWLING_FRIENDLY, BALANCED = "Batting Paradise", "Bowling Frie
 
 
 def venue_innings(wh, season: int | None = None) -> DataFrame:
-    return for_season(with_match_venue(wh.fact_match_innings, wh.dim_match), season)
+    return for_season(with_match_venue(wh.fact_match_innings, wh.match_rows("venue_name", "venue_city")), season)
 
 
 def venue_pitch_report(wh, min_matches: int = 5) -> DataFrame:

@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators.dimensions import (
-    build_dim_date, build_dim_match, build_dim_player, build_dim_team, build_dim_venue,
+    MATCH_LOOKUPS, build_dim_date, build_dim_match, build_dim_player, build_dim_team, build_dim_venue,
 )
-from crease.operators.facts import build_fact_deliveries, build_fact_innings
+from crease.operators.facts import BALL_LOOKUPS, BALL_POSITION, build_fact_deliveries, innings_of_landed
 from crease.sources.landing import read_deliveries, read_landed, read_matches
 
 TABLES = ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match",
@@ -27,9 +27,9 @@ _BUILDERS = {
     "dim_venue": lambda w: build_dim_venue(w.matches),
     "dim_player": lambda w: build_dim_player(w.deliveries),
     "dim_match": lambda w: build_dim_match(w.matches, w.dim_venue, w.dim_team, w.dim_player),
-    "fact_deliveries": lambda w: build_fact_deliveries(w.deliveries, w.dim_match, w.dim_team,
-                                                       w.dim_player),
-    "fact_match_innings": lambda w: build_fact_innings(w.fact_deliveries),
+    "fact_deliveries": lambda w: build_fact_deliveries(w.deliveries, w.match_rows("venue_name", "venue_city"),
+                                                       w.dim_team, w.dim_player),
+    "fact_match_innings": lambda w: innings_of_landed(w.deliveries, w.match_rows(), w.dim_team),
 }
 
 
@@ -85,15 +85,39 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in TABLES}
 
-    def distinct_balls(self) -> DataFrame:
-        """The ball fact with identical repeated rows counted once.
+    def match_rows(self, *lookups: str) -> DataFrame:
+        """The match dimension with only these of its looked-up names.
 
-        Rows are hash-partitioned by innings first: identical rows share an
-        innings, so the de-duplication needs no further shuffle, and every
-        per-innings aggregate or window after it (scorecards, fall of
-        wickets, partnerships, progression) reuses the same partitioning.
+        Over landed rows this leaves out the joins of all other names; the
+        player of the match alone would cost a scan of every ball.
         """
-        return self.fact_deliveries.repartition("match_id", "inning").dropDuplicates()
+        if self.matches is None:
+            return self.dim_match.drop(*[c for c in MATCH_LOOKUPS if c not in lookups])
+        venue = self.dim_venue if {"venue_name", "venue_city"} & set(lookups) else None
+        player = self.dim_player if "player_of_match" in lookups else None
+        return build_dim_match(self.matches, venue, self.dim_team, player, list(lookups))
+
+    def balls(self, *lookups: str) -> DataFrame:
+        """The ball fact with only these of its looked-up names (``BALL_LOOKUPS``)."""
+        if self.matches is None:
+            return self.fact_deliveries.drop(*[c for c in BALL_LOOKUPS if c not in lookups])
+        return self._planned_balls(self.deliveries, lookups)
+
+    def distinct_balls(self, *lookups: str) -> DataFrame:
+        """``balls`` with repeated rows counted once.
+
+        Rows of one position are copies, so they are told by position alone,
+        before any name is looked up: only the columns that a report uses are
+        read and shuffled.  Balls are dealt out by match, which the match
+        join and every later aggregate or window per innings reuse.
+        """
+        if self.matches is None:
+            return self.balls(*lookups).repartition("match_id").dropDuplicates(BALL_POSITION)
+        return self._planned_balls(self.deliveries.repartition("match_id").dropDuplicates(BALL_POSITION), lookups)
+
+    def _planned_balls(self, deliveries: DataFrame, lookups: tuple[str, ...]) -> DataFrame:
+        matches = self.match_rows(*[c for c in lookups if c in MATCH_LOOKUPS])
+        return build_fact_deliveries(deliveries, matches, self.dim_team, self.dim_player, list(lookups))
 
 
 def landed_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
