@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crease import loading
 from crease.operators import facts, graph, history, learning, quality, sketches
-from crease.plans import batting, bowling, cards, form, rollups, scorecards, teams, venues
+from crease.plans import batting, bowling, cards, form, insights, rollups, scorecards, teams, venues
 from crease.session import checkpoint_dir, work_dir
 from crease.sources import sinks
 from crease.sources.landing import read_deliveries, read_matches
@@ -464,6 +464,36 @@ def chase_outcomes_job(spark, landing_dir):
     return teams.chase_outcomes(_wh(spark, landing_dir))
 
 
+def player_of_match_awards_job(spark, landing_dir):
+    """Player-of-the-match awards per player and season, against the team's wins."""
+    return insights.player_of_match_awards(_wh(spark, landing_dir))
+
+
+def death_over_specialists_job(spark, landing_dir):
+    """Bowlers at the death against their overall figures."""
+    return insights.death_over_specialists(_wh(spark, landing_dir))
+
+
+def dot_ball_pressure_job(spark, landing_dir):
+    """Dot-ball share per bowler and season, and wickets after runs of dots."""
+    return insights.dot_ball_pressure(_wh(spark, landing_dir))
+
+
+def venue_toss_trend_job(spark, landing_dir):
+    """Fielding first per venue and season: how often, and how often it wins."""
+    return insights.venue_toss_trend(_wh(spark, landing_dir))
+
+
+def league_table_job(spark, landing_dir):
+    """Points, net run rate and position per season."""
+    return insights.league_table(_wh(spark, landing_dir))
+
+
+def match_result_audit_job(spark, landing_dir):
+    """Recorded results against those recomputed from the balls."""
+    return insights.match_result_audit(_wh(spark, landing_dir))
+
+
 # ---- live feed ------------------------------------------------------------------------
 
 def _run_feed(spark, landing_dir):
