@@ -53,7 +53,7 @@ def test_dismissal_pagerank_on_landed_data(spark):
     got = {r["player_name"]: r for r in jobs.dismissal_pagerank_job(spark, landing).collect()}
     wh = jobs._wh(spark, landing)
     edges = [(r["src"], r["dst"], r["weight"])
-             for r in graph.dismissal_edges(wh.distinct_balls()).collect()]
+             for r in graph.dismissal_edges(wh.distinct_balls("player_dismissed")).collect()]
     want = python_pagerank(edges)
     assert set(got) == set(want)
     for v in want:
