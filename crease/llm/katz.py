@@ -5,14 +5,20 @@ model is a bigram model that backs off to single words: counts up to five are
 discounted by Good-Turing, and what a context gives up goes to the words not
 seen after it, in proportion to their own chances.  The weight of that step is
 computed from the exact sums, so the chances of all words after any context,
-one unknown word included, add up to one.
+one unknown word included, add up to one.  Every word and every pair of the
+corpus is counted.  A pair seen once gives its whole share to the backoff,
+so it enters the estimates but needs no row in the model.
 
-All words of the corpus are counted.  Pairs are counted among the ``PAIRED``
-most frequent words, which bounds the pair table by PAIRED ** 2; any other
-context backs off at once.  Both count tables are written to the shared
-folder.  Texts are scored where they are read, with the pairs and the counts
-of the ``COMMON`` most frequent words at hand; the remaining, rare words are
-looked up by a join with the table of all words.
+The model is one written table of grams: words, and pairs under the hash of
+both.  The value of a word is the logarithm of its chance plus its backoff
+weight as a context; that of a pair is what it gains over backing off.  A
+text's score is then the sum over its grams, where a missing pair adds nothing:
+each token is scored by its pair if there is one, else by the step below it.
+
+Pairs are counted, and grams looked up, in buckets by hash whose number grows
+with the corpus.  The pairs of frequent contexts are spread by both words, and
+the ``COMMON`` most frequent grams are at hand wherever texts are read, so no
+bucket holds a frequent key.
 
 Null and empty texts consist of the end alone.  Repeated rows are counted and
 scored each.  An empty table gives an empty result; without training texts
@@ -26,16 +32,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.storage import stored
-from crease.llm.text import Texts, slices, word_hashes, word_spans
+from crease.llm.text import Texts, mix, slices, word_hashes, word_spans
 
-PAIRED = 4096
 COMMON = 1 << 20
 DISCOUNTED = 5
+HELD_TOKENS = 1 << 21
 END = np.uint64(1)
 
 
@@ -46,6 +53,15 @@ def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first[:-1] + np.arange(len(first) - 1)
 
 
+def contexts_of(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; an end stands before the first."""
+    return np.insert(tokens[:-1], 0, END)
+
+
+def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context) * np.uint64(3) + word)
+
+
 def discounts(of: np.ndarray) -> np.ndarray:
     """Factors for counts 0 to DISCOUNTED, given how many grams have counts 1, 2, ... DISCOUNTED + 1."""
     r = np.arange(1, len(of))
@@ -57,31 +73,21 @@ def discounts(of: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], factor])
 
 
+def discounted(n: Column, factors: np.ndarray) -> Column:
+    """A count times its factor."""
+    few = F.element_at(F.array(*[F.lit(float(x)) for x in factors]), F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)
+    return F.when(n <= DISCOUNTED, few * n).otherwise(n.cast("double"))
+
+
 @dataclass
 class Katz:
-    """The model's bounded part; all chances as base-10 logarithms."""
+    """The model: its table of grams (gram, is_word, n, value) and what holds for all of them."""
 
+    grams: DataFrame
     total: int
     distinct: int
-    single: np.ndarray  # discounts of single words
-    scale: float  # keeps room for the unknown word
     unknown: float
-    words: np.ndarray  # hashes of the common words, rising
-    counts: np.ndarray
-    number: np.ndarray  # of a common word among the paired ones, else -1
-    pairs: np.ndarray  # context number * PAIRED + word number, rising
-    pair_logs: np.ndarray
-    backoff: np.ndarray  # by context number; the last entry, 0, is for all other contexts
-
-    def word_logs(self, counts: np.ndarray) -> np.ndarray:
-        """Chances of words by their counts; 0 is the unknown word."""
-        factor = np.where(counts <= DISCOUNTED, self.single[np.minimum(counts, DISCOUNTED)], 1.0)
-        known = np.maximum(factor * counts, 1e-300) * (self.scale / max(self.total, 1))
-        return np.where(counts > 0, np.log10(known), self.unknown)
-
-    def base_logs(self, counts: np.ndarray) -> np.ndarray:
-        """Chances of words with half a count added to each."""
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+    buckets: int
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -92,125 +98,242 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def count_grams(docs: DataFrame, grams, name: str) -> DataFrame:
-    """Add up what grams(texts) counts, as a written table (gram, n)."""
+def most_frequent(table: DataFrame, size: int) -> DataFrame:
+    """The grams above the lowest count, in steps of a sixteenth of a doubling, that at most size grams reach."""
+    step = F.floor(F.log2("n") * 16)
+    steps = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 16 * 64 rows
+    reached, lowest = 0, 1 << 20
+    for row in steps:
+        reached += row["count"]
+        if reached > size:
+            break
+        lowest = row["step"]
+    return table.filter(step >= lowest)
+
+
+def token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The tokens of whole texts, about HELD_TOKENS at a time."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        for texts in slices(batch.column(0)):
+            held.append(tokens_of(texts)[0])
+            if sum(map(len, held)) >= HELD_TOKENS:
+                yield held
+                held = []
+    if held:
+        yield held
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Every word and how often it occurs, as a written table (gram, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sums = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for texts in slices(batch.column(0)):
-                key, n = np.unique(grams(texts).astype(np.int64), return_counts=True)
-                keys.append(key)
-                sums.append(n)
-            key, at = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(at, weights=np.concatenate(sums), minlength=len(key)).astype(np.int64)
-            for a in range(0, len(key), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(key[a:a + (1 << 18)]), pa.array(n[a:a + (1 << 18)])], ["gram", "n"])
+        for held in token_runs(batches):
+            key, n = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long")
-    return stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), name)
+    return stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def counts_of_counts(table: DataFrame) -> np.ndarray:
-    row = table.agg(*[F.count_if(F.col("n") == r) for r in range(1, DISCOUNTED + 2)]).first()
-    return np.array(row, float)
+def summed(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Equal pairs made one, by context and word."""
+    order = np.lexsort((word, context))
+    context, word, n = context[order], word[order], n[order]
+    new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])))
+    return context[new], word[new], np.add.reduceat(n, new)
+
 
+def by_bucket(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket, with each column's values packed as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, columns = bucket[order], [c[order] for c in columns]
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
+    ends = np.append(cuts[1:], len(bucket))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[cuts].astype(np.int32)),
+         *[pa.array([c[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in columns]],
+        ["bucket", *[f"p{i}" for i in range(len(columns))]])
 
-def train(docs: DataFrame) -> tuple[Katz, DataFrame]:
-    """Learn from the texts of docs; returns the model and the table of all words (gram, n)."""
-    table = count_grams(docs, lambda texts: tokens_of(texts)[0].view(np.int64), "word-counts")
-    total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = table.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()  # at most COMMON rows
-    words, counts = (top.column(i).to_numpy() for i in (0, 1))
-    number = np.where(np.arange(len(words)) < PAIRED, np.arange(len(words)), -1)
-    order = np.argsort(words.view(np.uint64))
-    words, counts, number = words.view(np.uint64)[order], counts[order], number[order]
 
-    of = counts_of_counts(table)
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x.as_buffer() for x in column if x.is_valid), kind)
+
+
+def count_pairs(docs: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
+    """Pairs as a written table (context, word, n, pairs).
+
+    Each pair seen more than once has a row.  Those seen once share rows
+    without names, where ``pairs`` is their number.
+    """
+    frequent = most_frequent(words, 1 << 16).select("gram").toArrow().column(0).to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(np.sort(frequent))
+
+    def deal(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        context, word = (np.concatenate(x) for x in (list(map(contexts_of, tokens)), tokens))
+        context, word, n = summed(context, word, np.ones(len(word), np.int32))
+        spread = np.where(find(shared.value, context) >= 0, pair_hashes(context, word), mix(context))
+        return by_bucket(spread % np.uint64(buckets), [context, word, n.astype(np.int32)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(deal, token_runs(batches))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if b.num_rows]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows)
+        context, word, n = summed(*[unpacked(table.column(i), k) for i, k in ((1, np.uint64), (2, np.uint64), (3, np.int32))])
+        more = n > 1
+        names = [pa.array(np.append(x[more].view(np.int64), 0), mask=np.append(np.zeros(more.sum(), bool), True))
+                 for x in (context, word)]
+        yield pa.RecordBatch.from_arrays(
+            [*names, pa.array(np.append(n[more], 1).astype(np.int64)),
+             pa.array(np.append(np.ones(more.sum(), np.int64), (~more).sum()))], ["context", "word", "n", "pairs"])
+
+    dealt = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket int, p0 binary, p1 binary, p2 binary")
+    return stored(dealt.repartitionById(buckets, "bucket").mapInArrow(
+        merge, "context long, word long, n long, pairs long"), "pair-counts")
+
+
+def counts_of_counts(table: DataFrame, weight: Column) -> np.ndarray:
+    row = table.agg(*[F.coalesce(F.sum(F.when(F.col("n") == r, weight)), F.lit(0)) for r in range(1, DISCOUNTED + 2)]).first()
+    return np.array(row, float)
+
+
+def train(docs: DataFrame) -> Katz:
+    """Learn from the texts of docs."""
+    words = count_words(docs)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    buckets = max(1, -(-total // HELD_TOKENS))
+    of = counts_of_counts(words, F.lit(1))
     single = discounts(of)
     given = float(((1 - single[1:]) * np.arange(1, DISCOUNTED + 1) * of[:DISCOUNTED]).sum())
+    # The unknown word gets what is discounted; a little, if nothing is.
     free = max(given / max(total, 1), 1 / (total + 1))
     scale = (1 - free) / (1 - given / max(total, 1)) if total > given else 1.0
-    model = Katz(total, distinct, single, scale, float(np.log10(free)), words, counts, number,
-                 np.zeros(0, np.int64), np.zeros(0), np.zeros(PAIRED + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((words[number >= 0], number[number >= 0]))
-
-    def pairs_of(texts: Texts) -> np.ndarray:
-        own, numbers = shared.value
-        at = find(own, np.insert(tokens_of(texts)[0], 0, END))
-        at = np.where(at >= 0, numbers[at], -1) if len(own) else at
-        return (at[:-1] * PAIRED + at[1:])[(at[:-1] >= 0) & (at[1:] >= 0)]
-
-    pair_table = count_grams(docs, pairs_of, "pair-counts")
-    found = pair_table.toArrow()  # at most PAIRED ** 2 rows
-    pairs, n = (found.column(i).to_numpy() for i in (0, 1))
-    order = np.argsort(pairs)
-    pairs, n = pairs[order], n[order]
-    context, word = pairs // PAIRED, pairs % PAIRED
-    times = np.ones(PAIRED)
-    times[number[number >= 0]] = counts[number >= 0]
-    chance = np.zeros(PAIRED)
-    chance[number[number >= 0]] = 10 ** model.word_logs(counts[number >= 0])
-    factor = np.where(n <= DISCOUNTED, discounts(counts_of_counts(pair_table))[np.minimum(n, DISCOUNTED)], 1.0)
-    share = factor * n / times[context]
-    seen = np.bincount(context, weights=share, minlength=PAIRED)
-    free = np.maximum(1 - seen, 1 / (times + 1))
-    below = np.maximum(1 - np.bincount(context, weights=chance[word], minlength=PAIRED), 1e-12)
-    model.pairs = pairs
-    model.pair_logs = np.log10(share * ((1 - free) / np.maximum(seen, 1e-300))[context])
-    model.backoff[:PAIRED] = np.where(seen > 0, np.log10(free / below), 0)
-    return model, table
-
-
-def score(docs: DataFrame, model: Katz, table: DataFrame) -> DataFrame:
+    words = words.withColumn("chance", discounted(F.col("n"), single) * (scale / max(total, 1)))
+
+    counted = count_pairs(docs, words, buckets)
+    factors = discounts(counts_of_counts(counted, F.col("pairs")))
+    factors[1] = 0
+    pairs = stored(counted.filter("context is not null").join(words.select(F.col("gram").alias("word"), "chance"), "word")
+                   .select("context", "word", "n", "chance", discounted(F.col("n"), factors).alias("kept")), "pair-chances")
+    sums = pairs.groupBy("context").agg(F.sum("kept").alias("kept_all"), F.sum("chance").alias("chance_all"))
+    follows = F.col("kept_all").isNotNull()
+    left = F.greatest(1 - F.col("kept_all") / F.col("n"), 1 / (F.col("n") + 1))
+    contexts = stored(words.join(sums.withColumnRenamed("context", "gram"), "gram", "left").select(
+        "gram", "n", "chance", F.when(follows, left).alias("left"), "kept_all",
+        F.when(follows, F.log10(left / F.greatest(1 - F.col("chance_all"), F.lit(1e-12)))).otherwise(0.0).alias("backoff")),
+        "contexts")
+
+    # A pair's chance is its part of what the context keeps.
+    seen = contexts.filter("left is not null").select(F.col("gram").alias("context"), "left", "kept_all", "backoff")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair_hashes(context, word).view(np.int64)), pa.array(np.zeros(len(word), bool)), *batch.columns[2:]],
+                ["gram", "is_word", "n", "value"])
+
+    gains = pairs.join(seen, "context").select(
+        "context", "word", "n",
+        (F.log10(F.col("kept") / F.col("kept_all") * (1 - F.col("left"))) - F.col("backoff") - F.log10("chance")).alias("value"))
+    grams = contexts.select("gram", F.lit(True).alias("is_word"), "n", (F.log10("chance") + F.col("backoff")).alias("value"))
+    grams = grams.union(gains.mapInArrow(hashed, "gram long, is_word boolean, n long, value double"))
+    return Katz(stored(grams, "grams"), total, distinct, float(np.log10(free)), buckets)
+
+
+def score(docs: DataFrame, model: Katz) -> DataFrame:
     """docs without ``text``, with n_tokens, n_known, base_score and score; columns of these names are replaced."""
     added = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c not in (*added, "text")]
     names = [f"c{i}" for i in range(len(kept))]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, row = shared.value, TaskContext.get().partitionId() << 40
+    context = docs.sparkSession.sparkContext
+    buckets, room = np.uint64(model.buckets), model.total + 0.5 * (model.distinct + 1)
+    common = most_frequent(model.grams, COMMON)
+
+    def arrays(table: pa.Table) -> list[np.ndarray]:
+        """Grams rising, with what each adds to n_known, base_score and score."""
+        gram, is_word, n, value = (table.column(i).to_numpy() for i in range(4))
+        order = np.argsort(gram.view(np.uint64))
+        base = np.where(is_word, np.log10((n + 0.5) / room), 0)
+        return [gram.view(np.uint64)[order], is_word[order].astype(float), base[order], value[order]]
+
+    shared = context.broadcast(arrays(common.toArrow()))  # at most COMMON rows
+    sums = [pa.field(x, pa.float64()) for x in ("known", "base", "log")]
+    packed = [pa.field("p0", pa.binary()), pa.field("p1", pa.binary())]
+
+    def look_up(table: list[np.ndarray], grams: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which grams the table has, and their sums by owner."""
+        at = find(table[0], grams)
+        has = at >= 0
+        return has, [np.bincount(owner[has], values[at[has]], minlength=n) for values in table[1:]]
+
+    def filled(columns: dict[str, pa.Array], schema: pa.Schema, n: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with the sums of its common grams, and packed rows of the other grams."""
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
+            own = [pa.field(n, c.type) for n, c in zip(names, batch.columns[1:])]
+            schema = pa.schema([pa.field("bucket", pa.int32()), *packed, pa.field("row", pa.int64()),
+                                pa.field("n_tokens", pa.int64()), *sums, *own])
             for texts in slices(batch.column(0)):
                 tokens, first = tokens_of(texts)
-                at = find(m.words, tokens)
-                common = at >= 0
-                # If all words are at hand, the others are unknown for sure.
-                rare = ~common & (len(m.words) < m.distinct)
-                counts = np.where(common, m.counts[at], 0) if len(m.words) else np.zeros(len(at), np.int64)
-                number = np.where(common, m.number[at], -1) if len(m.words) else at
-                start = m.number[find(m.words, np.array([END]))] if len(m.words) else np.array([-1])
-                context = np.append(start, number[:-1])
-                pair = find(m.pairs, np.where((context >= 0) & (number >= 0), context * PAIRED + number, -1))
-                backed = m.backoff[context] + np.where(rare, 0, m.word_logs(counts))
-                logs = np.where(pair >= 0, m.pair_logs[pair], backed) if len(m.pairs) else backed
-                base = np.where(rare, 0, m.base_logs(counts))
-                n = texts.last - texts.first
-                lost = np.concatenate([[0], np.cumsum(rare)])[np.append(first, len(tokens))].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(n)), *[c.slice(texts.first, n) for c in batch.columns[1:]],
-                     pa.array(np.diff(np.append(first, len(tokens)))), pa.array(np.add.reduceat((counts > 0).astype(np.int64), first)),
-                     pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(logs, first)),
-                     pa.ListArray.from_arrays(pa.array(lost), pa.array(tokens[rare].view(np.int64)))],
-                    ["row", *names, *added, "rare"])
+                n, sizes = texts.last - texts.first, np.diff(np.append(first, len(tokens)))
+                owner = np.tile(np.repeat(np.arange(n), sizes), 2)
+                grams = np.concatenate([tokens, pair_hashes(contexts_of(tokens), tokens)])
+                has, found = look_up(shared.value, grams, owner, n)
+                yield filled({"bucket": pa.array((np.arange(row, row + n) % int(buckets)).astype(np.int32)),
+                              "row": pa.array(np.arange(row, row + n)), "n_tokens": pa.array(sizes.astype(np.int64)),
+                              **{f.name: pa.array(x) for f, x in zip(sums, found)},
+                              **{f.name: c.slice(texts.first, n) for f, c in zip(own, batch.columns[1:])}}, schema, n)
+                rest = by_bucket(grams[~has] % buckets, [grams[~has], row + owner[~has]])
+                yield filled(dict(zip(rest.schema.names, rest.columns)), schema, rest.num_rows)
                 row += n
 
-    kinds = "".join(f"{n} {docs.schema[c].dataType.simpleString()}, " for n, c in zip(names, kept))
-    part = stored(docs.select(F.col("text").cast("string"), *[F.col(c).alias(n) for n, c in zip(names, kept)])
-                  .mapInArrow(run, f"row long, {kinds}n_tokens long, n_known long, base_score double, score double, rare array<long>"),
-                  "common-scores")
-    # A rare word's chance depends on its count alone, which few values of count can have.
-    words = part.select("row", F.explode("rare").alias("word")).join(table, F.col("word") == F.col("gram"), "left")
-    n = F.coalesce("n", F.lit(0))
-    base = F.log10((n + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
-    factor = F.element_at(F.array(*[F.lit(float(x)) for x in model.single]), F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)
-    known = F.log10(F.when(n <= DISCOUNTED, factor).otherwise(1.0) * n * (model.scale / max(model.total, 1)))
-    sums = words.groupBy(F.col("row").alias("of")).agg(
-        F.count("n").alias("more_known"), F.sum(base).alias("more_base"),
-        F.sum(F.when(n > 0, known).otherwise(model.unknown)).alias("more_score"))
-    return (part.join(sums, F.col("row") == F.col("of"), "left").select(
-        *[F.col(x).alias(c) for x, c in zip(names, kept)], "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score")))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = arrays(pa.Table.from_batches([batch]))
+            yield by_bucket(table[0] % buckets, [table[0], np.stack(table[1:], axis=1)])
+
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass on the rows of texts; turn packed grams into sums by text."""
+        model_rows, asked = [], []
+        for batch in batches:
+            out = pa.schema([f for f in batch.schema if f.name not in ("bucket", "p0", "p1", "is_model")])
+            texts = batch.filter(batch.column("row").is_valid())
+            if texts.num_rows:
+                yield texts.select(out.names)
+            grams = pa.Table.from_batches([batch.filter(batch.column("row").is_null())]).select(["p0", "p1", "is_model"])
+            for rows, flag in ((model_rows, grams["is_model"]), (asked, pc.invert(grams["is_model"]))):
+                rows.append(grams.filter(flag))
+        if not asked or not (table := pa.concat_tables(asked)).num_rows:
+            return
+        keys = pa.concat_tables(model_rows)
+        gram, values = unpacked(keys["p0"], np.uint64), unpacked(keys["p1"], np.float64).reshape(-1, 3)
+        order = np.argsort(gram)
+        rows, owner = np.unique(unpacked(table["p1"], np.int64), return_inverse=True)
+        _, found = look_up([gram[order], *values[order].T], unpacked(table["p0"], np.uint64), owner, len(rows))
+        for a in range(0, len(rows), 1 << 16):
+            part = slice(a, a + (1 << 16))
+            yield filled({"row": pa.array(rows[part]), **{f.name: pa.array(x[part]) for f, x in zip(sums, found)}},
+                         out, len(rows[part]))
+
+    result = "row long, n_tokens long, known double, base double, log double" + "".join(
+        f", {n} {docs.schema[c].dataType.simpleString()}" for n, c in zip(names, kept))
+    texts = docs.select(F.col("text").cast("string"), *[F.col(c).alias(n) for n, c in zip(names, kept)]).mapInArrow(
+        near, f"bucket int, p0 binary, p1 binary, {result}").withColumn("is_model", F.lit(False))
+    grams = model.grams.mapInArrow(pack, "bucket int, p0 binary, p1 binary").withColumn("is_model", F.lit(True))
+    added_up = (texts.unionByName(grams, allowMissingColumns=True).repartitionById(model.buckets, "bucket")
+                .mapInArrow(far, result).groupBy("row")
+                .agg(F.max("n_tokens").alias("n_tokens"), *[F.sum(f.name).alias(f.name) for f in sums],
+                     *[F.first(n, ignorenulls=True).alias(n) for n in names]))
+    unknown = F.col("n_tokens") - F.col("known")
+    return added_up.select(
+        *[F.col(n).alias(c) for n, c in zip(names, kept)], "n_tokens", F.col("known").cast("long").alias("n_known"),
+        (F.col("base") + unknown * float(np.log10(0.5 / room))).alias("base_score"),
+        (F.col("log") + unknown * model.unknown).alias("score"))

@@ -95,8 +95,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document by a language model that four fifths of the documents teach."""
     docs = table(spark, folder, "documents").select("doc_id", "text", held_out(5, 1).alias("held_out"))
-    model, words = katz.train(docs.filter(~F.col("held_out")))
-    return katz.score(docs, model, words).select(
+    model = katz.train(docs.filter(~F.col("held_out")))
+    return katz.score(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
         "base_score", "score")
 

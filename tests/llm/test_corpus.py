@@ -56,8 +56,7 @@ def words(text: str | None) -> list[str]:
 def test_every_operator_takes_an_empty_table(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     definition = tokenizer_definition()
-    model, table = katz.train(empty)
-    for df in (katz.score(empty, model, table), repetition.measure(empty), order.write_order(empty, definition),
+    for df in (katz.score(empty, katz.train(empty)), repetition.measure(empty), order.write_order(empty, definition),
                simhash.group_documents(empty), simhash.drop_near_copies(empty), quality.keep_good(empty, labels),
                packing.pack_documents(empty, definition), mixing.mix_documents(empty), repeats.drop_repeats(empty),
                warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))),
@@ -65,28 +64,49 @@ def test_every_operator_takes_an_empty_table(spark, empty):
         assert df.count() == 0
 
 
-@pytest.mark.parametrize("common", [katz.COMMON, 5])
-def test_word_chances(docs, monkeypatch, common):
+@pytest.mark.parametrize("common, held", [(katz.COMMON, katz.HELD_TOKENS), (5, 500)])
+def test_word_chances(docs, monkeypatch, common, held):
+    """Scores equal those of a model of dictionaries, whose chances add up to one after every context."""
     monkeypatch.setattr(katz, "COMMON", common)
-    monkeypatch.setattr(katz, "PAIRED", 5)
-    train = docs.filter("doc_id is null or doc_id < 11")
-    model, table = katz.train(train)
-    count = Counter(t for i, x, _ in ROWS if i is None or i < 11 for t in [*words(re.sub("[A-Z]", lambda m: m[0].lower(), x or "")), ""])
+    monkeypatch.setattr(katz, "HELD_TOKENS", held)
+    texts = [[*words(re.sub("[A-Z]", lambda m: m[0].lower(), x or "")), ""] for _, x, _ in ROWS]
+    taught = [t for t, (i, _, _) in zip(texts, ROWS) if i is None or i < 11]
+    count = Counter(w for t in taught for w in t)
+    pairs = Counter(p for t in taught for p in zip(["", *t], t))
     total, distinct = sum(count.values()), len(count)
-    assert (model.total, model.distinct) == (total, distinct)
-    found = sorted((r["n_tokens"], round(r["base_score"], 6)) for r in katz.score(docs, model, table).collect())
-    assert found == sorted((len(t), round(sum(math.log10((count[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in t), 6))
-                           for _, x, _ in ROWS for t in [[*words(re.sub("[A-Z]", lambda m: m[0].lower(), x or "")), ""]])
-    every = np.array(list(count.values()))
-    alone = 10 ** model.word_logs(np.append(every, 0))
-    assert alone.sum() == pytest.approx(1)
-    if common > distinct:  # after a context: seen pairs, and the rest by backoff
-        single = 10 ** model.word_logs(model.counts)
-        for context in set((model.pairs // 5).tolist()):
-            own = model.pairs // 5 == context
-            seen = np.isin(model.number, model.pairs[own] % 5)
-            rest = (single[~seen].sum() + 10**model.unknown) * 10 ** model.backoff[context]
-            assert (10 ** model.pair_logs[own]).sum() + rest == pytest.approx(1)
+
+    def factors(counts):
+        return katz.discounts(np.array([sum(n == r for n in counts.values()) for r in range(1, 7)], float))
+
+    def kept(n, factor):
+        return n * (factor[n] if n <= 5 else 1)
+
+    single, double = factors(count), factors(pairs)
+    double[1] = 0  # pairs seen once back off
+    unknown = max(1 - sum(kept(n, single) for n in count.values()) / total, 1 / (total + 1))
+    room = sum(kept(n, single) for n in count.values())
+    alone = {w: kept(n, single) / room * (1 - unknown) for w, n in count.items()}
+    followers = {c: {w: kept(n, double) for (a, w), n in pairs.items() if a == c and n > 1} for c in count}
+
+    def chance(context, word):
+        seen = followers.get(context)
+        if not seen:
+            return alone.get(word, unknown)
+        left = max(1 - sum(seen.values()) / count[context], 1 / (count[context] + 1))
+        if word in seen:
+            return seen[word] / sum(seen.values()) * (1 - left)
+        return left / (1 - sum(alone[w] for w in seen)) * alone.get(word, unknown)
+
+    for context in count:
+        if len(followers[context]) < distinct:
+            assert sum(chance(context, w) for w in [*count, "never seen"]) == pytest.approx(1)
+    model = katz.train(docs.filter("doc_id is null or doc_id < 11"))
+    assert (model.total, model.distinct) == (total, distinct) and (held > 500 or model.buckets > 5)
+    found = sorted((r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in katz.score(docs, model).collect())
+    want = sorted((len(t), sum(w in count for w in t),
+                   sum(math.log10((count[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in t),
+                   sum(math.log10(chance(c, w)) for c, w in zip(["", *t], t))) for t in texts)
+    assert np.allclose(found, want)
 
 
 def test_repetition_measures(docs):
