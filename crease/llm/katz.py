@@ -16,7 +16,9 @@ text's score is then the sum over its grams, where a missing pair adds nothing:
 each token is scored by its pair if there is one, else by the step below it.
 
 Pairs are counted, and grams looked up, in buckets by hash whose number grows
-with the corpus.  The pairs of frequent contexts are spread by both words, and
+with the corpus.  It starts at ``LEAST_BUCKETS``: the rare grams of a text then
+lie in about as many buckets as there are grams, so what is sent back for a
+text does not grow further with the corpus.  The pairs of frequent contexts are spread by both words, and
 the ``COMMON`` most frequent grams are at hand wherever texts are read, so no
 bucket holds a frequent key.
 
@@ -43,6 +45,7 @@ from crease.llm.text import Texts, mix, slices, word_hashes, word_spans
 COMMON = 1 << 20
 DISCOUNTED = 5
 HELD_TOKENS = 1 << 21
+LEAST_BUCKETS = 128
 END = np.uint64(1)
 
 
@@ -205,7 +208,7 @@ def train(docs: DataFrame) -> Katz:
     """Learn from the texts of docs."""
     words = count_words(docs)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    buckets = max(1, -(-total // HELD_TOKENS))
+    buckets = max(LEAST_BUCKETS, -(-total // HELD_TOKENS))
     of = counts_of_counts(words, F.lit(1))
     single = discounts(of)
     given = float(((1 - single[1:]) * np.arange(1, DISCOUNTED + 1) * of[:DISCOUNTED]).sum())
@@ -265,12 +268,6 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
     sums = [pa.field(x, pa.float64()) for x in ("known", "base", "log")]
     packed = [pa.field("p0", pa.binary()), pa.field("p1", pa.binary())]
 
-    def look_up(table: list[np.ndarray], grams: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Which grams the table has, and their sums by owner."""
-        at = find(table[0], grams)
-        has = at >= 0
-        return has, [np.bincount(owner[has], values[at[has]], minlength=n) for values in table[1:]]
-
     def filled(columns: dict[str, pa.Array], schema: pa.Schema, n: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
@@ -286,7 +283,9 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
                 n, sizes = texts.last - texts.first, np.diff(np.append(first, len(tokens)))
                 owner = np.tile(np.repeat(np.arange(n), sizes), 2)
                 grams = np.concatenate([tokens, pair_hashes(contexts_of(tokens), tokens)])
-                has, found = look_up(shared.value, grams, owner, n)
+                at = find(shared.value[0], grams)
+                has = at >= 0
+                found = [np.bincount(owner[has], values[at[has]], minlength=n) for values in shared.value[1:]]
                 yield filled({"bucket": pa.array((np.arange(row, row + n) % int(buckets)).astype(np.int32)),
                               "row": pa.array(np.arange(row, row + n)), "n_tokens": pa.array(sizes.astype(np.int64)),
                               **{f.name: pa.array(x) for f, x in zip(sums, found)},
@@ -316,8 +315,10 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
         keys = pa.concat_tables(model_rows)
         gram, values = unpacked(keys["p0"], np.uint64), unpacked(keys["p1"], np.float64).reshape(-1, 3)
         order = np.argsort(gram)
-        rows, owner = np.unique(unpacked(table["p1"], np.int64), return_inverse=True)
-        _, found = look_up([gram[order], *values[order].T], unpacked(table["p0"], np.uint64), owner, len(rows))
+        at = find(gram[order], unpacked(table["p0"], np.uint64))
+        has = at >= 0
+        rows, owner = np.unique(unpacked(table["p1"], np.int64)[has], return_inverse=True)
+        found = [np.bincount(owner, column, minlength=len(rows)) for column in values[order[at[has]]].T]
         for a in range(0, len(rows), 1 << 16):
             part = slice(a, a + (1 << 16))
             yield filled({"row": pa.array(rows[part]), **{f.name: pa.array(x[part]) for f, x in zip(sums, found)}},

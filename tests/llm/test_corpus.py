@@ -69,6 +69,7 @@ def test_word_chances(docs, monkeypatch, common, held):
     """Scores equal those of a model of dictionaries, whose chances add up to one after every context."""
     monkeypatch.setattr(katz, "COMMON", common)
     monkeypatch.setattr(katz, "HELD_TOKENS", held)
+    monkeypatch.setattr(katz, "LEAST_BUCKETS", 3)
     texts = [[*words(re.sub("[A-Z]", lambda m: m[0].lower(), x or "")), ""] for _, x, _ in ROWS]
     taught = [t for t, (i, _, _) in zip(texts, ROWS) if i is None or i < 11]
     count = Counter(w for t in taught for w in t)
