@@ -6,11 +6,11 @@ discounted by Good-Turing, and what a context gives up goes to the words not
 seen after it, in proportion to their own chances.  The weight of that step is
 computed from the exact sums, so the chances of all words after any context,
 one unknown word included, add up to one.  Every word and every pair of the
-corpus is counted.  A pair seen once gives its whole share to the backoff,
-so it enters the estimates but needs no row in the model.
+corpus is counted and has its place in the model, those seen once too.
 
-The model is one written table of grams: words, and pairs under the hash of
-both.  The value of a word is the logarithm of its chance plus its backoff
+The model is a table of grams: words, and pairs under the hash of both.  It
+is worked out from the written counts where it is read, as most pairs are rare
+and their values would take more room than their counts.  The value of a word is the logarithm of its chance plus its backoff
 weight as a context; that of a pair is what it gains over backing off.  A
 text's score is then the sum over its grams, where a missing pair adds nothing:
 each token is scored by its pair if there is one, else by the step below it.
@@ -82,17 +82,6 @@ def discounted(n: Column, factors: np.ndarray) -> Column:
     return F.when(n <= DISCOUNTED, few * n).otherwise(n.cast("double"))
 
 
-@dataclass
-class Katz:
-    """The model: its table of grams (gram, is_word, n, value) and what holds for all of them."""
-
-    grams: DataFrame
-    total: int
-    distinct: int
-    unknown: float
-    buckets: int
-
-
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key stands, or -1."""
     if not len(sorted_keys):
@@ -101,8 +90,8 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def most_frequent(table: DataFrame, size: int) -> DataFrame:
-    """The grams above the lowest count, in steps of a sixteenth of a doubling, that at most size grams reach."""
+def is_frequent(table: DataFrame, size: int) -> Column:
+    """True above the lowest count n, in steps of a sixteenth of a doubling, that at most size rows reach."""
     step = F.floor(F.log2("n") * 16)
     steps = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 16 * 64 rows
     reached, lowest = 0, 1 << 20
@@ -111,7 +100,50 @@ def most_frequent(table: DataFrame, size: int) -> DataFrame:
         if reached > size:
             break
         lowest = row["step"]
-    return table.filter(step >= lowest)
+    return step >= lowest
+
+
+def looked_up(pairs: DataFrame, words: DataFrame, frequent: Column, key: str, *columns: str) -> DataFrame:
+    """pairs with columns of the word in key; only pairs of rare words are moved for it."""
+    named = words.select(F.col("gram").alias(key), *columns, frequent.alias("__frequent"))
+    common = F.broadcast(named.filter("__frequent").drop("__frequent"))  # at most COMMON rows
+    rare = pairs.join(F.broadcast(common.select(key)), key, "left_anti")
+    return pairs.join(common, key).unionByName(rare.join(named.filter("not __frequent").drop("__frequent"), key))
+
+
+@dataclass
+class Katz:
+    """The model: its words and pairs with their counts, and what holds for all of them."""
+
+    words: DataFrame
+    pairs: DataFrame
+    factors: np.ndarray
+    frequent: Column
+    total: int
+    distinct: int
+    unknown: float
+    buckets: int
+
+    def grams(self, chosen: Column) -> DataFrame:
+        """The chosen grams (gram, is_word, n, value)."""
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pair_hashes(context, word).view(np.int64)), pa.array(np.zeros(len(word), bool)), *batch.columns[2:]],
+                    ["gram", "is_word", "n", "value"])
+
+        # A pair's chance is its part of what the context keeps.
+        words = self.words.withColumn("log_chance", F.log10("chance")).withColumn(
+            "scale", F.log10((1 - F.col("left")) / F.col("kept_all")) - F.col("backoff"))
+        pairs = looked_up(self.pairs.filter(chosen), words, self.frequent, "word", "log_chance")
+        gains = looked_up(pairs, words, self.frequent, "context", "scale").select(
+            "context", "word", "n",
+            (F.log10(discounted(F.col("n"), self.factors)) + F.col("scale") - F.col("log_chance")).alias("value"))
+        return words.filter(chosen).select(
+            "gram", F.lit(True).alias("is_word"), "n", (F.col("log_chance") + F.col("backoff")).alias("value")).union(
+            gains.mapInArrow(hashed, "gram long, is_word boolean, n long, value double"))
 
 
 def token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -136,7 +168,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long")
-    return stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
+    return stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "word-counts", tidy=True)
 
 
 def summed(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,12 +196,8 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def count_pairs(docs: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
-    """Pairs as a written table (context, word, n, pairs).
-
-    Each pair seen more than once has a row.  Those seen once share rows
-    without names, where ``pairs`` is their number.
-    """
-    frequent = most_frequent(words, 1 << 16).select("gram").toArrow().column(0).to_numpy().view(np.uint64)
+    """Every pair and how often it occurs, as a written table (context, word, n)."""
+    frequent = words.filter(is_frequent(words, 1 << 16)).select("gram").toArrow().column(0).to_numpy().view(np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(np.sort(frequent))
 
     def deal(tokens: list[np.ndarray]) -> pa.RecordBatch:
@@ -187,20 +215,16 @@ def count_pairs(docs: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
             return
         table = pa.Table.from_batches(rows)
         context, word, n = summed(*[unpacked(table.column(i), k) for i, k in ((1, np.uint64), (2, np.uint64), (3, np.int32))])
-        more = n > 1
-        names = [pa.array(np.append(x[more].view(np.int64), 0), mask=np.append(np.zeros(more.sum(), bool), True))
-                 for x in (context, word)]
         yield pa.RecordBatch.from_arrays(
-            [*names, pa.array(np.append(n[more], 1).astype(np.int64)),
-             pa.array(np.append(np.ones(more.sum(), np.int64), (~more).sum()))], ["context", "word", "n", "pairs"])
+            [pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["context", "word", "n"])
 
     dealt = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket int, p0 binary, p1 binary, p2 binary")
     return stored(dealt.repartitionById(buckets, "bucket").mapInArrow(
-        merge, "context long, word long, n long, pairs long"), "pair-counts")
+        merge, "context long, word long, n long"), "pair-counts", tidy=True)
 
 
-def counts_of_counts(table: DataFrame, weight: Column) -> np.ndarray:
-    row = table.agg(*[F.coalesce(F.sum(F.when(F.col("n") == r, weight)), F.lit(0)) for r in range(1, DISCOUNTED + 2)]).first()
+def counts_of_counts(table: DataFrame) -> np.ndarray:
+    row = table.agg(*[F.count_if(F.col("n") == r) for r in range(1, DISCOUNTED + 2)]).first()
     return np.array(row, float)
 
 
@@ -209,7 +233,7 @@ def train(docs: DataFrame) -> Katz:
     words = count_words(docs)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     buckets = max(LEAST_BUCKETS, -(-total // HELD_TOKENS))
-    of = counts_of_counts(words, F.lit(1))
+    of = counts_of_counts(words)
     single = discounts(of)
     given = float(((1 - single[1:]) * np.arange(1, DISCOUNTED + 1) * of[:DISCOUNTED]).sum())
     # The unknown word gets what is discounted; a little, if nothing is.
@@ -217,35 +241,16 @@ def train(docs: DataFrame) -> Katz:
     scale = (1 - free) / (1 - given / max(total, 1)) if total > given else 1.0
     words = words.withColumn("chance", discounted(F.col("n"), single) * (scale / max(total, 1)))
 
-    counted = count_pairs(docs, words, buckets)
-    factors = discounts(counts_of_counts(counted, F.col("pairs")))
-    factors[1] = 0
-    pairs = stored(counted.filter("context is not null").join(words.select(F.col("gram").alias("word"), "chance"), "word")
-                   .select("context", "word", "n", "chance", discounted(F.col("n"), factors).alias("kept")), "pair-chances")
-    sums = pairs.groupBy("context").agg(F.sum("kept").alias("kept_all"), F.sum("chance").alias("chance_all"))
-    follows = F.col("kept_all").isNotNull()
+    pairs = count_pairs(docs, words, buckets)
+    factors = discounts(counts_of_counts(pairs))
+    frequent = is_frequent(words, COMMON)
+    sums = (looked_up(pairs, words, frequent, "word", "chance").groupBy(F.col("context").alias("gram"))
+            .agg(F.sum(discounted(F.col("n"), factors)).alias("kept_all"), F.sum("chance").alias("chance_all")))
     left = F.greatest(1 - F.col("kept_all") / F.col("n"), 1 / (F.col("n") + 1))
-    contexts = stored(words.join(sums.withColumnRenamed("context", "gram"), "gram", "left").select(
-        "gram", "n", "chance", F.when(follows, left).alias("left"), "kept_all",
-        F.when(follows, F.log10(left / F.greatest(1 - F.col("chance_all"), F.lit(1e-12)))).otherwise(0.0).alias("backoff")),
-        "contexts")
-
-    # A pair's chance is its part of what the context keeps.
-    seen = contexts.filter("left is not null").select(F.col("gram").alias("context"), "left", "kept_all", "backoff")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pair_hashes(context, word).view(np.int64)), pa.array(np.zeros(len(word), bool)), *batch.columns[2:]],
-                ["gram", "is_word", "n", "value"])
-
-    gains = pairs.join(seen, "context").select(
-        "context", "word", "n",
-        (F.log10(F.col("kept") / F.col("kept_all") * (1 - F.col("left"))) - F.col("backoff") - F.log10("chance")).alias("value"))
-    grams = contexts.select("gram", F.lit(True).alias("is_word"), "n", (F.log10("chance") + F.col("backoff")).alias("value"))
-    grams = grams.union(gains.mapInArrow(hashed, "gram long, is_word boolean, n long, value double"))
-    return Katz(stored(grams, "grams"), total, distinct, float(np.log10(free)), buckets)
+    contexts = stored(words.join(sums, "gram").select(  # every word is a context, if only of an end
+        "gram", "n", "chance", left.alias("left"), "kept_all",
+        F.log10(left / F.greatest(1 - F.col("chance_all"), F.lit(1e-12))).alias("backoff")), "contexts", tidy=True)
+    return Katz(contexts, pairs, factors, frequent, total, distinct, float(np.log10(free)), buckets)
 
 
 def score(docs: DataFrame, model: Katz) -> DataFrame:
@@ -255,7 +260,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
     names = [f"c{i}" for i in range(len(kept))]
     context = docs.sparkSession.sparkContext
     buckets, room = np.uint64(model.buckets), model.total + 0.5 * (model.distinct + 1)
-    common = most_frequent(model.grams, COMMON)
+    is_common = is_frequent(model.words.select("n").union(model.pairs.select("n")), COMMON)
 
     def arrays(table: pa.Table) -> list[np.ndarray]:
         """Grams rising, with what each adds to n_known, base_score and score."""
@@ -264,7 +269,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
         base = np.where(is_word, np.log10((n + 0.5) / room), 0)
         return [gram.view(np.uint64)[order], is_word[order].astype(float), base[order], value[order]]
 
-    shared = context.broadcast(arrays(common.toArrow()))  # at most COMMON rows
+    shared = context.broadcast(arrays(model.grams(is_common).toArrow()))  # at most COMMON rows
     sums = [pa.field(x, pa.float64()) for x in ("known", "base", "log")]
     packed = [pa.field("p0", pa.binary()), pa.field("p1", pa.binary())]
 
@@ -328,7 +333,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
         f", {n} {docs.schema[c].dataType.simpleString()}" for n, c in zip(names, kept))
     texts = docs.select(F.col("text").cast("string"), *[F.col(c).alias(n) for n, c in zip(names, kept)]).mapInArrow(
         near, f"bucket int, p0 binary, p1 binary, {result}").withColumn("is_model", F.lit(False))
-    grams = model.grams.mapInArrow(pack, "bucket int, p0 binary, p1 binary").withColumn("is_model", F.lit(True))
+    grams = model.grams(~is_common).mapInArrow(pack, "bucket int, p0 binary, p1 binary").withColumn("is_model", F.lit(True))
     added_up = (texts.unionByName(grams, allowMissingColumns=True).repartitionById(model.buckets, "bucket")
                 .mapInArrow(far, result).groupBy("row")
                 .agg(F.max("n_tokens").alias("n_tokens"), *[F.sum(f.name).alias(f.name) for f in sums],

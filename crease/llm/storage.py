@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.session import checkpoint_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder."""
@@ -23,11 +25,17 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, tidy: bool = False) -> DataFrame:
     """Write df as Parquet to a fresh shared folder and read it back.
 
     This cuts the lineage: a lost executor costs later steps only a reread.
+    If tidy, what was shuffled for df goes as soon as it is written.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true" if tidy else before)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

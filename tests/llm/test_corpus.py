@@ -83,11 +83,10 @@ def test_word_chances(docs, monkeypatch, common, held):
         return n * (factor[n] if n <= 5 else 1)
 
     single, double = factors(count), factors(pairs)
-    double[1] = 0  # pairs seen once back off
     unknown = max(1 - sum(kept(n, single) for n in count.values()) / total, 1 / (total + 1))
     room = sum(kept(n, single) for n in count.values())
     alone = {w: kept(n, single) / room * (1 - unknown) for w, n in count.items()}
-    followers = {c: {w: kept(n, double) for (a, w), n in pairs.items() if a == c and n > 1} for c in count}
+    followers = {c: {w: kept(n, double) for (a, w), n in pairs.items() if a == c} for c in count}
 
     def chance(context, word):
         seen = followers.get(context)
@@ -110,6 +109,14 @@ def test_word_chances(docs, monkeypatch, common, held):
     assert np.allclose(found, want)
 
 
+def test_pairs_seen_once_count(spark):
+    """A pair seen once scores above the same words in an order never seen."""
+    texts = spark.createDataFrame([(0, "red kite over grey mill"), (1, "old kite under grey barn")], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "kite over grey"), (1, "over kite grey")], "doc_id long, text string")
+    seen, unseen = (r["score"] for r in katz.score(asked, katz.train(texts)).orderBy("doc_id").collect())
+    assert seen > unseen + 0.5
+
+
 def test_repetition_measures(docs):
     def brute(text):
         w, lines, seen, copies = words(text), (text or "").split("\n"), set(), 0
