@@ -10,6 +10,8 @@ the text's repeated part.
 A text fails if that part holds too large a share of the characters of its
 words, or if one passage that stands twice is too long.  Base rules come
 first: at least ten words, and at most a fifth of them in repeated passages.
+The limits lie below that: 15 % of the characters, usual for repeats of five
+words or more, and 50 words, a paragraph, which prose hardly ever says twice.
 
 Null and empty texts have no words and fail.  Repeated rows are judged each.
 An empty table gives an empty result.
@@ -27,8 +29,8 @@ from pyspark.sql import functions as F
 from crease.llm.text import IS_SPACE, Texts, mix, prefix_hashes, slices, substring_hashes, word_spans
 
 LEAST_WORDS = 5
-MAX_COVERED = 0.25
-MAX_LONGEST = 100
+MAX_COVERED = 0.15
+MAX_LONGEST = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WORD_CHARACTERS = ~IS_SPACE & ((np.arange(256) & 0xC0) != 0x80)  # bytes that begin a character of a word
 

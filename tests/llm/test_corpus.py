@@ -117,6 +117,27 @@ def test_pairs_seen_once_count(spark):
     assert seen > unseen + 0.5
 
 
+def test_repetition_limits(spark):
+    """Each limit rejects a text that the base rules and the other limit let pass; clean texts stay."""
+    def text(n, passages):
+        own = [f"w{i:04}" for i in range(n)]
+        for k, size in enumerate(passages):
+            passage = [f"p{k}{i:03}" for i in range(size)]
+            own[20 * k + 5:20 * k + 5] = passage
+            own += [*passage, f"e{k:04}"]
+        return " ".join(own)
+
+    texts = {"short repeats": text(400, [9] * 5), "long repeat": text(1000, [60]), "pasted paragraph": text(820, [90]),
+             "clean": text(1000, []), "a refrain": text(1000, [30]), "short and clean": text(40, [])}
+    rows = repetition.measure(spark.createDataFrame(list(texts.items()), "name string, text string")).select(
+        "name", repetition.base_failed().alias("base"), repetition.kept().alias("kept"),
+        repetition.kept(max_covered=1).alias("by_length"), repetition.kept(max_longest=10**9).alias("by_share")).collect()
+    assert not any(r["base"] for r in rows)
+    assert {r["name"] for r in rows if r["kept"]} == {"clean", "a refrain", "short and clean"}
+    assert {r["name"] for r in rows if not r["by_length"]} == {"long repeat", "pasted paragraph"}
+    assert {r["name"] for r in rows if not r["by_share"]} == {"short repeats", "pasted paragraph"}
+
+
 def test_repetition_measures(docs):
     def brute(text):
         w, lines, seen, copies = words(text), (text or "").split("\n"), set(), 0
