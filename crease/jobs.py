@@ -545,11 +545,6 @@ def feed_late_events_job(spark, landing_dir):
 
 # ---- graphs, sketches and models ------------------------------------------------------
 
-def team_elo_ratings_job(spark, landing_dir):
-    """Elo rating of every team over decided matches in date order."""
-    return graph.team_elo_ratings(spark, _wh(spark, landing_dir).dim_match)
-
-
 def dismissal_pagerank_job(spark, landing_dir):
     """PageRank of players on the who-dismissed-whom graph."""
     return graph.dismissal_pagerank(spark, _wh(spark, landing_dir).distinct_balls("player_dismissed"))

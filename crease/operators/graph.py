@@ -1,4 +1,4 @@
-"""Graph jobs on players and teams: PageRank, connected components, Elo.
+"""Graph jobs on players and teams: PageRank and connected components.
 
 PageRank and components are iterative DataFrame jobs: each round is a join
 of the edge table with the current node values and a grouping by node, so
@@ -6,12 +6,6 @@ every round is distributed by node and nothing but a few scalars (the
 dangling mass, the largest change) reaches the driver.  Each round is
 written as a reliable checkpoint in the shared checkpoint folder, which
 keeps plans one round deep and bounds what a lost executor costs.
-
-Elo is a fold over matches in date order: each rating depends on every
-earlier match of both teams, so the order cannot be split.  Matches are
-range-partitioned by (date, id) and folded one partition after another;
-each partition is folded in one task with the ratings so far (one value per
-team, the size of the team dimension) passed in and out.
 """
 
 from __future__ import annotations
@@ -19,7 +13,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crease.functions import NOT_BOWLER_WICKETS
 from crease.session import checkpoint_dir
@@ -172,62 +165,3 @@ def teammate_components(spark: SparkSession, balls: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("player_name"), "component", "component_size"))
-
-
-ELO_START, ELO_K = 1500.0, 32.0
-MATCHES_PER_FOLD = 500_000
-
-
-def team_elo_ratings(spark: SparkSession, dim_match: DataFrame,
-                     matches_per_fold: int = MATCHES_PER_FOLD) -> DataFrame:
-    """Elo rating of every team after all decided matches, in date order.
-
-    Only matches between two different named teams won by one of them
-    count.  Every team starts at 1500 and each match moves both ratings by
-    32 times the surprise of the result.  Returns team_name, rating, matches
-    and peak_rating (the highest rating after any of its matches).
-    """
-    games = (dim_match.where(F.col("team1").isNotNull() & F.col("team2").isNotNull()
-                             & (F.col("team1") != F.col("team2"))
-                             & F.col("winner").isin(F.col("team1"), F.col("team2")))
-             .select("match_date", "match_id", "team1", "team2",
-                     (F.col("winner") == F.col("team1")).alias("team1_won")))
-    counts = (games.select(F.explode(F.array("team1", "team2")).alias("team_name"))
-              .groupBy("team_name").agg(F.count(F.lit(1)).alias("matches")))
-    total = games.count()
-    folds = max(1, -(-total // matches_per_fold))
-    ordered = (games.repartitionByRange(folds, "match_date", "match_id")
-               .sortWithinPartitions("match_date", "match_id")
-               .withColumn("_fold", F.spark_partition_id()))
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    ratings: dict = {}
-    peaks: dict = {}
-    state_type = T.StructType([T.StructField("team_name", T.StringType()),
-                               T.StructField("rating", T.DoubleType()),
-                               T.StructField("peak_rating", T.DoubleType())])
-    for fold in range(folds):
-        start_r, start_p = dict(ratings), dict(peaks)
-
-        def run(batches, start_r=start_r, start_p=start_p, first=ELO_START, k=ELO_K):
-            # Self-contained so that it is shipped by value to the workers.
-            import pandas as pd
-            r, p = dict(start_r), dict(start_p)
-            frames = [b for b in batches if len(b)]
-            if frames:
-                pdf = pd.concat(frames).sort_values(["match_date", "match_id"])
-                for a, b, a_won in zip(pdf["team1"], pdf["team2"], pdf["team1_won"]):
-                    ra, rb = r.get(a, first), r.get(b, first)
-                    delta = k * ((1.0 if a_won else 0.0) - 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0)))
-                    r[a], r[b] = ra + delta, rb - delta
-                    p[a] = max(p.get(a, r[a]), r[a])
-                    p[b] = max(p.get(b, r[b]), r[b])
-            yield pd.DataFrame({"team_name": list(r), "rating": [r[t] for t in r],
-                                "peak_rating": [p[t] for t in r]})
-
-        part = ordered.where(F.col("_fold") == fold).drop("_fold").coalesce(1)
-        state = part.mapInPandas(run, state_type).collect()
-        ratings = {row["team_name"]: row["rating"] for row in state}
-        peaks = {row["team_name"]: row["peak_rating"] for row in state}
-    ordered.unpersist()
-    final = spark.createDataFrame([(t, ratings[t], peaks[t]) for t in ratings], state_type)
-    return final.join(counts, "team_name").select("team_name", "rating", "matches", "peak_rating")

@@ -102,32 +102,6 @@ def test_teammate_components_on_landed_data(spark):
     assert got == python_components(pairs)
 
 
-def test_elo_matches_sequential_loop(spark):
-    landing = data_dir("sf0.01")
-    wh = jobs._wh(spark, landing)
-    games = (wh.dim_match.where("team1 IS NOT NULL AND team2 IS NOT NULL AND team1 <> team2 "
-                                "AND (winner = team1 OR winner = team2)")
-             .orderBy("match_date", "match_id").collect())
-    rating, peak, count = {}, {}, {}
-    for g in games:
-        a, b = g["team1"], g["team2"]
-        ra, rb = rating.get(a, 1500.0), rating.get(b, 1500.0)
-        delta = 32 * ((1.0 if g["winner"] == a else 0.0) - 1 / (1 + 10 ** ((rb - ra) / 400)))
-        rating[a], rating[b] = ra + delta, rb - delta
-        for t in (a, b):
-            peak[t] = max(peak.get(t, rating[t]), rating[t])
-            count[t] = count.get(t, 0) + 1
-    # Several folds, so that ratings are carried from one partition to the next.
-    got = {r["team_name"]: r for r in graph.team_elo_ratings(spark, wh.dim_match,
-                                                             matches_per_fold=50).collect()}
-    assert set(got) == set(rating)
-    for t in rating:
-        assert got[t]["rating"] == pytest.approx(rating[t], abs=1e-9)
-        assert got[t]["peak_rating"] == pytest.approx(peak[t], abs=1e-9)
-        assert got[t]["matches"] == count[t]
-    assert sum(r["rating"] for r in got.values()) == pytest.approx(1500.0 * len(got))
-
-
 def _duck(folder, sql):
     con = duckdb.connect()
     for t in ("matches_raw", "deliveries_raw"):
