@@ -167,12 +167,13 @@ def group_documents(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies.
 
-    Rows without doc_id stand for a group only if it has no other rows; of
-    repeated rows one stays.
+    Rows without doc_id stand for a group only if it has no other rows.  Texts
+    that share an id are separate documents; of rows with equal id and text one
+    stays.
     """
-    # Ids above all real ones, from the text, for rows that have none.
-    spare = F.shiftrightunsigned(F.xxhash64(F.col("text")), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), spare))
+    number = F.col("doc_id").cast("long")
+    keyed = docs.withColumn("__key", F.struct(number.isNull().alias("unnamed"), F.coalesce(number, F.lit(0)).alias("id"),
+                                              F.xxhash64("text").alias("text")))
     kept = group_documents(keyed.select("__key", "text"), "__key", **options).select("component_id").distinct()
     return (keyed.join(kept, F.col("__key") == F.col("component_id"), "left_semi")
             .dropDuplicates(["__key"]).select(*docs.columns))

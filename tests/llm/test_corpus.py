@@ -192,6 +192,7 @@ def test_one_near_copy_stays(docs):
     kept = simhash.drop_near_copies(docs).collect()
     ids = [r["doc_id"] for r in kept]
     assert 1 in ids and 2 not in ids and None in ids and len([i for i in ids if i in (4, 5, 6)]) == 1
+    assert {r["text"] for r in kept if r["doc_id"] == 12} == {x for i, x, _ in ROWS if i == 12} and ids.count(12) == 3
     assert kept[0].asDict().keys() == {"doc_id", "text", "source", "taken", "runs"}
 
 
