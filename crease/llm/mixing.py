@@ -7,7 +7,8 @@ whole blocks of ``block_words`` words by highest quotients (votes / 1, 3, 5,
 ...: Sainte-Lague), first to sources, then to the shards of each source.  A
 shard's documents stand in a seeded random order that is cut into blocks, of
 which the quota is taken from the front, and round again where it exceeds the
-shard.
+shard.  Where less than a block may be given, a part of one is, so every source
+with a target is taken from.
 
 Null texts have no words.  A null source is a source like any other, weighed
 last.  Repeated rows and ids are separate documents.  An empty table gives an
@@ -91,22 +92,24 @@ def take_shares(docs: DataFrame, size: Column, source: str = "source", key: str
                    key=lambda r: (r.source is None, (r.source or "").encode()))
     sizes = [r["size"] for r in found]
     targets = shares(sizes, [weights[i % len(weights)] for i in range(len(found))], max_repeats)
-    blocks = apportion(np.array(targets), round(sum(targets) / block_words),
-                       np.array([max_repeats * n // block_words for n in sizes]))
+    most = max_repeats * np.array(sizes, np.int64)
+    blocks = apportion(np.array(targets), round(sum(targets) / block_words), -(-most // block_words))
+    wanted = np.where(blocks > 0, np.minimum(blocks * block_words, most), np.ceil(targets))
     plan = spark.createDataFrame(
-        [(i, r.source, r["size"], t, int(b), 1 + r["size"] // shard_words)
-         for i, (r, t, b) in enumerate(zip(found, targets, blocks))],
-        "source_no int, source string, source_size long, target double, blocks long, shards long")
+        [(i, r.source, r["size"], t, int(w), 1 + r["size"] // shard_words)
+         for i, (r, t, w) in enumerate(zip(found, targets, wanted))],
+        "source_no int, source string, source_size long, target double, wanted long, shards long")
     rows = (rows.join(plan, rows.source.eqNullSafe(plan.source)).drop("source")
             .withColumn("shard", F.pmod(F.xxhash64("place"), "shards")))
 
     def quotas(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard")
-        most = max_repeats * shards["shard_size"].to_numpy() // block_words
-        given = apportion(shards["shard_size"].to_numpy(), int(shards["blocks"].iloc[0]), most)
-        return shards.assign(quota=given * block_words)[["source_no", "shard", "shard_size", "quota"]]
+        sizes, wanted = shards["shard_size"].to_numpy(), int(shards["wanted"].iloc[0])
+        most = max_repeats * sizes
+        given = np.minimum(apportion(sizes, -(-wanted // block_words), -(-most // block_words)) * block_words, most)
+        return shards.assign(quota=np.diff(np.minimum(np.cumsum(given), wanted), prepend=0))[["source_no", "shard", "shard_size", "quota"]]
 
-    shards = (rows.groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"), F.first("blocks").alias("blocks"))
+    shards = (rows.groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"), F.first("wanted").alias("wanted"))
               .groupBy("source_no").applyInPandas(quotas, "source_no int, shard long, shard_size long, quota long"))
     before = (Window.partitionBy("source_no", "shard").orderBy("place", "size")
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -244,6 +244,15 @@ def test_mix_meets_targets(docs):
     assert all(r["taken"] <= 3 * len(words(r["text"])) for r in taken) and len(taken) == len(ROWS)
 
 
+def test_small_sources_are_taken_from(spark):
+    """A source too small for one block gives a part of a block."""
+    rows = [(i, "word " * 200, "large") for i in range(20)] + [(20, "one two three", "small"), (21, "four " * 18, "tiny")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r["doc_id"]: (r["taken"], r["target"]) for r in mixing.take_shares(texts, mixing.word_count(F.col("text"))).collect()}
+    assert taken[20] == (9, 9) and taken[21] == (54, 54)
+    assert Counter(r["doc_id"] for r in mixing.mix_documents(texts).filter("doc_id > 19").collect()) == {20: 3, 21: 3}
+
+
 def test_repeated_bytes_go(docs):
     texts = [(x or "").encode() for _, x, _ in ROWS]
     windows = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
