@@ -7,7 +7,7 @@ being good, and the document's score is their mean, weighted by line length.
 
 The field is fitted on labelled documents, whose lines all carry the
 document's label: on all of them up to ``FIT_DOCUMENTS``, else on that many,
-chosen by a hash of the id.
+chosen by a hash of the id.  Each is learned from whole.
 
 Null and empty texts are one empty line.  Repeated rows are scored each.  An
 empty table gives an empty result; without any label all scores are 0.5.
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from crease.llm.text import Texts, slices, word_hashes, word_spans
 
 FIT_DOCUMENTS = 4000
-FIT_LINES = 64
 STEPS = 200
 PENALTY = 1e-4
 KEEP_FROM = 0.3
@@ -168,8 +167,8 @@ def fit_field(lines: Lines, label: np.ndarray, steps: int = STEPS, penalty: floa
     return LineField(parameters[:width], parameters[width:].reshape(2, 2))
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS, fit_lines: int = FIT_LINES) -> LineField:
-    """Fit on the labelled documents (doc_id, quality 0 or 1), at most so many and so many lines of each."""
+def fit_on(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> LineField:
+    """Fit on the labelled documents (doc_id, quality 0 or 1), at most so many."""
     chosen = (labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).withColumnRenamed("doc_id", "label_id"))
 
@@ -177,8 +176,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS, f
         for batch in batches:
             for texts in slices(batch.column(1)):
                 lines = lines_of(texts)
-                count = np.minimum(np.diff(lines.first), fit_lines)
-                own = [lines.features[a:a + n].astype("<f4").tobytes() for a, n in zip(lines.first, count)]
+                own = [lines.features[a:b].astype("<f4").tobytes() for a, b in zip(lines.first, lines.first[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(own)), pa.array(own, pa.binary())],
                                                  ["quality", "features"])
 

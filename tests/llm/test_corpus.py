@@ -219,6 +219,15 @@ def test_quality_finds_held_out_junk(spark):
     assert np.mean([(r["score"] >= 0.3) == (r["doc_id"] < 120) for r in scores if r["doc_id"] % 3 == 0]) > 0.95
 
 
+def test_quality_learns_from_whole_texts(spark, monkeypatch):
+    """Every line of a labelled text teaches the model, however long the text is."""
+    taught = []
+    monkeypatch.setattr(quality, "fit_field", lambda lines, label: taught.append((np.diff(lines.first).tolist(), len(lines.features))))
+    texts = spark.createDataFrame([(1, "a line\n" * 199 + "the end")], "doc_id long, text string")
+    quality.fit_on(texts, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
+    assert taught == [([200], 200)]
+
+
 def test_pieces_tile_documents_and_sequences(docs):
     lengths = rng.integers(1, 700, 500)
     cut = packing.harmonic_pack(lengths, 100)
