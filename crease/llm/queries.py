@@ -8,11 +8,12 @@ input row (or per piece or match of it) with compact columns.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import katz, mixing, order, packing, quality, repeats, repetition, search, simhash, warc
+from crease.llm import katz, manifest, mixing, order, packing, quality, repeats, repetition, search, simhash, warc
 from crease.llm.storage import stored
 
 
@@ -104,3 +105,28 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token sequences in a seeded training order; one row per slot."""
     return order.write_order(table(spark, folder, "documents"), tokenizer_definition())
+
+
+def lower_ascii(text: Column) -> Column:
+    """A-Z taken as a-z, all else as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree, and whether its witness exposes a changed copy of it.
+
+    The copy has its text in lower case where 5 divides the checksum of the
+    document's id, and is the document itself elsewhere.
+    """
+    def leaf(text: Column) -> Column:
+        return manifest.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    records = table(spark, folder, "documents").select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(chosen, leaf(lower_ascii(F.col("text")))).alias("changed"))
+    found = manifest.build_manifest(records, F.col("source"), F.col("doc_id"), F.col("leaf"))
+    copy = F.coalesce("record.changed", "leaf")
+    return found.select(
+        F.col("record.doc_id").alias("doc_id"), "leaf", "subroot", "root",
+        manifest.siblings_digest(F.col("steps")).alias("proof_sha256"),
+        manifest.folded(copy, F.col("steps")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
