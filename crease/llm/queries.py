@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import katz, manifest, mixing, order, packing, quality, repeats, repetition, search, simhash, warc
+from crease.llm import katz, manifest, mixing, order, packing, phrases, quality, repeats, repetition, search, simhash, warc
 from crease.llm.storage import stored
 
 
@@ -130,3 +130,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record.doc_id").alias("doc_id"), "leaf", "subroot", "root",
         manifest.siblings_digest(F.col("steps")).alias("proof_sha256"),
         manifest.folded(copy, F.col("steps")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language whose words seek each other most."""
+    scored = phrases.score_phrases(table(spark, folder, "documents"))
+    return phrases.best_phrases(scored, 2000).select(F.col("language").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")

@@ -64,10 +64,13 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and per text the index of its first word (one more at the end)."""
+def word_spans(texts: Texts, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and per text the index of its first word (one more at the end).
+
+    between tells for each byte whether it stands between words.
+    """
     inside = np.zeros(len(texts.data) + 2, np.int8)
-    inside[1:-1] = ~IS_SPACE[texts.data]
+    inside[1:-1] = ~between[texts.data]
     change = inside[1:] != inside[:-1]
     starts = np.flatnonzero(change & (inside[1:] == 1))
     ends = np.flatnonzero(change & (inside[:-1] == 1))
