@@ -2,18 +2,19 @@
 
 A text falls into pieces at punctuation and line ends, a piece into words.
 Each run of up to ``LONGEST - 1`` words, the empty one included, is a prefix
-with a stripe: a counter of the words that follow it, where one entry stands
-for rare words and the end of the piece.  Stripes of all tasks are added up
-word by word.  Together they tell all that is needed: an entry is the count of
-the prefix with that word, a stripe's sum that of the prefix itself, and its
-largest entry how often the prefix stands within the most frequent longer
-phrase that begins with it.
-
-A first pass over the texts counts words and pairs by hash and keeps a filter
-of those that are frequent.  It has ``FILTER_BITS`` bits at any size of the
-corpus and only spares work: what it lets through by mistake is counted like
-the rest and then found rare.  Stripes of very frequent prefixes are cut into
-``SLICES`` by their words, so that no task gathers a whole one.
+with a stripe: a counter of the words that follow it.  Stripes of all tasks are
+added up word by word.  Together they tell all that is needed: an entry counts
+the prefix with that word, the sum of the empty prefix's stripe is the number
+of words, and a stripe's largest entry tells how often the prefix stands within
+the most frequent longer phrase that begins with it.
+
+Only frequent entries matter.  Two passes before count words and pairs, then
+longer runs of frequent pairs, by hash, and keep a filter of the frequent ones.
+It has ``FILTER_BITS`` bits at any size of the corpus and only spares work: what
+it lets through by mistake is counted like the rest and then found rare.
+Stripes travel in buckets, a row for all that one task has for one bucket, and
+those of very frequent prefixes are cut into ``SLICES`` by their words, so that
+no task gathers a whole one.
 
 A phrase is scored at its weakest cut in two: by how much more often the parts
 meet than they would if they were spread at random over the language's words.
@@ -26,7 +27,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class Words:
     def __init__(self, texts: Texts, languages: np.ndarray):
         self.starts, self.ends, self.first = word_spans(texts, BETWEEN_WORDS)
         self.owner = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(self.first))
-        self.words = mix(word_hashes(texts.data, self.starts, self.ends, lower=True) ^ languages[self.owner])
+        self.words = extended(languages[self.owner], word_hashes(texts.data, self.starts, self.ends, lower=True))
         breaks = np.concatenate([[0], np.cumsum(ENDS_PIECE[texts.data])])
         self.joined = np.zeros(len(self.words), bool)
         self.joined[:-1] = (breaks[self.starts[1:]] == breaks[self.ends[:-1]]) & (self.owner[1:] == self.owner[:-1])
@@ -89,9 +90,31 @@ def widened(column: pa.ChunkedArray) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def frequent_grams(docs: DataFrame, least: int, size: int) -> DataFrame:
-    """Words and pairs (gram, n) that occur least times or more, under forty bits of their hash."""
-    buckets = np.uint64(max(64, -(-size // BUCKET_BYTES)))
+def words_and_pairs(found: Words, _: None) -> list[np.ndarray]:
+    return [found.words, found.pairs[found.joined]]
+
+
+def longer_runs(found: Words, bits: np.ndarray) -> list[np.ndarray]:
+    """The hashes of all runs of three words and more whose pairs are frequent."""
+    pair = found.joined & passes(bits, found.pairs)
+    at = np.flatnonzero(pair)
+    phrase, out = found.pairs[at], []
+    for size in range(2, LONGEST):
+        fits = pair[at + size - 1]
+        at = at[fits]
+        phrase = extended(phrase[fits], found.words[at + size])
+        out.append(phrase)
+    return out
+
+
+def bucket_count(size: int) -> int:
+    """Buckets for a corpus of so many bytes."""
+    return max(64, -(-size // BUCKET_BYTES))
+
+
+def frequent_grams(docs: DataFrame, least: int, size: int, grams_of: Callable, bits: np.ndarray | None = None) -> DataFrame:
+    """The grams (gram, n) that occur least times or more, under forty bits of their hash."""
+    buckets, shared = np.uint64(bucket_count(size)), docs.sparkSession.sparkContext.broadcast(bits)
 
     def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         # Most occur once; they need no count.
@@ -107,8 +130,7 @@ def frequent_grams(docs: DataFrame, least: int, size: int) -> DataFrame:
         for batch in batches:
             languages = language_hashes(batch.column(1))
             for texts in slices(batch.column(0)):
-                found = Words(texts, languages[texts.first:texts.last])
-                held += [found.words, found.pairs[found.joined]]
+                held += grams_of(Words(texts, languages[texts.first:texts.last]), shared.value)
                 if sum(map(len, held)) >= HELD_TOKENS:
                     yield from counted(held)
                     held = []
@@ -169,52 +191,60 @@ def substrings(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
 
 
 def entries(texts: Texts, names: pa.Array, languages: np.ndarray, bits: np.ndarray, hot: np.ndarray) -> Iterator[pa.Table]:
-    """What the texts add to the stripes (language, prefix, slice, word, n), by the prefix's length.
+    """What the texts add to the stripes (language, prefix, deal, word, n), by the prefix's length.
 
-    Words that are not frequent after the prefix's last word count under the empty word.
+    Only words that are frequent after the prefix count; after the empty one,
+    the others count under the empty word.  deal spreads the stripes.
     """
     found = Words(texts, languages)
     words, count = found.words, len(found.words)
     if not count:
         return
-    frequent, pair = passes(bits, words), found.joined & passes(bits, found.pairs)
     text, begins = joined_text(texts, found)
-    at, prefix = np.arange(count), languages[found.owner]
+    at, prefix, phrase = np.arange(count), languages[found.owner], words
     for size in range(LONGEST):
         if size:
-            fits = frequent[at] if size == 1 else pair[at + size - 2]
-            at = at[fits]
-            prefix = extended(prefix[fits], words[at + size - 1])
-        follows = frequent[at] if size == 0 else pair[at + size - 1]
-        word = words[np.minimum(at + size, count - 1)]
-        _, index, n = np.unique(np.where(follows, extended(prefix, word), mix(prefix + np.uint64(1))),
-                                return_index=True, return_counts=True)
-        first, follows, word = at[index], follows[index], word[index]
-        is_hot = np.full(len(first), True) if size == 0 else find(hot, (words if size == 1 else found.pairs)[first] >> np.uint64(24)) >= 0
+            phrase = extended(prefix, words[np.minimum(at + size, count - 1)])
+        follows = passes(bits, phrase) & (found.joined[at + size - 1] if size else True)
+        _, index, n = np.unique(np.where(follows, phrase, prefix), return_index=True, return_counts=True)
+        keep = follows[index] if size else slice(None)
+        index, n = index[keep], n[keep]
+        first, goes_on, key = at[index], follows[index], prefix[index]
+        cut = (find(hot, key >> np.uint64(24)) >= 0) | (size == 0)
         after = begins[first + size]
         yield pa.table({
             "language": names.take(pa.array(found.owner[first])),
             "prefix": substrings(text, begins[first], after - 1),
-            "slice": np.where(is_hot & follows, word % np.uint64(SLICES), 0).astype(np.int32),
-            "word": substrings(text, after, np.where(follows, begins[np.minimum(first + size + 1, count)] - 1, after)),
+            "deal": mix(key + np.where(cut & goes_on, phrase[index] % np.uint64(SLICES), np.uint64(0))).view(np.int64),
+            "word": substrings(text, after, np.where(goes_on, begins[np.minimum(first + size + 1, count)] - 1, after)),
             "n": n})
+        at, prefix = at[follows], phrase[follows]
+
+
+KEYS = ["language", "prefix", "deal", "word"]
 
 
 def added(table: pa.Table) -> pa.Table:
     """Equal entries made one."""
-    keys = ["language", "prefix", "slice", "word"]
-    return table.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+    return table.group_by(KEYS).aggregate([("n", "sum")]).rename_columns([*KEYS, "n"])
 
 
 def count_stripes(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
-    """The stripes that each task finds: a row each, with the words that follow the prefix and their counts."""
-    context = docs.sparkSession.sparkContext
-    hot = grams.filter(F.col("n") >= max(1, size // HOT_SHARE)).select("gram").toArrow()  # at most HOT_SHARE rows
-    shared = context.broadcast((filter_of(grams), np.sort(hot["gram"].to_numpy().view(np.uint64))))
-
-    def striped(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        found = table.group_by(["language", "prefix", "slice"]).aggregate([("word", "list"), ("n", "list")])
-        yield from found.rename_columns(["language", "prefix", "slice", "words", "counts"]).to_batches(max_chunksize=10_000)
+    """The stripes that each task finds: a row per bucket, with a list of stripes."""
+    hot = grams.filter(F.col("n") >= max(1, size // HOT_SHARE)).select("gram").toArrow()  # at most LONGEST * HOT_SHARE rows
+    shared = docs.sparkSession.sparkContext.broadcast((filter_of(grams), np.sort(hot["gram"].to_numpy().view(np.uint64))))
+    buckets = np.uint64(bucket_count(size))
+
+    def striped(table: pa.Table) -> pa.RecordBatch:
+        found = table.group_by(KEYS[:3]).aggregate([("word", "list"), ("n", "list")])
+        bucket = (found["deal"].to_numpy().view(np.uint64) % buckets).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        found, bucket = found.take(order).combine_chunks(), bucket[order]
+        cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        stripes = pa.StructArray.from_arrays([found[c].combine_chunks() for c in ("language", "prefix", "word_list", "n_list")],
+                                             ["language", "prefix", "words", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.ListArray.from_arrays(
+            pa.array(np.append(cuts, len(bucket)).astype(np.int32)), stripes)], ["bucket", "stripes"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -228,56 +258,49 @@ def count_stripes(docs: DataFrame, grams: DataFrame, size: int) -> DataFrame:
                     held = [added(pa.concat_tables(held))]
                     rows = len(held[0])
                     if rows >= HELD_ENTRIES // 2:
-                        yield from striped(held[0])
+                        yield striped(held[0])
                         held, rows = [], 0
         if rows:
-            yield from striped(added(pa.concat_tables(held)))
-
-    return docs.mapInArrow(count, "language string, prefix string, slice int, words array<string>, counts array<long>")
-
-
-def merge_stripes(stripes: DataFrame) -> DataFrame:
-    """How often each phrase occurs (language, phrase, size, n), and within the most frequent phrase that goes on from it."""
-
-    def told(table: pa.Table) -> pa.RecordBatch:
-        """Add up whole stripes."""
-        place = pc.list_parent_indices(table["words"].combine_chunks())
-        flat = added(table.select(["language", "prefix", "slice"]).take(place).append_column(
-            "word", pc.list_flatten(table["words"])).append_column("n", pc.list_flatten(table["counts"])))
-        goes_on = pc.not_equal(flat["word"], "")
-        flat = flat.append_column("within", pc.if_else(goes_on, flat["n"], 0))
-        found = flat.group_by(["language", "prefix"]).aggregate([("n", "sum"), ("within", "max")]).rename_columns(
-            ["language", "phrase", "n", "within"])
-        spaces = pc.count_substring(found["phrase"], " ")
-        size = pc.if_else(pc.equal(found["phrase"], ""), 0, pc.add(spaces, 1))
-        found = found.append_column("size", size.cast(pa.int32()))
-        whole = flat.filter(pc.and_(goes_on, pc.equal(pc.count_substring(flat["prefix"], " "), LONGEST - 2)))
-        longest = pa.table({"language": whole["language"], "phrase": pc.binary_join_element_wise(whole["prefix"], whole["word"], " "),
-                            "n": whole["n"], "within": pa.array(np.zeros(len(whole), np.int64)),
-                            "size": pa.array(np.full(len(whole), LONGEST, np.int32))})
-        return pa.concat_tables([found, longest]).combine_chunks()
+            yield striped(added(pa.concat_tables(held)))
+
+    return docs.mapInArrow(
+        count, "bucket int, stripes array<struct<language: string, prefix: string, words: array<string>, counts: array<long>>>")
+
+
+def merge_stripes(stripes: DataFrame, buckets: int, least: int) -> DataFrame:
+    """How often each frequent phrase occurs (language, phrase, size, n), and within the most frequent one that goes on from it.
+
+    The empty phrase has the number of the language's words.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of a stripe follow each other; the last one is held until the next begins."""
-        held = None
+        tables = []
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            last = table.slice(len(table) - 1).select(["language", "prefix", "slice"]).to_pylist()[0]
-            same = pc.and_(pc.equal(table["prefix"], last["prefix"]), pc.and_(
-                pc.equal(table["language"], last["language"]), pc.equal(table["slice"], last["slice"])))
-            rest, held = table.filter(pc.invert(same)), table.filter(same)
-            if len(rest):
-                yield from told(rest).to_batches()
-        if held is not None:
-            yield from told(held).to_batches()
-
-    keys = ["language", "prefix", "slice"]
-    merged = stripes.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        merge, "language string, phrase string, n long, within long, size int")
-    return merged.groupBy("language", "phrase", "size").agg(F.sum("n").alias("n"), F.max("within").alias("within"))
+            rows = pa.table(dict(zip(["language", "prefix", "words", "counts"], batch.column(1).flatten().flatten())))
+            place = pc.list_parent_indices(rows["words"].combine_chunks())
+            tables.append(rows.select(["language", "prefix"]).take(place).append_column(
+                "word", pc.list_flatten(rows["words"])).append_column("n", pc.list_flatten(rows["counts"])))
+        if not tables:
+            return
+        keys = ["language", "prefix", "word"]
+        merged = pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+        first = merged.filter(pc.equal(merged["prefix"], ""))
+        merged = merged.filter(pc.and_(pc.greater_equal(merged["n"], least), pc.not_equal(merged["word"], "")))
+        inner = merged.filter(pc.not_equal(merged["prefix"], ""))
+        single = merged.filter(pc.equal(merged["prefix"], ""))
+        none = lambda table: pa.nulls(len(table), pa.int64())
+        total = first.group_by("language").aggregate([("n", "sum")])
+        within = inner.group_by(["language", "prefix"]).aggregate([("n", "max")])
+        for language, phrase, n, longer in (
+                (total["language"], pa.array([""] * len(total)), total["n_sum"], none(total)),
+                (single["language"], single["word"], single["n"], none(single)),
+                (inner["language"], pc.binary_join_element_wise(inner["prefix"], inner["word"], " "), inner["n"], none(inner)),
+                (within["language"], within["prefix"], none(within), within["n_max"])):
+            yield from pa.table({"language": language, "phrase": phrase, "n": n, "within": longer}).to_batches()
+
+    merged = stripes.repartitionById(buckets, "bucket").mapInArrow(merge, "language string, phrase string, n long, within long")
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return merged.groupBy("language", "phrase").agg(F.sum("n").alias("n"), F.max("within").alias("within")).withColumn("size", size)
 
 
 def looked_up(rows: DataFrame, phrases: DataFrame, phrase: Column, name: str, common: int) -> DataFrame:
@@ -305,15 +328,16 @@ def score_phrases(docs: DataFrame, least: int = 100, within_percent: int = 100)
     """
     texts = docs.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    grams = frequent_grams(texts, least, size)
-    phrases = stored(merge_stripes(count_stripes(texts, grams, size)).filter((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
+    short = frequent_grams(texts, least, size, words_and_pairs)
+    grams = short.union(frequent_grams(texts, least, size, longer_runs, filter_of(short)))
+    phrases = stored(merge_stripes(count_stripes(texts, grams, size), bucket_count(size), least), "phrases")
     common = max(1, (phrases.filter("size = 0").agg(F.sum("n")).first()[0] or 0) // HOT_SHARE)
 
     words = F.split("phrase", " ")
     part = lambda start, length: F.array_join(F.slice(words, start, length), " ")
     without_first = phrases.filter("size > 2").select("language", part(F.lit(2), F.col("size") - 1).alias("phrase"), F.col("n").alias("within"))
     within = phrases.select("language", "phrase", "within").union(without_first).groupBy("language", "phrase").agg(
-        F.max(F.when(F.col("within") >= least, F.col("within"))).alias("within"))
+        F.max("within").alias("within"))
     alone = F.coalesce(F.col("within") * 100 < F.col("n") * within_percent, F.lit(True))
     chosen = phrases.filter("size > 1").drop("within").join(within, ["language", "phrase"]).filter(alone)
 

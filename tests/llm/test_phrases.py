@@ -47,10 +47,10 @@ def test_phrases_equal_counters(spark, monkeypatch, held):
     monkeypatch.setattr(phrases, "HELD_ENTRIES", held)
     monkeypatch.setattr(phrases, "HELD_TOKENS", held)
     rng = np.random.default_rng(3)
-    words = ["The", "old", "mill", "été", "a-b", "of", "stone", "Ñu", " x", "#1"]
+    words = ["The", "old", "mill", "été", "a-b", "of", "stone", "Ñu", " x", "#1", "en", "fr"]
     gaps = [" ", " ", " ", "  ", "\t", ", ", ".", "\n", "\r\n", " \x0b", "!?"]
     rows = [(lang, "".join(w + g for w, g in zip(rng.choice(words, n), rng.choice(gaps, n))))
-            for lang, n in [("en", 900), ("en", 50), ("fr", 700), (None, 400), ("", 60), ("en", 1), ("de", 3000)]]
+            for lang, n in [("en", 900), ("fr", 20), ("en", 50), ("fr", 700), (None, 400), ("", 60), ("en", 1), ("de", 3000)]]
     rows += [("en", "The old mill of stone")] * 30 + [("en", None), ("xx", ""), ("xx", " . "), ("fr", "seul")]
     docs = spark.createDataFrame([(*r, 1, "own") for r in rows], "lang string, text string, n long, phrase string").repartition(3)
     found = phrases.best_phrases(phrases.score_phrases(docs, least=5), 40)
