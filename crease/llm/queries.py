@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import katz, manifest, mixing, order, packing, phrases, quality, repeats, repetition, search, simhash, warc
+from crease.llm import katz, manifest, mixing, order, packing, phrases, quality, repeats, repetition, search, simhash, urls, warc
 from crease.llm.storage import stored
 
 
@@ -136,3 +136,15 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The two thousand phrases of each language whose words seek each other most."""
     scored = phrases.score_phrases(table(spark, folder, "documents"))
     return phrases.best_phrases(scored, 2000).select(F.col("language").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+# Host, path and verdict of the rules for pages.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules allow or block each page's URL, and which of them decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(table(spark, folder, "pages"), F.col("url"), rules).select(
+        F.col("record.page_id").alias("page_id"), "host", "path", "rule", "verdict")
