@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from crease import loading
 from crease.operators import facts, graph, history, learning, quality, sketches
 from crease.plans import batting, bowling, cards, form, insights, rollups, scorecards, teams, venues
-from crease.session import checkpoint_dir, work_dir
+from crease.session import work_dir
 from crease.sources import sinks
 from crease.sources.landing import read_deliveries, read_matches
+from crease.sources.store import Store
 from crease.streaming import live
 from crease.warehouse import landed_table, warehouse_from_landing
 
@@ -95,8 +96,7 @@ def refresh_innings_aggregate_job(spark, landing_dir):
     path = warehouse_path(spark, landing_dir)
     if not _load(spark, landing_dir, path).rows_written:
         loading.refresh_innings(spark, path)
-    inn = spark.read.parquet(os.path.join(path, "fact_match_innings"))
-    return facts.innings_output(inn)
+    return facts.innings_output(Store(spark, path).read("fact_match_innings"))
 
 
 def _load(spark, landing_dir, path, files=None):
@@ -114,6 +114,14 @@ def load_warehouse_job(spark, landing_dir):
     return loading.table_counts(spark, path)
 
 
+def warehouse_versions_job(spark, landing_dir):
+    """Load the landed files folder by folder into a warehouse of its own; rows per version and table."""
+    path = warehouse_path(spark, landing_dir, "versions")
+    loading.load_by_folder(spark, landed_table(spark, landing_dir, "matches_raw"),
+                           landed_table(spark, landing_dir, "deliveries_raw"), path)
+    return loading.version_counts(spark, path)
+
+
 def check_constraints_job(spark, landing_dir):
     """Violations per table and schema rule of the warehouse built from the folder."""
     return quality.check_constraints(_wh(spark, landing_dir))
@@ -301,48 +309,30 @@ def register_sql_views_job(spark, landing_dir):
 
 # ---- registers --------------------------------------------------------------
 
-def _replace_dimension(spark, path: str, table: str, updated: DataFrame) -> DataFrame:
-    """Replace a written dimension with an updated version of itself.
-
-    The update reads the table it replaces, so its lineage is cut with a
-    reliable checkpoint (in the shared checkpoint folder) before the
-    overwrite.
-    """
-    checkpoint_dir(spark)
-    frozen = updated.checkpoint(eager=True)
-    sinks.replace_table(frozen, os.path.join(path, table))
-    return spark.read.parquet(os.path.join(path, table))
+def _merge_register(spark, landing_dir, table: str, register: str, merge) -> DataFrame:
+    """Merge a landed register into a written dimension and publish it as the next version."""
+    path = warehouse_path(spark, landing_dir)
+    _load(spark, landing_dir, path)
+    store = Store(spark, path)
+    merged = merge(store.read(table), landed_table(spark, landing_dir, register))
+    return store.publish({table: store.write(table, merged)}).read(table)
 
 
 def player_profile_history_job(spark, landing_dir):
     """Merge player register versions into the written player dimension."""
-    path = warehouse_path(spark, landing_dir)
-    _load(spark, landing_dir, path)
-    dim = spark.read.parquet(os.path.join(path, "dim_player"))
-    register = landed_table(spark, landing_dir, "player_register")
-    merged = _replace_dimension(spark, path, "dim_player",
-                                history.player_profile_history(dim, register))
-    return merged.select("player_name", "valid_from", "valid_to", *history.PLAYER_PROFILE,
-                         "is_current")
+    merged = _merge_register(spark, landing_dir, "dim_player", "player_register", history.player_profile_history)
+    return merged.select("player_name", "valid_from", "valid_to", *history.PLAYER_PROFILE, "is_current")
 
 
 def team_profile_upsert_job(spark, landing_dir):
     """Upsert the latest team-register attributes into the written team dimension."""
-    path = warehouse_path(spark, landing_dir)
-    _load(spark, landing_dir, path)
-    dim = spark.read.parquet(os.path.join(path, "dim_team"))
-    register = landed_table(spark, landing_dir, "team_register")
-    merged = _replace_dimension(spark, path, "dim_team", history.team_profile_upsert(dim, register))
+    merged = _merge_register(spark, landing_dir, "dim_team", "team_register", history.team_profile_upsert)
     return merged.select("team_name", *history.TEAM_PROFILE, "updated_at")
 
 
 def venue_profile_upsert_job(spark, landing_dir):
     """Upsert the latest venue-register attributes into the written venue dimension."""
-    path = warehouse_path(spark, landing_dir)
-    _load(spark, landing_dir, path)
-    dim = spark.read.parquet(os.path.join(path, "dim_venue"))
-    register = landed_table(spark, landing_dir, "venue_register")
-    merged = _replace_dimension(spark, path, "dim_venue", history.venue_profile_upsert(dim, register))
+    merged = _merge_register(spark, landing_dir, "dim_venue", "venue_register", history.venue_profile_upsert)
     return merged.select("venue_name", "city", *history.VENUE_PROFILE, "updated_at")
 
 
@@ -360,7 +350,7 @@ def quarantine_deliveries_job(spark, landing_dir):
     """Write the landed balls the load drops, with a reason, and return them."""
     wh = _wh(spark, landing_dir)
     rows = quality.quarantine_deliveries(wh.deliveries, wh.dim_match)
-    path = os.path.join(warehouse_path(spark, landing_dir), "_quarantine_deliveries")
+    path = work_dir(spark, "quarantine", landing_key(landing_dir))
     sinks.replace_table(rows, path)
     return spark.read.parquet(path)
 

@@ -1,37 +1,36 @@
 """Loading the warehouse: full and incremental loads, innings refresh.
 
-A load is a batch of landed files.  It is validated before anything is
-written, and every write is idempotent: dimensions gain only new natural
-keys, matches only new ids, the ball fact only balls it lacks, and the innings aggregate is rebuilt whole from the written
-fact.  The landed files of a batch are recorded last, so a run stopped
-part way is completed by running it again, without duplicates.
+A load is a batch of landed files.  Dimensions gain only new natural keys,
+matches only new ids, and the ball fact only the balls of matches that have
+none yet.  All of it is written aside, validated there and then published as
+one version of all tables (see ``crease.sources.store``), together with the
+names of the batch's files.  A run stopped anywhere before that changes
+nothing, and running it again completes it without duplicates.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.dimensions import (
     DIM_MATCH_COLUMNS, build_dim_date, build_dim_player, build_dim_team, build_dim_venue, first_landed_matches,
     resolve, resolve_many, venue_by_name,
 )
-from crease.operators.facts import FACT_COLUMNS, build_fact_deliveries, build_fact_innings
+from crease.operators.facts import BALL_POSITION, FACT_COLUMNS, build_fact_deliveries, build_fact_innings
 from crease.operators.quality import check_constraints
 from crease.sources.landing import read_deliveries, read_matches
-from crease.sources.sinks import append_table, replace_table, table_exists
+from crease.sources.store import Store, row_counts
 from crease.warehouse import TABLES, Warehouse
 
-LOADED_FILES = "_loaded_files"
-LOAD_LOG = "_load_log"
+LOADED_FILES = "loaded_files"
 NATURAL_KEYS = {"dim_date": ["full_date"], "dim_team": ["team_name"],
                 "dim_venue": ["venue_name", "city"], "dim_player": ["player_name"],
                 "dim_match": ["match_id"]}
+PARTITIONED = {"dim_match": "season", "fact_deliveries": "season"}
 
 
 class ConstraintViolation(RuntimeError):
@@ -45,22 +44,23 @@ class LoadResult:
     rows_dropped: dict[str, int] = field(default_factory=dict)
 
 
+def stored_tables(store: Store) -> dict[str, DataFrame | None]:
+    """The warehouse tables of a store's version; None for tables not yet written."""
+    out = {t: store.read(t) for t in TABLES}
+    for table, columns in (("dim_match", DIM_MATCH_COLUMNS), ("fact_deliveries", FACT_COLUMNS)):
+        if out[table] is not None:
+            out[table] = out[table].select(*columns)
+    return out
+
+
 def open_tables(spark: SparkSession, path: str) -> dict[str, DataFrame | None]:
     """The written tables of a warehouse folder; None for tables not yet written."""
-    out = {}
-    for t in TABLES:
-        p = os.path.join(path, t)
-        out[t] = spark.read.parquet(p) if table_exists(spark, p) else None
-    if out["fact_deliveries"] is not None:
-        out["fact_deliveries"] = out["fact_deliveries"].select(
-            *[F.col(c).cast("smallint").alias(c) if c == "season" else F.col(c)
-              for c in FACT_COLUMNS])
-    return out
+    return stored_tables(Store(spark, path))
 
 
-def open_warehouse(spark: SparkSession, path: str) -> Warehouse:
-    """A written warehouse, with the fact's season partition column restored."""
-    tables = open_tables(spark, path)
+def open_warehouse(spark: SparkSession, path: str, version: int | None = None) -> Warehouse:
+    """A written warehouse, as of its latest version or an earlier one."""
+    tables = stored_tables(Store(spark, path, version))
     missing = [t for t, df in tables.items() if df is None]
     if missing:
         raise FileNotFoundError(f"warehouse at {path} lacks tables {missing}")
@@ -79,61 +79,37 @@ def _union(a: DataFrame | None, b: DataFrame) -> DataFrame:
     return b if a is None else a.unionByName(b)
 
 
-def _unwritten_balls(balls: DataFrame, fact: DataFrame) -> DataFrame:
-    """The batch's balls that the fact lacks, repeated rows counted.
+def _write_dimensions(store: Store, matches: DataFrame, deliveries: DataFrame,
+                      existing: dict[str, DataFrame | None]) -> tuple[dict[str, dict], dict[str, DataFrame]]:
+    """Write aside the batch's new dimension rows; returns them and the dimensions they complete.
 
-    A stopped run may have written part of a match, so balls are compared by
-    position, not by match.
+    Existing dimension rows and match rows win over the batch's; a venue name
+    known before keeps resolving to its old row.
     """
-    position = ["match_id", "inning", "over_num", "ball_num"]
-    written = fact.groupBy(*position).agg(F.count(F.lit(1)).alias("_written"))
-    nth = F.row_number().over(Window.partitionBy(*position).orderBy("ball_num"))
-    return (balls.withColumn("_nth", nth).join(written, position, "left")
-            .where(F.col("_nth") > F.coalesce("_written", F.lit(0))).select(*balls.columns))
-
-
-def plan_batch(spark: SparkSession, matches: DataFrame, deliveries: DataFrame,
-               existing: dict[str, DataFrame | None]) -> tuple[dict[str, DataFrame], Warehouse]:
-    """New rows of each table for one batch, and the warehouse they complete.
-
-    ``matches`` and ``deliveries`` are the batch's typed rows.  Existing
-    dimension rows and match rows win over the batch's; a venue name known
-    before keeps resolving to its old row.
-    """
-    new = {
-        "dim_date": _new_rows(build_dim_date(matches), existing["dim_date"], ["full_date"]),
-        "dim_team": _new_rows(build_dim_team(matches), existing["dim_team"], ["team_name"]),
-        "dim_venue": _new_rows(build_dim_venue(matches), existing["dim_venue"],
-                               ["venue_name", "city"]),
-        "dim_player": _new_rows(build_dim_player(deliveries), existing["dim_player"],
-                                ["player_name"]),
-    }
-    dims = {t: _union(existing[t], new[t]) for t in new}
-
-    old_venues = venue_by_name(existing["dim_venue"]) if existing["dim_venue"] is not None else None
-    batch_venues = venue_by_name(new["dim_venue"])
-    if old_venues is not None:
-        batch_venues = batch_venues.join(old_venues.select("_venue"), "_venue", "left_anti")
-    venues = _union(old_venues, batch_venues)
-
-    first = _new_rows(first_landed_matches(matches), existing["dim_match"], ["match_id"])
+    written: dict[str, dict] = {}
+    dims: dict[str, DataFrame] = {}
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        new = _new_rows(rows, existing[table], NATURAL_KEYS[table])
+        written[table] = store.write(table, new, PARTITIONED.get(table), tuple(NATURAL_KEYS[table]))
+        staged = store.staged(table, written[table])
+        dims[table] = _union(existing[table], staged)
+        return staged
+
+    write("dim_date", build_dim_date(matches))
+    write("dim_team", build_dim_team(matches))
+    venues = venue_by_name(write("dim_venue", build_dim_venue(matches)))
+    write("dim_player", build_dim_player(deliveries))
+    if existing["dim_venue"] is not None:
+        known = venue_by_name(existing["dim_venue"])
+        venues = known.union(venues.join(known.select("_venue"), "_venue", "left_anti"))
+
+    first = first_landed_matches(matches)
     m = first.join(venues, first["venue"] == venues["_venue"], "left").drop("_venue", "venue")
     m = resolve_many(m, ["toss_winner", "winner"], dims["dim_team"], "team_name", ["match_id"])
     m = resolve(m, "player_of_match", dims["dim_player"], "player_name", ["match_id"])
-    new["dim_match"] = m.select(*DIM_MATCH_COLUMNS)
-    dims["dim_match"] = _union(existing["dim_match"], new["dim_match"])
-
-    balls = deliveries
-    if existing["fact_deliveries"] is not None:
-        balls = _unwritten_balls(balls, existing["fact_deliveries"])
-    new["fact_deliveries"] = build_fact_deliveries(balls, dims["dim_match"], dims["dim_team"],
-                                                   dims["dim_player"])
-    candidate = Warehouse(
-        dim_date=dims["dim_date"], dim_team=dims["dim_team"], dim_venue=dims["dim_venue"],
-        dim_player=dims["dim_player"], dim_match=dims["dim_match"],
-        fact_deliveries=new["fact_deliveries"],
-        fact_match_innings=build_fact_innings(new["fact_deliveries"]))
-    return new, candidate
+    write("dim_match", m.select(*DIM_MATCH_COLUMNS))
+    return written, dims
 
 
 def validate(wh: Warehouse) -> DataFrame:
@@ -154,73 +130,86 @@ def _landed_files(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def load_batch(spark: SparkSession, matches_raw: DataFrame, deliveries_raw: DataFrame,
-               path: str, files: list[str] | None = None) -> LoadResult:
+               path: str, files: Column | None = None) -> LoadResult:
     """Load landed rows into the warehouse at ``path``.
 
-    With ``files``, only rows of those landed files form the batch; files
-    recorded as loaded by an earlier run are skipped either way, and a batch
-    with no new file writes nothing.  The batch's new rows are persisted
-    (memory, spilling to disk) while they are validated and written, so the
-    checks and the writes share one computation of the batch.
+    With ``files``, a condition on ``src_file``, only rows of those landed
+    files form the batch; files loaded by an earlier run are skipped either
+    way, and a batch with no new file writes nothing.  Balls count only for
+    matches that have none yet, which the small innings table tells.
     """
-    matches = read_matches(matches_raw)
-    deliveries = read_deliveries(deliveries_raw)
+    matches, deliveries = read_matches(matches_raw), read_deliveries(deliveries_raw)
     if files is not None:
-        matches = matches.where(F.col("src_file").isin(files))
-        deliveries = deliveries.where(F.col("src_file").isin(files))
-    done_path = os.path.join(path, LOADED_FILES)
-    if table_exists(spark, done_path):
-        done = spark.read.parquet(done_path)
+        matches, deliveries = matches.where(files), deliveries.where(files)
+    store = Store(spark, path)
+    done = store.read(LOADED_FILES)
+    if done is not None:
         matches = matches.join(done, "src_file", "left_anti")
         deliveries = deliveries.join(done, "src_file", "left_anti")
     batch_files = _landed_files(matches, deliveries)
-    if not batch_files.take(1):
+    if batch_files.isEmpty():
         return LoadResult()
 
-    existing = open_tables(spark, path)
-    new, candidate = plan_batch(spark, matches, deliveries, existing)
-    for t in new:
-        new[t] = new[t].persist(StorageLevel.MEMORY_AND_DISK)
+    existing = stored_tables(store)
     try:
-        validate(candidate)
-        result = LoadResult()
-        for table in ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match"]:
-            result.rows_written[table] = append_table(new[table], os.path.join(path, table),
-                                                      sort_by=NATURAL_KEYS[table])
-        result.rows_written["fact_deliveries"] = append_table(
-            new["fact_deliveries"], os.path.join(path, "fact_deliveries"),
-            partition_by=["season"], sort_by=["match_id", "inning", "over_num", "ball_num"])
-    finally:
-        for t in new:
-            new[t].unpersist()
-    result.rows_written["fact_match_innings"] = refresh_innings(spark, path)
-
-    read = (deliveries.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"],
-            matches.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"])
-    result.rows_read = {"deliveries": int(read[0]), "matches": int(read[1])}
-    result.rows_dropped = {"deliveries": result.rows_read["deliveries"]
-                           - result.rows_written["fact_deliveries"]}
-    append_table(batch_files, done_path)
-    _log(spark, path, result)
+        written, dims = _write_dimensions(store, matches, deliveries, existing)
+        innings = existing["fact_match_innings"]
+        balls = deliveries if innings is None else deliveries.join(
+            innings.select("match_id").distinct(), "match_id", "left_anti")
+        written["fact_deliveries"] = store.write(
+            "fact_deliveries", build_fact_deliveries(balls, dims["dim_match"], dims["dim_team"], dims["dim_player"]),
+            "season", tuple(BALL_POSITION))
+        fact = store.staged("fact_deliveries", written["fact_deliveries"])
+        new_innings = build_fact_innings(fact)
+        validate(Warehouse(**dims, fact_deliveries=fact, fact_match_innings=new_innings))
+
+        result = LoadResult(
+            rows_read={"deliveries": deliveries.count(), "matches": matches.count()},
+            rows_written={t: store.staged(t, w).count() for t, w in written.items()})
+        result.rows_dropped = {"deliveries": result.rows_read["deliveries"] - result.rows_written["fact_deliveries"]}
+        tables = {t: store.added(t, w) for t, w in written.items()}
+        # Written whole; no stored ball is read, as no match with balls gains any.
+        tables["fact_match_innings"] = store.write("fact_match_innings", _union(innings, new_innings))
+        tables[LOADED_FILES] = store.added(LOADED_FILES, store.write(LOADED_FILES, batch_files))
+    except BaseException:
+        store.discard()
+        raise
+    published = store.publish(tables, {"load": result.__dict__})
+    result.rows_written["fact_match_innings"] = published.read("fact_match_innings").count()
     return result
 
 
+def landing_folder() -> Column:
+    """The last folder of a row's landed file, empty where there is none or no file."""
+    return F.coalesce(F.regexp_extract("src_file", "/([^/]*)/[^/]*$", 1), F.lit(""))
+
+
+def load_by_folder(spark: SparkSession, matches_raw: DataFrame, deliveries_raw: DataFrame, path: str) -> None:
+    """Load landed rows folder by folder, in the order of the folders' names; each makes one version.
+
+    Folders whose files are all loaded make none, so a stopped run goes on
+    where it stopped.
+    """
+    folders = matches_raw.select(landing_folder()).union(deliveries_raw.select(landing_folder())).distinct()
+    for folder in sorted(r[0] for r in folders.collect()):  # a folder per season or delivery
+        load_batch(spark, matches_raw, deliveries_raw, path, landing_folder() == folder)
+
+
+def version_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per version and warehouse table, each version read back."""
+    return reduce(DataFrame.unionByName, [
+        row_counts(Store(spark, path, v), TABLES).select(F.lit(v).alias("version"), "table_name", "rows")
+        for v in Store(spark, path).versions()])
+
+
 def refresh_innings(spark: SparkSession, path: str) -> int:
-    """Rebuild the innings aggregate from the written fact and overwrite it whole."""
-    fact = open_tables(spark, path)["fact_deliveries"]
+    """Rebuild the innings aggregate from the written fact and replace it whole."""
+    store = Store(spark, path)
+    fact = stored_tables(store)["fact_deliveries"]
     if fact is None:
         return 0
-    return replace_table(build_fact_innings(fact), os.path.join(path, "fact_match_innings"))
-
-
-def _log(spark: SparkSession, path: str, result: LoadResult) -> None:
-    rows = []
-    for kind, values in (("read", result.rows_read), ("written", result.rows_written),
-                         ("dropped", result.rows_dropped)):
-        rows += [(kind, k, int(v)) for k, v in values.items()]
-    log = (spark.createDataFrame(rows, "kind string, table_name string, rows bigint")
-           .withColumn("loaded_at", F.current_timestamp()))
-    append_table(log, os.path.join(path, LOAD_LOG))
+    return store.publish({"fact_match_innings": store.write("fact_match_innings", build_fact_innings(fact))}
+                         ).read("fact_match_innings").count()
 
 
 def table_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -229,12 +218,5 @@ def table_counts(spark: SparkSession, path: str) -> DataFrame:
     A dimension that keeps history (the player dimension after a register
     merge) is counted by its current rows, one per natural key.
     """
-    tables = open_tables(spark, path)
-    parts = []
-    for t, df in tables.items():
-        df = df if df is not None else spark.range(0)
-        if "is_current" in df.columns:
-            df = df.where(F.col("is_current"))
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(t).alias("table_name"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    store = Store(spark, path)
+    return row_counts(store, TABLES)

@@ -17,7 +17,7 @@ from crease.operators.dimensions import first_landed_matches
 
 # NOT NULL columns of each warehouse table.
 NOT_NULL = {
-    "dim_date": ["full_date", "date_key"],
+    "dim_date": ["full_date"],
     "dim_team": ["team_name", "is_current"],
     "dim_venue": ["venue_name"],
     "dim_player": ["player_name", "is_current"],

@@ -11,12 +11,15 @@ teams AS (
 points AS (
   SELECT season, t, CAST(sum(CASE WHEN winner IS NULL THEN 1 WHEN winner = t THEN 2 ELSE 0 END) AS BIGINT) AS p
   FROM teams GROUP BY season, t),
-rates AS (
-  SELECT season, t, sum(r) FILTER (WHERE own) * 6.0 / nullif(sum(b) FILTER (WHERE own), 0)
-                    - sum(r) FILTER (WHERE NOT own) * 6.0 / nullif(sum(b) FILTER (WHERE NOT own), 0) AS n
+sums AS (
+  SELECT season, t, sum(r) FILTER (WHERE own) AS r1, nullif(sum(b) FILTER (WHERE own), 0) AS b1,
+         sum(r) FILTER (WHERE NOT own) AS r2, nullif(sum(b) FILTER (WHERE NOT own), 0) AS b2
   FROM (SELECT season, t, r, b, coalesce(side = t, false) AS own FROM teams JOIN i USING (match_id)
         WHERE winner IS NOT NULL AND match_id IN (SELECT match_id FROM i GROUP BY match_id HAVING count(*) = 2))
-  GROUP BY season, t)
-SELECT season, t, p, round(n, 3),
-       CAST(rank() OVER (PARTITION BY season ORDER BY p DESC, round(n, 3) DESC NULLS LAST) AS INTEGER)
+  GROUP BY season, t),
+rates AS (  -- 6 r1 / b1 - 6 r2 / b2, rounded half away from zero in whole numbers
+  SELECT season, t, sign(r1 * b2 - r2 * b1) * ((12000 * abs(r1 * b2 - r2 * b1) + b1 * b2) // (2 * b1 * b2)) / 1000.0 AS n
+  FROM sums)
+SELECT season, t, p, n,
+       CAST(rank() OVER (PARTITION BY season ORDER BY p DESC, n DESC NULLS LAST) AS INTEGER)
 FROM points LEFT JOIN rates USING (season, t)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from crease import loading
 from crease.operators.quality import check_constraints
-from crease.sources.landing import read_deliveries, read_matches
+from crease.sources.landing import read_matches
+from crease.sources.store import Store
 from crease.warehouse import Warehouse, landed_table, warehouse_from_landing
 from crease.plans import batting
 from tests.conftest import data_dir, rows_of
@@ -42,32 +43,73 @@ def test_load_writes_what_the_plans_build_and_rerun_adds_nothing(spark, small):
     assert counts(spark, path) == want
 
 
-def test_resume_after_a_stop_completes_without_duplicates(spark, small):
+def everything(spark, path, version=None):
+    """All rows of the seven tables."""
+    wh = loading.open_warehouse(spark, path, version)
+    return {t: rows_of(df.collect()) for t, df in wh.tables().items()}
+
+
+MATCHES = "id long, season string, date string, venue string, team1 string, team2 string, src_file string, src_line long"
+BALLS = ("match_id long, inning int, over int, ball int, batting_team string, bowling_team string, batter string, "
+         "bowler string, non_striker string, batsman_runs int, extra_runs int, total_runs int, src_file string")
+
+
+def made_up(spark, matches, balls):
+    """Made-up landing rows: (id, year, file) and (match id, ball, file)."""
+    return (spark.createDataFrame([(i, str(y), f"{y}-04-01", f"V{i}", "A", "B", f, 2) for i, y, f in matches], MATCHES),
+            spark.createDataFrame([(i, 1, 0, b, "A", "B", f"P{b}", "Q", "R", 1, 0, 1, f) for i, b, f in balls], BALLS))
+
+
+def test_a_stop_between_any_two_writes_leaves_the_version_before(spark, monkeypatch):
+    first = made_up(spark, [(1, 2010, "a/1/m")], [(1, 1, "a/1/b"), (1, 2, "a/1/b")])
+    later = made_up(spark, [(1, 2010, "a/1/m"), (2, 2011, "a/2/m")], [(1, 1, "a/1/b"), (1, 2, "a/1/b"), (2, 1, "a/2/b")])
+    whole, path = _fresh(), _fresh()
+    for landed in (first, later):
+        loading.load_batch(spark, *landed, whole)
+    loading.load_batch(spark, *first, path)
+    before, write, publish = everything(spark, path), Store.write, Store.publish
+    for stop in (0, 3, 7):
+        left = [stop]
+
+        def stopping(self, *args, **kwargs):
+            if not left[0]:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            return write(self, *args, **kwargs)
+
+        monkeypatch.setattr(Store, "write", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            loading.load_batch(spark, *later, path)
+        assert everything(spark, path) == before
+    monkeypatch.setattr(Store, "write", write)
+    monkeypatch.setattr(Store, "publish", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        loading.load_batch(spark, *later, path)
+    assert everything(spark, path) == before
+    monkeypatch.setattr(Store, "publish", publish)
+    loading.load_batch(spark, *later, path)
+    assert everything(spark, path) == everything(spark, whole) != before
+
+
+def test_a_later_file_adds_no_ball_to_a_loaded_match(spark):
     path = _fresh()
-    matches, balls = _landed(spark, small)
-    # Simulate a run stopped after the dimensions: write them, record nothing.
-    new, _ = loading.plan_batch(spark, read_matches(matches), read_deliveries(balls),
-                                loading.open_tables(spark, path))
-    for table in ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match"]:
-        new[table].write.mode("append").parquet(os.path.join(path, table))
-    loading.load_batch(spark, matches, balls, path)
-    reference = _fresh()
-    loading.load_batch(spark, matches, balls, reference)
-    assert counts(spark, path) == counts(spark, reference)
-
-
-def test_resume_completes_half_written_matches(spark, small):
-    path, reference = _fresh(), _fresh()
-    matches, balls = _landed(spark, small)
-    loading.load_batch(spark, matches, balls, reference)
-    fact = os.path.join(reference, "fact_deliveries")
-    # A run stopped while it wrote balls: every other ball of each match is there.
-    (spark.read.parquet(fact).where("ball_num % 2 = 0").write.partitionBy("season")
-     .parquet(os.path.join(path, "fact_deliveries")))
-    loading.load_batch(spark, matches, balls, path)
-    assert counts(spark, path) == counts(spark, reference)
-    written, want = (spark.read.parquet(os.path.join(p, "fact_deliveries")) for p in (path, reference))
-    assert written.exceptAll(want.select(*written.columns)).count() == 0
+    loading.load_batch(spark, *made_up(spark, [(1, 2010, "a/1/m")], [(1, 1, "a/1/b")]), path)
+    loading.load_batch(spark, *made_up(spark, [(2, 2010, "a/2/m")], [(1, 2, "a/2/b"), (2, 1, "a/2/b"), (3, 1, "a/2/b")]), path)
+    assert rows_of(loading.open_warehouse(spark, path).balls().select("match_id", "ball_num").collect()) == [(1, 1), (2, 1)]
+
+
+def test_versions_stay_and_can_be_restored(spark):
+    path = _fresh()
+    landed = made_up(spark, [(1, 2010, "a/1/m"), (2, 2011, "a/2/m")], [(1, 1, "a/1/b"), (2, 1, "a/2/b"), (2, 2, "c/b")])
+    loading.load_by_folder(spark, *landed, path)
+    loading.load_by_folder(spark, *landed, path)  # nothing new, so no version
+    counts_of = {(r.version, r.table_name): r["rows"] for r in loading.version_counts(spark, path).collect()}
+    assert [counts_of[v, "fact_deliveries"] for v in (1, 2, 3)] == [0, 1, 2] and len(counts_of) == 21
+    second = everything(spark, path, 2)
+    with pytest.raises(RuntimeError, match="another writer"):
+        Store(spark, path, 2).publish({})
+    assert Store(spark, path).restore(2).version == 4
+    assert everything(spark, path) == second
 
 
 def test_written_warehouse_answers_like_the_planned_one(spark, small):
@@ -114,7 +156,7 @@ def test_violations_refuse_the_load(spark):
 
 def test_check_constraints_is_clean_on_landed_data(spark, medium):
     rows = check_constraints(warehouse_from_landing(spark, medium)).collect()
-    assert rows and all(r["violations"] == 0 for r in rows)
+    assert len(rows) == 57 and all(r["violations"] == 0 for r in rows)
     assert len({(r["table_name"], r["rule"]) for r in rows}) == len(rows)
 
 
