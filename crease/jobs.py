@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease import loading
+from crease import loading, serving
 from crease.operators import facts, graph, history, learning, quality, sketches
 from crease.plans import batting, bowling, cards, form, insights, rollups, scorecards, teams, venues
 from crease.session import work_dir
@@ -266,12 +267,19 @@ def toss_analysis_job(spark, landing_dir, season=None):
     return teams.toss_analysis(_wh(spark, landing_dir), season)
 
 
+def _stored(spark, landing_dir) -> str:
+    """Load what has landed since the last run; the path of the stored warehouse."""
+    path = warehouse_path(spark, landing_dir)
+    _load(spark, landing_dir, path)
+    return path
+
+
 def dashboard_refresh_export_job(spark, landing_dir, season=None):
-    """Write the dashboard's season list and six reports as JSON records.
+    """Write the dashboard's season list and six reports, from the stored warehouse, as JSON records.
 
     Returns one row per report with the records written.
     """
-    wh = _wh(spark, landing_dir)
+    wh = loading.open_warehouse(spark, _stored(spark, landing_dir))
     base = work_dir(spark, "dashboard", landing_key(landing_dir),
                     "all" if season is None else str(season))
     reports = {
@@ -287,24 +295,31 @@ def dashboard_refresh_export_job(spark, landing_dir, season=None):
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
-def register_sql_views_job(spark, landing_dir):
-    """Register the warehouse tables and the four report views; list them.
+def refresh_report_tables_job(spark, landing_dir):
+    """Bring the stored report tables up to date; rows per report and season."""
+    path = _stored(spark, landing_dir)
+    serving.refresh_reports(spark, path)
+    serving.register_tables(spark, path)
+    return serving.report_rows(spark, path)
 
-    Returns one row per registered name with its row count, so a BI tool
-    (or ``spark.sql``) can query any of them by name afterwards.
-    """
-    wh = _wh(spark, landing_dir)
-    views = {"v_batting_leaderboard": batting.batting_leaderboard(wh),
-             "v_bowling_leaderboard": bowling.bowling_leaderboard(wh),
-             "v_team_performance": teams.team_performance(wh),
-             "v_head_to_head": teams.head_to_head(wh)}
-    names = sinks.register_views(spark, wh, views)
-    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows")
-             for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def register_sql_views_job(spark, landing_dir):
+    """Make the stored warehouse and report tables queryable by name; rows per name."""
+    path = _stored(spark, landing_dir)
+    serving.refresh_reports(spark, path)
+    names = serving.register_tables(spark, path)
+    return reduce(DataFrame.unionByName, [
+        spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows") for n in names])
+
+
+def sql_report_functions_job(spark, landing_dir):
+    """Make the player cards and match reports callable in SQL; rows that a call of each gives."""
+    path = _stored(spark, landing_dir)
+    serving.register_functions(spark, path)
+    first = spark.sql("SELECT coalesce(min(match_id), -1) AS id FROM dim_match").first().id
+    calls = {"player_batting_card": "'%a%'", "player_bowling_card": "'%a%'", "match_header": first, "match_innings": first}
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS function_name, count(*) AS rows FROM {name}({arguments})" for name, arguments in calls.items()))
 
 
 # ---- registers --------------------------------------------------------------

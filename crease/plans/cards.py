@@ -43,7 +43,12 @@ def player_batting_card(wh, pattern: str, season: int | None = None,
     ``high_score`` is the most runs off one ball.  ``with_name`` adds the
     player found as ``player_name``.
     """
-    balls = _player_balls(wh, pattern, "batter", season)
+    card = batting_cards(_player_balls(wh, pattern, "batter", season))
+    return (card if with_name else card.drop("player_name")).orderBy(F.col("season").asc_nulls_first())
+
+
+def batting_cards(balls: DataFrame) -> DataFrame:
+    """The batting card of every player in ``_player``, a row per season."""
     per_match = (balls.groupBy("_player", "season", "match_id")
                  .agg(F.sum("batsman_runs").alias("runs"), F.count(F.lit(1)).alias("balls"),
                       F.max("batsman_runs").alias("high"),
@@ -53,30 +58,31 @@ def player_batting_card(wh, pattern: str, season: int | None = None,
          .agg(F.count(F.lit(1)).alias("innings"), F.sum("runs").alias("total_runs"),
               F.max("high").cast("int").alias("high_score"), F.sum("balls").alias("_balls"),
               F.sum("fours").alias("fours"), F.sum("sixes").alias("sixes")))
-    name = [F.col("_player").alias("player_name")] if with_name else []
     return doubles(g.select(
-        *name, "season", "innings", "total_runs", "high_score",
+        F.col("_player").alias("player_name"), "season", "innings", "total_runs", "high_score",
         ratio(F.col("total_runs"), F.col("_balls"), 2).alias("avg_per_ball"),
-        "fours", "sixes", ratio(F.col("total_runs") * 100, F.col("_balls"), 2).alias("strike_rate"))
-        .orderBy(F.col("season").asc_nulls_first()))
+        "fours", "sixes", ratio(F.col("total_runs") * 100, F.col("_balls"), 2).alias("strike_rate")))
 
 
 def player_bowling_card(wh, pattern: str, season: int | None = None,
                         with_name: bool = False) -> DataFrame:
     """One player's bowling by season over legal balls."""
-    balls = legal_balls(_player_balls(wh, pattern, "bowler", season))
-    per_match = (balls.groupBy("_player", "season", "match_id")
+    card = bowling_cards(_player_balls(wh, pattern, "bowler", season))
+    return (card if with_name else card.drop("player_name")).orderBy(F.col("season").asc_nulls_first())
+
+
+def bowling_cards(balls: DataFrame) -> DataFrame:
+    """The bowling card of every player in ``_player``, a row per season with a legal ball."""
+    per_match = (legal_balls(balls).groupBy("_player", "season", "match_id")
                  .agg(F.count(F.lit(1)).alias("balls"), F.sum("total_runs").alias("runs"),
                       F.count_if("is_wicket").alias("wkts")))
     g = (per_match.groupBy("_player", "season")
          .agg(F.count(F.lit(1)).alias("matches"), F.sum("balls").alias("balls_bowled"),
               F.sum("runs").alias("runs_given"), F.sum("wkts").alias("wickets")))
-    name = [F.col("_player").alias("player_name")] if with_name else []
     return doubles(g.select(
-        *name, "season", "matches", "balls_bowled", "runs_given", "wickets",
+        F.col("_player").alias("player_name"), "season", "matches", "balls_bowled", "runs_given", "wickets",
         ratio(F.col("runs_given") * 6, F.col("balls_bowled"), 2).alias("economy"),
-        ratio(F.col("balls_bowled"), F.col("wickets"), 2).alias("strike_rate"))
-        .orderBy(F.col("season").asc_nulls_first()))
+        ratio(F.col("balls_bowled"), F.col("wickets"), 2).alias("strike_rate")))
 
 
 def player_scorecard(wh, pattern: str, season: int | None = None) -> DataFrame:
@@ -99,11 +105,16 @@ def match_header(wh, match_id: int) -> DataFrame:
     A match without a winner, or with any of date, venue, teams or toss
     winner unknown, has no header; the player of the match may be missing.
     """
-    m = wh.dim_match.where(F.col("match_id") == F.lit(match_id).cast("bigint"))
+    return match_headers(wh).where(F.col("match_id") == F.lit(match_id).cast("bigint")).drop("match_id")
+
+
+def match_headers(wh) -> DataFrame:
+    """The headers of all matches that have one, by ``match_id``."""
+    m = wh.dim_match
     for c in HEADER_REQUIRED:
         m = m.where(F.col(c).isNotNull())
     return m.select(
-        F.col("match_date").alias("full_date"), "season", "venue_name",
+        "match_id", F.col("match_date").alias("full_date"), "season", "venue_name",
         F.col("venue_city").alias("city"), F.col("team1").alias("team_1"),
         F.col("team2").alias("team_2"), "toss_winner", "toss_decision", "winner",
         "win_by_runs", "win_by_wickets", "player_of_match")
@@ -111,11 +122,15 @@ def match_header(wh, match_id: int) -> DataFrame:
 
 def match_innings(wh, match_id: int) -> DataFrame:
     """The innings lines of one match with a known batting team, by inning."""
-    inn = wh.fact_match_innings.where(
-        (F.col("match_id") == F.lit(match_id).cast("bigint")) & F.col("batting_team").isNotNull())
-    return doubles(inn.select(
-        "inning", "batting_team", "total_runs", "total_wickets", "total_overs", "run_rate",
-        "powerplay_runs", "middle_runs", "death_runs").orderBy("inning", "batting_team"))
+    lines = innings_lines(wh).where(F.col("match_id") == F.lit(match_id).cast("bigint"))
+    return lines.drop("match_id").orderBy("inning", "batting_team")
+
+
+def innings_lines(wh) -> DataFrame:
+    """The innings lines of all matches, by ``match_id``."""
+    return doubles(wh.fact_match_innings.where(F.col("batting_team").isNotNull()).select(
+        "match_id", "inning", "batting_team", "total_runs", "total_wickets", "total_overs", "run_rate",
+        "powerplay_runs", "middle_runs", "death_runs"))
 
 
 def match_summary(wh, match_id: int) -> DataFrame:

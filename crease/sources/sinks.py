@@ -1,13 +1,7 @@
-"""Warehouse sinks: append, replace, JSON export and SQL views.
-
-Tables are Parquet folders.  Facts are partitioned by season and sorted by
-match within each file, so a season filter reads one folder and a match
-filter skips row groups by their min/max statistics.
-"""
+"""Plain sinks: a Parquet folder replaced as a whole, and JSON export."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -21,28 +15,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                 sort_by: list[str] | None = None) -> int:
-    """Append rows to a table; returns the number of rows written.
-
-    The count is the table's row count after the write less the one before
-    (Parquet keeps row counts in file footers, so neither count reads data).
-
-    Rows are sorted within each task by the partition and sort columns, so
-    each task writes one file per partition with clustered statistics.
-    """
-    order = (partition_by or []) + (sort_by or [])
-    if order:
-        df = df.sortWithinPartitions(*order)
-    spark = df.sparkSession
-    before = spark.read.parquet(path).count() if table_exists(spark, path) else 0
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path).count() - before
-
-
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace a table's contents with ``df``; returns the number of rows written.
 
@@ -60,19 +32,3 @@ def export_json(df: DataFrame, path: str) -> int:
     """Write a report as JSON records with null fields kept; returns the record count."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return df.sparkSession.read.text(path).count()
-
-
-def register_views(spark: SparkSession, wh, views: dict[str, DataFrame] | None = None) -> list[str]:
-    """Make the warehouse tables and report views queryable by name in Spark SQL.
-
-    Returns the registered names.  Views are temporary views of the session,
-    so BI tools and ``spark.sql`` see the same lazy plans as the library.
-    """
-    names = []
-    for name, df in wh.tables().items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-        names.append(name)
-    return names
