@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease import loading, serving
+from crease import loading, serving, settling
 from crease.operators import facts, graph, history, learning, quality, sketches
 from crease.plans import batting, bowling, cards, form, insights, rollups, scorecards, teams, venues
 from crease.session import work_dir
@@ -502,13 +502,13 @@ def match_result_audit_job(spark, landing_dir):
 # ---- live feed ------------------------------------------------------------------------
 
 def _run_feed(spark, landing_dir):
-    """Run the feed stream over whatever arrived since the last run."""
+    """Run the feed stream over whatever arrived since the last run; the path of its tables."""
     base = work_dir(spark, "live", landing_key(landing_dir))
-    events, ckpt = os.path.join(base, "events"), os.path.join(base, "_checkpoint")
+    tables, ckpt = os.path.join(base, "tables"), os.path.join(base, "_checkpoint")
     feed_path = os.path.join(landing_dir, "ball_feed.parquet")
     match_ids = read_matches_job(spark, landing_dir).select("match_id")
-    live.run_ball_upsert(spark, feed_path, match_ids, events, ckpt)
-    return events
+    live.run_ball_upsert(spark, feed_path, match_ids, tables, ckpt)
+    return tables
 
 
 def live_ball_upsert_job(spark, landing_dir):
@@ -521,6 +521,13 @@ def feed_quarantine_job(spark, landing_dir):
     return live.quarantined_events(spark, _run_feed(spark, landing_dir))
 
 
+def settle_live_matches_job(spark, landing_dir):
+    """Store the balls of matches known only from the live feed in a warehouse that has them too; return them."""
+    path = warehouse_path(spark, landing_dir, "warehouse-with-live")
+    _load(spark, landing_dir, path)
+    return settling.settle_live_matches(spark, path, live_ball_upsert_job(spark, landing_dir))
+
+
 def live_innings_score_job(spark, landing_dir):
     """Running innings scores from the live ball table."""
     return live.live_innings_score(live_ball_upsert_job(spark, landing_dir))

@@ -69,13 +69,15 @@ class Store:
 
     def read(self, table: str) -> DataFrame | None:
         """A table's rows in this version; None if it has none yet."""
-        if table not in self.record["tables"]:
-            return None
+        return self.read_folders(table, self.folders(table)) if table in self.record["tables"] else None
+
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows that some of a table's folders hold."""
         schema = self.record["tables"][table]["schema"]
-        folders = [f"{self.path}/{table}/{f}" for f in self.folders(table)]
         if not folders:
             return self.spark.createDataFrame([], schema)
-        found = self.spark.read.schema(f"{schema}, _write string").option("basePath", f"{self.path}/{table}").parquet(*folders)
+        found = self.spark.read.schema(f"{schema}, _write string").option("basePath", f"{self.path}/{table}").parquet(
+            *[f"{self.path}/{table}/{f}" for f in folders])
         return found.drop("_write")
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None, sort_by: tuple[str, ...] = ()) -> dict:

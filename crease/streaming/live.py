@@ -1,27 +1,30 @@
 """The live ball feed: a Structured Streaming upsert and the scores built on it.
 
 Feed events arrive in any order, some twice, some late, some corrected by a
-second revision, some malformed.  The stream keeps each event's first
-arrival in a micro-batch, classifies it (well formed, or the rule it fails)
-and writes the batch's events under its batch id.  Writes are keyed by batch
-id and overwrite their own folder, so a batch replayed after a failure
-replaces, never repeats, its output; the stream's checkpoint records what
-was read.  The ball table is the best well-formed version (highest
-revision, then larger event id) per position over all batches, so lateness
-drops nothing and corrections replace what they correct; malformed events
-stay apart.  Scores are plain aggregates over that table: a correction can
-lower a total, which an append-only streaming aggregate could not undo.
+second revision, some malformed.  Each micro-batch is merged into three stored
+tables: the events, each as it first arrived; the ball table, with the best
+well-formed version (highest revision, then larger event id) per position; and
+the malformed events, with the rule they fail.  All are kept by parts of the
+matches, and a batch rewrites only the parts of its matches.  They are
+published together with the number of the batch (see ``crease.sources.store``),
+so a batch replayed after a failure changes nothing that was published before.
+
+An event of an unknown match is malformed until the match lands.  Scores are
+plain aggregates over the ball table: a correction can lower a total, which an
+append-only streaming aggregate could not undo.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.sources.sinks import table_exists
+from crease.sources.store import Store, partition_of
 
+EVENTS, BALLS, QUARANTINE = "feed_events", "live_balls", "feed_quarantine"
+PARTS = 64
 POSITION = ["match_id", "inning", "over", "ball"]
 BALL_COLUMNS = ["match_id", "inning", "over", "ball", "revision", "event_id", "batting_team",
                 "bowling_team", "batter", "bowler", "non_striker", "batsman_runs", "extra_runs",
@@ -71,24 +74,51 @@ def first_arrivals(events: DataFrame) -> DataFrame:
             .select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols]))
 
 
-def _batch_writer(match_ids: DataFrame, events_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(first_arrivals(batch), match_ids)
-        (classified.write.mode("overwrite")
-         .parquet(os.path.join(events_path, f"batch_id={batch_id}")))
-    return write
-
-
-def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, events_path: str,
+def part_of(match_id: Column) -> Column:
+    """The part of the stored tables that holds a match."""
+    return F.pmod(F.hash(match_id), F.lit(PARTS))
+
+
+def merge_events(spark: SparkSession, path: str, events: DataFrame, match_ids: DataFrame, notes: dict | None = None) -> None:
+    """Merge feed events into the stored tables; parts of matches that landed since are looked at again."""
+    store = Store(spark, path)
+    old, set_aside = store.read(EVENTS), store.read(QUARANTINE)
+    events = events.withColumn("part", part_of(F.col("match_id")))
+    touched = events.select("part")
+    if set_aside is not None:
+        touched = touched.union(set_aside.where(F.col("reason") == UNKNOWN_MATCH).join(match_ids, "match_id", "left_semi").select("part"))
+    parts = sorted(r.part for r in touched.distinct().collect())  # at most PARTS
+    if not parts:
+        return
+    names = {partition_of("part", p) for p in parts}
+    if old is not None:
+        events = events.unionByName(old.where(F.col("part").isin(parts)))
+    try:
+        merged = store.write(EVENTS, first_arrivals(events).repartition("part"), "part")
+        judged = classify(store.staged(EVENTS, merged), match_ids)
+        balls = best_versions(judged.where(F.col("reason").isNull())).withColumn("part", part_of(F.col("match_id")))
+        malformed = judged.where(F.col("reason").isNotNull()).select(
+            "event_id", "match_id", "inning", "over", "ball", "reason", F.col("received_ts").alias("first_received_ts"), "part")
+        written = {EVENTS: merged, BALLS: store.write(BALLS, balls.repartition("part"), "part"),
+                   QUARANTINE: store.write(QUARANTINE, malformed.repartition("part"), "part")}
+    except BaseException:
+        store.discard()
+        raise
+    store.publish({t: store.replaced(t, w, names) for t, w in written.items()}, notes)
+
+
+def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, path: str,
                     checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every feed file not yet processed, then stop.
+    """Merge every feed file not yet processed into the tables at ``path``, then stop.
 
-    Each micro-batch writes its events, first arrival per event id and
-    classified, under its batch id.  Restarting with the same
-    ``checkpoint_path`` continues where the last run stopped; a batch that
-    was running when it failed is replayed and overwrites its own partial
-    output.
+    Restarting with the same ``checkpoint_path`` continues where the last run
+    stopped; a batch that was running when it failed is merged again.
     """
+    def merge(batch: DataFrame, number: int) -> None:
+        last = Store(spark, path).note("batch")
+        if last is None or number > last:
+            merge_events(spark, path, batch, match_ids, {"batch": number})
+
     schema = spark.read.parquet(feed_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -99,49 +129,34 @@ def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, e
         source = os.path.dirname(feed_path)
         reader = reader.option("pathGlobFilter", os.path.basename(feed_path))
     query = (reader.parquet(source).writeStream
-             .foreachBatch(_batch_writer(match_ids, events_path))
+             .foreachBatch(merge)
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if (landed := Store(spark, path).read(EVENTS)) is not None:
+        merge_events(spark, path, landed.drop("part").limit(0), match_ids)
 
 
-def _events(spark: SparkSession, events_path: str) -> DataFrame | None:
-    """Every processed event once, as it first arrived, with its reason."""
-    if not table_exists(spark, events_path):
-        return None
-    return first_arrivals(spark.read.parquet(events_path).drop("batch_id"))
-
-
-def current_balls(spark: SparkSession, events_path: str) -> DataFrame:
-    """The ball table: best well-formed version per position over all batches.
-
-    Events are taken once per id across batches (a resend in a later batch
-    changes nothing), then reduced per ball position.
-    """
-    events = _events(spark, events_path)
-    if events is None:
-        return spark.createDataFrame([], _ball_schema())
-    return best_versions(events.where(F.col("reason").isNull()))
+def current_balls(spark: SparkSession, path: str) -> DataFrame:
+    """The ball table: the best well-formed version of every ball."""
+    balls = Store(spark, path).read(BALLS)
+    return spark.createDataFrame([], BALL_SCHEMA) if balls is None else balls.select(*BALL_COLUMNS)
 
 
-def _ball_schema() -> str:
-    return ("match_id bigint, inning smallint, over smallint, ball smallint, revision smallint, "
-            "event_id bigint, batting_team string, bowling_team string, batter string, bowler string, "
-            "non_striker string, batsman_runs smallint, extra_runs smallint, total_runs smallint, "
-            "extras_type string, is_wicket boolean, player_dismissed string, dismissal_kind string, "
-            "fielder string, event_ts timestamp")
+BALL_SCHEMA = ("match_id bigint, inning smallint, over smallint, ball smallint, revision smallint, "
+               "event_id bigint, batting_team string, bowling_team string, batter string, bowler string, "
+               "non_striker string, batsman_runs smallint, extra_runs smallint, total_runs smallint, "
+               "extras_type string, is_wicket boolean, player_dismissed string, dismissal_kind string, "
+               "fielder string, event_ts timestamp")
 
 
-def quarantined_events(spark: SparkSession, events_path: str) -> DataFrame:
+def quarantined_events(spark: SparkSession, path: str) -> DataFrame:
     """Malformed events, one row per event id, as first arrived, with the reason."""
-    events = _events(spark, events_path)
+    events = Store(spark, path).read(QUARANTINE)
     if events is None:
-        return spark.createDataFrame([], "event_id bigint, match_id bigint, inning smallint, "
-                                         "over smallint, ball smallint, reason string, "
-                                         "first_received_ts timestamp")
-    return events.where(F.col("reason").isNotNull()).select(
-        "event_id", "match_id", "inning", "over", "ball", "reason",
-        F.col("received_ts").alias("first_received_ts"))
+        return spark.createDataFrame([], "event_id bigint, match_id bigint, inning smallint, over smallint, "
+                                         "ball smallint, reason string, first_received_ts timestamp")
+    return events.drop("part")
 
 
 def _legal():
