@@ -101,7 +101,7 @@ def write_order(docs: DataFrame, tokenizer: str, key: int = 1, end_id: int = 1,
             last = np.searchsorted(ends, np.minimum(np.arange(1, n + 1) * length, len(ids)), "left")
             slot = permute(number + np.arange(n), total, key)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(slot), pa.array(slot // shard_slots),
+                [pa.array(slot), pa.array((slot // shard_slots).astype(np.int32)),
                  pa.array(np.minimum(length, len(ids) - np.arange(n) * length).astype(np.int32)),
                  pa.array([owners[a:b + 1] for a, b in zip(first, last)], pa.list_(pa.int64())),
                  pa.array([x.tobytes() for x in used.reshape(n, length)], pa.binary())],
@@ -149,6 +149,6 @@ def write_order(docs: DataFrame, tokenizer: str, key: int = 1, end_id: int = 1,
                  part.column("n_tokens").combine_chunks(), pa.array(sums, pa.int64()), part.column("doc_ids").combine_chunks()],
                 ["slot", "path", "offset", "n_tokens", "ids_crc32", "doc_ids"])
 
-    placed = texts_of.mapInArrow(cut, "slot long, shard long, n_tokens int, doc_ids array<long>, ids binary")
-    return stored(placed.repartition(max(1, -(-total // shard_slots)), "shard").mapInArrow(
+    placed = texts_of.mapInArrow(cut, "slot long, shard int, n_tokens int, doc_ids array<long>, ids binary")
+    return stored(placed.repartitionById(max(1, -(-total // shard_slots)), "shard").mapInArrow(
         write, "slot long, path string, offset long, n_tokens int, ids_crc32 long, doc_ids array<long>"), "slots")

@@ -2,8 +2,8 @@
 
 The tokenizer must treat words (runs without white space) apart from each
 other, as those do that drop white space and mark word ends.  Then a text's
-ids are those of its words in turn, and each distinct word is tokenized once
-per worker.
+ids are those of its words in turn.  A worker keeps the ids of words it has met;
+when they become too many, it goes on with those that occurred again and again.
 """
 
 from __future__ import annotations
@@ -16,10 +16,42 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from crease.llm.text import Texts
+from crease.llm.text import IS_SPACE, LOWER, Texts
 
 MAX_WORDS = 600_000
-PUNCTUATION = string.punctuation.encode()
+IS_PUNCTUATION = np.zeros(256, bool)
+IS_PUNCTUATION[[*string.punctuation.encode()]] = True
+IS_PLAIN = np.zeros(256, bool)
+IS_PLAIN[[*(string.ascii_letters + string.digits).encode()]] = True
+# In UTF-8, byte C3 with one of these is a letter from À to ÿ.
+AFTER_C3 = np.zeros(256, bool)
+AFTER_C3[0x80:0xC0] = True
+AFTER_C3[[0x97, 0xB7]] = False
+
+
+def parted(texts: Texts) -> tuple[bytes, list[int]]:
+    """The texts in a row with A-Z as a-z, and where each begins (one more at the end).
+
+    Punctuation that ends a word after a letter or digit is a piece of its own
+    to the tokenizer, so it is set apart; words that may hold a special token
+    stay whole.
+    """
+    data, offsets = LOWER[texts.data], texts.offsets
+    letter = IS_PLAIN[data]
+    letter[1:] |= AFTER_C3[data[1:]] & (data[:-1] == 0xC3)
+    punctuation = IS_PUNCTUATION[data]
+    at = np.flatnonzero(letter[:-1] & punctuation[1:]) + 1
+    other = np.append(np.flatnonzero(~punctuation), len(data))
+    after = other[np.searchsorted(other, at)]
+    text_end = offsets[np.minimum(np.searchsorted(offsets, at, "right"), len(offsets) - 1)]
+    ends_word = (after >= text_end) | IS_SPACE[data[np.minimum(after, len(data) - 1)]]
+    at = at[ends_word & ~np.isin(at, offsets)]
+    special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    if len(special) and len(at):
+        spaces = np.append(-1, np.flatnonzero(IS_SPACE[data]))
+        word = spaces[np.searchsorted(spaces, at) - 1]
+        at = at[np.searchsorted(special, word) == np.searchsorted(special, at)]
+    return np.insert(data, at, 32).tobytes(), (offsets + np.searchsorted(at, offsets)).tolist()
 
 
 class WordTokenizer(dict):
@@ -35,14 +67,24 @@ class WordTokenizer(dict):
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self.ends_word[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
         self.new: list[bytes] = []
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.lengths, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         self.pool = np.zeros(0, np.uint32)
 
+    def forget_rare(self) -> None:
+        """Keep the most used words, at most half of what there is room for."""
+        uses = np.sort(self.uses)[::-1]
+        least = max(2, int(uses[MAX_WORDS // 2]) + 1) if len(uses) > MAX_WORDS // 2 else 2
+        kept = self.uses >= least
+        numbers = np.cumsum(kept) - 1
+        words = [(w, numbers[i]) for w, i in self.items() if kept[i]]
+        self.clear()
+        self.update((w, int(i)) for w, i in words)
+        lengths = self.lengths[kept]
+        ends = np.cumsum(lengths)
+        self.pool = self.pool[np.repeat(self.starts[kept] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
+        self.starts, self.lengths, self.uses = ends - lengths, lengths, self.uses[kept] // 2
+
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.starts) + len(self.new)
         self.new.append(word)
@@ -74,40 +116,25 @@ class WordTokenizer(dict):
         return np.concatenate([flat, np.fromiter(chain.from_iterable(ids), np.uint32)]), starts, lengths
 
     def _learn(self) -> None:
-        """Tokenize the words met since the last call.
-
-        Punctuation that ends a word after an ASCII letter or digit is a piece of its own.
-        """
+        """Tokenize the words met since the last call."""
         new, self.new = self.new, []
-        numbers: dict[bytes, int] = {}
-        parts = np.full((len(new), 2), -1, np.int64)
-        for i, word in enumerate(new):
-            word = word.lower()
-            stem = word.rstrip(PUNCTUATION)
-            if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
-                parts[i, 1] = numbers.setdefault(word[len(stem):], len(numbers))
-                word = stem
-            parts[i, 0] = numbers.setdefault(word, len(numbers))
-        flat, starts, lengths = self._encode([w.decode("utf-8") for w in numbers])
-        parts = parts.ravel()
-        sizes = np.where(parts >= 0, lengths[parts], 0)
-        ends = np.cumsum(sizes)
-        pool = flat[np.repeat(starts[parts] - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
-        words = sizes.reshape(-1, 2).sum(1)
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(words) - words])
-        self.lengths = np.concatenate([self.lengths, words])
-        self.pool = np.concatenate([self.pool, pool])
+        flat, starts, lengths = self._encode([w.decode("utf-8") for w in new])
+        self.starts = np.concatenate([self.starts, len(self.pool) + starts])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        self.pool = np.concatenate([self.pool, flat])
 
     def _numbers(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word of all texts, and each text's first word (one more at the end)."""
         if len(self) > MAX_WORDS:
-            self.forget()
-        raw, bounds = texts.data.tobytes(), texts.offsets.tolist()
+            self.forget_rare()
+        raw, bounds = parted(texts)
         found = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
         words = [len(x) for x in found]
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(found)), np.int64, sum(words))
         if self.new:
             self._learn()
+        self.uses += np.bincount(numbers, minlength=len(self.uses))
         return numbers, np.concatenate([[0], np.cumsum(words)]).astype(np.int64)
 
     def counts(self, texts: Texts) -> np.ndarray:
