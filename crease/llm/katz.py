@@ -2,7 +2,8 @@
 
 Tokens are words, with A-Z taken as a-z, and one end after each text.  The
 model is a bigram model that backs off to single words: counts up to five are
-discounted by Good-Turing, and what a context gives up goes to the words not
+discounted by Good-Turing, over a power law fitted to the counts of counts, and
+what a context gives up goes to the words not
 seen after it, in proportion to their own chances.  The weight of that step is
 computed from the exact sums, so the chances of all words after any context,
 one unknown word included, add up to one.  Every word and every pair of the
@@ -44,6 +45,7 @@ from crease.llm.text import Texts, mix, slices, word_hashes, word_spans
 
 COMMON = 1 << 20
 DISCOUNTED = 5
+SLOWEST_FALL = -1.1
 HELD_TOKENS = 1 << 21
 LEAST_BUCKETS = 128
 END = np.uint64(1)
@@ -66,14 +68,17 @@ def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def discounts(of: np.ndarray) -> np.ndarray:
-    """Factors for counts 0 to DISCOUNTED, given how many grams have counts 1, 2, ... DISCOUNTED + 1."""
-    r = np.arange(1, len(of))
-    with np.errstate(all="ignore"):
-        common = len(of) * of[-1] / of[0]
-        factor = ((r + 1) * of[1:] / (r * of[:-1]) - common) / (1 - common)
-    if not (np.isfinite(factor).all() and (factor > 0).all() and (factor <= 1).all()):
-        factor = 1 - 0.5 / r  # too few grams for the estimate
-    return np.concatenate([[0.0], factor])
+    """Factors for counts 0 to DISCOUNTED, given how many grams have counts 1, 2, ... DISCOUNTED + 1.
+
+    Repeated texts make these numbers uneven, so Good-Turing is applied to a
+    power law fitted to them.  If it falls faster than 1 / r, as any long
+    text's does, all factors lie between 0 and 1; for a handful of grams it
+    may not, and the slowest fall that has this property is taken.
+    """
+    r = np.arange(1.0, len(of) + 1)
+    fall = min(np.polyfit(np.log(r), np.log(of + 0.5), 1)[0], SLOWEST_FALL) + 1
+    common = r[-1] ** fall  # the share that counts past DISCOUNTED would give up too
+    return np.concatenate([[0.0], ((1 + 1 / r[:-1]) ** fall - common) / (1 - common)])
 
 
 def discounted(n: Column, factors: np.ndarray) -> Column:

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.llm.storage import keeps_columns
+
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
@@ -124,6 +126,7 @@ def take_shares(docs: DataFrame, size: Column, source: str = "source", key: str
                     "source_size", "target", taken.cast("long").alias("taken")))
 
 
+@keeps_columns("doc_id", "text", "source")
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each as often as the mix takes it, to the nearest whole copy."""
     words = word_count(F.col("text"))

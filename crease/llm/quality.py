@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.storage import keeps_columns
 from crease.llm.text import Texts, slices, word_hashes, word_spans
 
 FIT_DOCUMENTS = 4000
@@ -206,6 +207,7 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
     return out.select(*[F.col(n).alias(c) for n, c in zip(names, kept)], "score")
 
 
+@keeps_columns("doc_id", "text")
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """The documents whose score reaches keep_from."""
     return score_documents(docs, fit_on(docs, labels)).filter(F.col("score") >= keep_from).select(*docs.columns)

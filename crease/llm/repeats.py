@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.storage import stored
+from crease.llm.storage import keeps_columns, stored
 from crease.llm.text import BYTE_CODES, MULTIPLIER, gathered, mix, powers, prefix_hashes, slices, substring_hashes
 
 LENGTH = 200
@@ -316,6 +316,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, lead: int = LEAD,
     return out.select(*[F.col(o).alias(c) for c, o in zip(kept_columns, others)], *added)
 
 
+@keeps_columns("doc_id", "text", "n_chars")
 def drop_repeats(docs: DataFrame, **options) -> DataFrame:
     """The documents with their repeated passages cut out of ``text``; ``n_chars``, if there, follows.
 

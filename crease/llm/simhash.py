@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected, local_roots
-from crease.llm.storage import stored
+from crease.llm.storage import keeps_columns, stored
 from crease.llm.text import Texts, gathered, slices, word_spans
 
 SHINGLE_WORDS = 3
@@ -164,6 +164,7 @@ def group_documents(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
             .select(key, "fingerprint", "component_id"))
 
 
+@keeps_columns("doc_id", "text")
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +41,19 @@ def stored(df: DataFrame, name: str, tidy: bool = False) -> DataFrame:
     finally:
         conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keeps_columns(*used: str) -> Callable:
+    """For a function from documents to documents that works on these columns.
+
+    All others go through it under neutral names, so they clash with none that
+    it adds on the way, and come back as they were.
+    """
+    def shield(operate: Callable) -> Callable:
+        @wraps(operate)
+        def shielded(docs: DataFrame, *args, **options) -> DataFrame:
+            names = {c: f"__kept_{i}" for i, c in enumerate(docs.columns) if c not in used}
+            out = operate(docs.withColumnsRenamed(names), *args, **options)
+            return out.withColumnsRenamed({new: old for old, new in names.items()}).select(*docs.columns)
+        return shielded
+    return shield

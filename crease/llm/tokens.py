@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from crease.llm.text import IS_SPACE, LOWER, Texts
+from crease.llm.text import IS_SPACE, LOWER, Texts, word_hashes, word_spans
 
 MAX_WORDS = 600_000
 IS_PUNCTUATION = np.zeros(256, bool)
@@ -29,8 +29,8 @@ AFTER_C3[0x80:0xC0] = True
 AFTER_C3[[0x97, 0xB7]] = False
 
 
-def parted(texts: Texts) -> tuple[bytes, list[int]]:
-    """The texts in a row with A-Z as a-z, and where each begins (one more at the end).
+def parted(texts: Texts) -> Texts:
+    """The texts with A-Z as a-z and a space before punctuation that ends a word.
 
     Punctuation that ends a word after a letter or digit is a piece of its own
     to the tokenizer, so it is set apart; words that may hold a special token
@@ -51,11 +51,11 @@ def parted(texts: Texts) -> tuple[bytes, list[int]]:
         spaces = np.append(-1, np.flatnonzero(IS_SPACE[data]))
         word = spaces[np.searchsorted(spaces, at) - 1]
         at = at[np.searchsorted(special, word) == np.searchsorted(special, at)]
-    return np.insert(data, at, 32).tobytes(), (offsets + np.searchsorted(at, offsets)).tolist()
+    return Texts(texts.first, texts.last, np.insert(data, at, 32), offsets + np.searchsorted(at, offsets))
 
 
 class WordTokenizer(dict):
-    """Maps a word (bytes) to its number; ``ids`` turns texts into token ids."""
+    """Maps the 64-bit hash of a word to its number; ``ids`` turns texts into token ids."""
 
     def __init__(self, definition: str):
         super().__init__()
@@ -67,7 +67,6 @@ class WordTokenizer(dict):
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self.ends_word[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
-        self.new: list[bytes] = []
         self.starts, self.lengths, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         self.pool = np.zeros(0, np.uint32)
 
@@ -85,9 +84,8 @@ class WordTokenizer(dict):
         self.pool = self.pool[np.repeat(self.starts[kept] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
         self.starts, self.lengths, self.uses = ends - lengths, lengths, self.uses[kept] // 2
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.starts) + len(self.new)
-        self.new.append(word)
+    def __missing__(self, word: int) -> int:
+        self[word] = number = len(self)
         return number
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,9 +113,8 @@ class WordTokenizer(dict):
         lengths[order] = np.diff(stops, prepend=0)
         return np.concatenate([flat, np.fromiter(chain.from_iterable(ids), np.uint32)]), starts, lengths
 
-    def _learn(self) -> None:
-        """Tokenize the words met since the last call."""
-        new, self.new = self.new, []
+    def _learn(self, new: list[bytes]) -> None:
+        """Tokenize words that got their numbers last."""
         flat, starts, lengths = self._encode([w.decode("utf-8") for w in new])
         self.starts = np.concatenate([self.starts, len(self.pool) + starts])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -128,14 +125,17 @@ class WordTokenizer(dict):
         """The number of each word of all texts, and each text's first word (one more at the end)."""
         if len(self) > MAX_WORDS:
             self.forget_rare()
-        raw, bounds = parted(texts)
-        found = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
-        words = [len(x) for x in found]
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(found)), np.int64, sum(words))
-        if self.new:
-            self._learn()
+        texts = parted(texts)
+        starts, ends, first = word_spans(texts)
+        words, at, place = np.unique(word_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
+        numbers = np.fromiter(map(self.__getitem__, words.tolist()), np.int64, len(words))
+        new = at[numbers >= len(self.starts)]
+        if len(new):
+            raw = texts.data.tobytes()
+            self._learn([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+        numbers = numbers[place]
         self.uses += np.bincount(numbers, minlength=len(self.uses))
-        return numbers, np.concatenate([[0], np.cumsum(words)]).astype(np.int64)
+        return numbers, first
 
     def counts(self, texts: Texts) -> np.ndarray:
         """How many ids each text has."""

@@ -20,6 +20,7 @@ from crease.llm import katz, mixing, order, packing, quality, repeats, repetitio
 from crease.llm.queries import tokenizer_definition
 from crease.llm.storage import stored
 from crease.llm.text import slices
+from tests.conftest import data_dir
 
 rng = np.random.default_rng(5)
 WORDS = ["the", "of", "Stone", "river,", "été", "mill", "and", "a", "x1", "ñandú.", "light", "over", "###", "corn"]
@@ -64,6 +65,27 @@ def test_every_operator_takes_an_empty_table(spark, empty):
         assert df.count() == 0
 
 
+def turing(of: list[int]) -> list[float]:
+    """Discount factors for counts 0 to 5 from the expected counts of a line through the logarithms."""
+    x, y = [math.log(r) for r in range(1, 7)], [math.log(n + 0.5) for n in of]
+    mx, my = sum(x) / 6, sum(y) / 6
+    slope = min(sum((a - mx) * (b - my) for a, b in zip(x, y)) / sum((a - mx) ** 2 for a in x), -1.1)
+    expected = [r**slope for r in range(1, 7)]
+    given_up = 6 * expected[5] / expected[0]
+    return [0] + [((r + 1) * expected[r] / expected[r - 1] / r - given_up) / (1 - given_up) for r in range(1, 6)]
+
+
+def test_discounts_hold_on_uneven_counts(spark):
+    """Many copies of a text make one count of counts larger than the one before."""
+    for of in ([200, 90, 50, 400, 25, 20], [457000, 60000, 30000, 22000, 14000, 9000], [3, 0, 0, 0, 0, 0], [0] * 6):
+        found = katz.discounts(np.array(of, float))
+        assert np.allclose(found, turing(of)) and (found[1:] > 0).all() and (found[1:] < 1).all() and (np.diff(found) > 0).all()
+    for folder in ("sf0.01", "odd"):
+        words_ = katz.count_words(spark.read.parquet(data_dir(f"{folder}/documents.parquet")))
+        factors = katz.discounts(katz.counts_of_counts(words_))[1:]
+        assert 0 < factors.min() and factors.max() < 1
+
+
 @pytest.mark.parametrize("common, held", [(katz.COMMON, katz.HELD_TOKENS), (5, 500)])
 def test_word_chances(docs, monkeypatch, common, held):
     """Scores equal those of a model of dictionaries, whose chances add up to one after every context."""
@@ -77,7 +99,7 @@ def test_word_chances(docs, monkeypatch, common, held):
     total, distinct = sum(count.values()), len(count)
 
     def factors(counts):
-        return katz.discounts(np.array([sum(n == r for n in counts.values()) for r in range(1, 7)], float))
+        return turing([sum(n == r for n in counts.values()) for r in range(1, 7)])
 
     def kept(n, factor):
         return n * (factor[n] if n <= 5 else 1)
