@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import loading, serving, settling
-from crease.operators import facts, graph, history, learning, quality, sketches
-from crease.plans import batting, bowling, cards, form, insights, rollups, scorecards, teams, venues
+from crease.operators import facts, graph, history, learning, quality, ratings, sketches
+from crease.plans import batting, bowling, cards, form, insights, matchups, rollups, scorecards, teams, venues
 from crease.session import work_dir
 from crease.sources import sinks
 from crease.sources.landing import read_deliveries, read_matches
@@ -499,6 +499,18 @@ def match_result_audit_job(spark, landing_dir):
     return insights.match_result_audit(_wh(spark, landing_dir))
 
 
+def style_matchups_job(spark, landing_dir):
+    """Batting styles against bowling styles per season, by profiles as of the match date."""
+    wh = _wh(spark, landing_dir)
+    profiles = history.player_profile_history(wh.dim_player, landed_table(spark, landing_dir, "player_register"))
+    return matchups.style_matchups(wh, profiles)
+
+
+def adjusted_player_ratings_job(spark, landing_dir):
+    """Runs per ball of batters and bowlers, corrected for opponents and venues."""
+    return ratings.adjusted_player_ratings(_wh(spark, landing_dir).distinct_balls("venue_name"))
+
+
 # ---- live feed ------------------------------------------------------------------------
 
 def _run_feed(spark, landing_dir):
