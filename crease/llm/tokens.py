@@ -14,6 +14,7 @@ import unicodedata
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from crease.llm.text import IS_SPACE, LOWER, Texts, word_hashes, word_spans
@@ -127,7 +128,9 @@ class WordTokenizer(dict):
             self.forget_rare()
         texts = parted(texts)
         starts, ends, first = word_spans(texts)
-        words, at, place = np.unique(word_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
+        place, words = pd.factorize(word_hashes(texts.data, starts, ends))
+        at = np.zeros(len(words), np.int64)
+        at[place[::-1]] = np.arange(len(place))[::-1]  # the first of equal words is written last
         numbers = np.fromiter(map(self.__getitem__, words.tolist()), np.int64, len(words))
         new = at[numbers >= len(self.starts)]
         if len(new):
