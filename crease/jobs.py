@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease import loading, serving, settling
+from crease import corrections, loading, serving, settling
 from crease.operators import facts, graph, history, learning, quality, ratings, sketches
 from crease.plans import batting, bowling, cards, form, insights, matchups, rollups, scorecards, teams, venues
 from crease.session import work_dir
@@ -123,6 +123,13 @@ def warehouse_versions_job(spark, landing_dir):
     return loading.version_counts(spark, path)
 
 
+def apply_match_corrections_job(spark, landing_dir):
+    """Bring corrected match rows into a warehouse that keeps them; return the log of changed values."""
+    path = warehouse_path(spark, landing_dir, "warehouse-corrected")
+    _load(spark, landing_dir, path)
+    return corrections.apply_match_corrections(spark, path, read_matches_job(spark, landing_dir))
+
+
 def check_constraints_job(spark, landing_dir):
     """Violations per table and schema rule of the warehouse built from the folder."""
     return quality.check_constraints(_wh(spark, landing_dir))

@@ -111,7 +111,7 @@ class Store:
         return written | {"folders": kept + written["folders"]}
 
     def publish(self, tables: dict[str, dict], notes: dict | None = None) -> Store:
-        """Make these tables, with all others as they are, the next version."""
+        """Make these tables, with all others as they are, the next version; what was written for none of them goes."""
         record = {"tables": self.record["tables"] | tables, "notes": self.record["notes"] | (notes or {})}
         target = self._record_path(self.version + 1)
         system, draft = self._file(f"{self.path}/{RECORDS}/_{uuid.uuid4().hex}")
@@ -121,7 +121,9 @@ class Store:
         if system.exists(self._file(target)[1]) or not system.rename(draft, self._file(target)[1]):
             system.delete(draft, False)
             raise RuntimeError(f"another writer made version {self.version + 1} of {self.path}")
-        self._written = []
+        used = {f"{self.path}/{table}/{folder.split('/')[0]}" for table, written in tables.items() for folder in written["folders"]}
+        self._written = [folder for folder in self._written if folder not in used]
+        self.discard()
         return Store(self.spark, self.path)
 
     def discard(self) -> None:
