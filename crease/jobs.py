@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from crease import corrections, loading, serving, settling
 from crease.operators import facts, graph, history, learning, quality, ratings, sketches
-from crease.plans import batting, bowling, cards, form, insights, matchups, rollups, scorecards, teams, venues
+from crease.plans import batting, bowling, cards, features, form, insights, matchups, rollups, scorecards, teams, values, venues
 from crease.session import work_dir
 from crease.sources import sinks
 from crease.sources.landing import read_deliveries, read_matches
 from crease.sources.store import Store
-from crease.streaming import live
+from crease.streaming import chances, live, milestones
 from crease.warehouse import landed_table, warehouse_from_landing
 
 
@@ -518,15 +518,25 @@ def adjusted_player_ratings_job(spark, landing_dir):
     return ratings.adjusted_player_ratings(_wh(spark, landing_dir).distinct_balls("venue_name"))
 
 
+def player_run_values_job(spark, landing_dir):
+    """Batters and bowlers valued by what their balls did to the runs an innings could expect."""
+    return values.player_run_values(_wh(spark, landing_dir))
+
+
+def match_features_job(spark, landing_dir):
+    """What was known about both sides before each match."""
+    return features.match_features(_wh(spark, landing_dir))
+
+
 # ---- live feed ------------------------------------------------------------------------
 
-def _run_feed(spark, landing_dir):
+def _run_feed(spark, landing_dir, name="live", derived=None):
     """Run the feed stream over whatever arrived since the last run; the path of its tables."""
-    base = work_dir(spark, "live", landing_key(landing_dir))
+    base = work_dir(spark, name, landing_key(landing_dir))
     tables, ckpt = os.path.join(base, "tables"), os.path.join(base, "_checkpoint")
     feed_path = os.path.join(landing_dir, "ball_feed.parquet")
     match_ids = read_matches_job(spark, landing_dir).select("match_id")
-    live.run_ball_upsert(spark, feed_path, match_ids, tables, ckpt)
+    live.run_ball_upsert(spark, feed_path, match_ids, tables, ckpt, derived=derived)
     return tables
 
 
@@ -567,6 +577,29 @@ def live_batter_runs_job(spark, landing_dir):
     return live.live_batter_runs(live_ball_upsert_job(spark, landing_dir))
 
 
+def live_milestones_job(spark, landing_dir):
+    """Process the live feed as a stream that keeps players' milestones current; return them."""
+    tables = _run_feed(spark, landing_dir, "live-milestones", {"milestones": milestones.live_milestones})
+    return Store(spark, tables).read("milestones").select(*milestones.MILESTONES)
+
+
+def live_win_probability_job(spark, landing_dir):
+    """Process the live feed as a stream that keeps the chasing sides' chances current; return them.
+
+    The model is fitted to the landed matches at the first run and kept, so
+    that chances of different days compare.
+    """
+    model = Store(spark, work_dir(spark, "chase-model", landing_key(landing_dir)))
+    weights = model.note("weights")
+    if weights is None:
+        wh = _wh(spark, landing_dir)
+        balls = wh.distinct_balls("batting_team", "bowling_team")
+        weights = learning.fit_chase_chance(learning.chase_states(balls, wh.match_rows("winner"), facts.build_fact_innings(balls)))
+        model.publish({}, {"weights": weights})
+    tables = _run_feed(spark, landing_dir, "live-chances", {"chances": lambda live_balls: chances.live_win_probability(live_balls, weights)})
+    return Store(spark, tables).read("chances").drop("part")
+
+
 def feed_late_events_job(spark, landing_dir):
     """Feed lateness and resends per match, over every landed feed row."""
     return live.feed_late_events(landed_table(spark, landing_dir, "ball_feed"))

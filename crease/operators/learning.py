@@ -88,6 +88,35 @@ def win_probability_model(balls: DataFrame, dim_match: DataFrame, innings: DataF
                          F.col("label").cast("boolean").alias("chaser_won"), "split")
 
 
+def chase_features() -> dict[str, F.Column]:
+    """What the chance of a chase depends on, from runs needed, balls left and wickets left."""
+    needed, balls = F.col("runs_needed").cast("double"), F.greatest(F.col("balls_left"), F.lit(0)).cast("double")
+    return {"runs_needed": needed, "balls_left": balls, "wickets_left": F.col("wickets_left").cast("double"),
+            "pressure": needed / F.sqrt(balls + 1), "reached": (needed <= 0).cast("double")}
+
+
+def fit_chase_chance(states: DataFrame) -> dict[str, float]:
+    """Weights of a logistic regression on chase states with their outcome (``label``).
+
+    The few weights are all of the model, so they can be noted beside tables
+    scored with them.  Without any state every chance is even.
+    """
+    features = chase_features()
+    checkpoint_dir(states.sparkSession)
+    rows = states.select("label", *[c.alias(n) for n, c in features.items()]).dropna().checkpoint(eager=True)
+    if rows.isEmpty():
+        return dict.fromkeys([*features, "intercept"], 0.0)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001).fit(assembled)
+    return dict(zip(features, map(float, model.coefficients))) | {"intercept": float(model.intercept)}
+
+
+def chase_chance(weights: dict[str, float]) -> F.Column:
+    """The chance, 0 to 1, that a chase succeeds."""
+    score = sum((F.lit(weights[n]) * c for n, c in chase_features().items()), F.lit(weights["intercept"]))
+    return 1 / (1 + F.exp(-score))
+
+
 def over_states(balls: DataFrame, innings: DataFrame, dim_match: DataFrame) -> DataFrame:
     """First-innings score and wickets at the end of every over, with the final total."""
     overs = (balls.where(F.col("inning") == 1).groupBy("match_id", "over_num")

@@ -17,6 +17,7 @@ append-only streaming aggregate could not undo.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ BALL_COLUMNS = ["match_id", "inning", "over", "ball", "revision", "event_id", "b
                 "fielder", "event_ts"]
 MISSING_PLAYER, NEGATIVE_RUNS, UNKNOWN_MATCH = "missing_player", "negative_runs", "unknown_match"
 LATE_AFTER_SECONDS = 600
+Derived = dict[str, Callable[[DataFrame], DataFrame]]
 
 
 def malformed_reason(known_match: str = "_known") -> F.Column:
@@ -79,8 +81,13 @@ def part_of(match_id: Column) -> Column:
     return F.pmod(F.hash(match_id), F.lit(PARTS))
 
 
-def merge_events(spark: SparkSession, path: str, events: DataFrame, match_ids: DataFrame, notes: dict | None = None) -> None:
-    """Merge feed events into the stored tables; parts of matches that landed since are looked at again."""
+def merge_events(spark: SparkSession, path: str, events: DataFrame, match_ids: DataFrame, notes: dict | None = None,
+                 derived: Derived | None = None) -> None:
+    """Merge feed events into the stored tables; parts of matches that landed since are looked at again.
+
+    ``derived`` names further tables, each built from the current balls of
+    whole matches; they are kept by the same parts and published together.
+    """
     store = Store(spark, path)
     old, set_aside = store.read(EVENTS), store.read(QUARANTINE)
     events = events.withColumn("part", part_of(F.col("match_id")))
@@ -101,6 +108,10 @@ def merge_events(spark: SparkSession, path: str, events: DataFrame, match_ids: D
             "event_id", "match_id", "inning", "over", "ball", "reason", F.col("received_ts").alias("first_received_ts"), "part")
         written = {EVENTS: merged, BALLS: store.write(BALLS, balls.repartition("part"), "part"),
                    QUARANTINE: store.write(QUARANTINE, malformed.repartition("part"), "part")}
+        current = store.staged(BALLS, written[BALLS]).select(*BALL_COLUMNS)
+        for table, build in (derived or {}).items():
+            rows = build(current).withColumn("part", part_of(F.col("match_id")))
+            written[table] = store.write(table, rows.repartition("part"), "part")
     except BaseException:
         store.discard()
         raise
@@ -108,16 +119,18 @@ def merge_events(spark: SparkSession, path: str, events: DataFrame, match_ids: D
 
 
 def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, path: str,
-                    checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
+                    checkpoint_path: str, max_files_per_trigger: int | None = None,
+                    derived: Derived | None = None) -> None:
     """Merge every feed file not yet processed into the tables at ``path``, then stop.
 
     Restarting with the same ``checkpoint_path`` continues where the last run
     stopped; a batch that was running when it failed is merged again.
+    ``derived`` tables (see ``merge_events``) must be the same in every run.
     """
     def merge(batch: DataFrame, number: int) -> None:
         last = Store(spark, path).note("batch")
         if last is None or number > last:
-            merge_events(spark, path, batch, match_ids, {"batch": number})
+            merge_events(spark, path, batch, match_ids, {"batch": number}, derived)
 
     schema = spark.read.parquet(feed_path).schema
     reader = spark.readStream.schema(schema)
@@ -134,7 +147,7 @@ def run_ball_upsert(spark: SparkSession, feed_path: str, match_ids: DataFrame, p
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if (landed := Store(spark, path).read(EVENTS)) is not None:
-        merge_events(spark, path, landed.drop("part").limit(0), match_ids)
+        merge_events(spark, path, landed.drop("part").limit(0), match_ids, derived=derived)
 
 
 def current_balls(spark: SparkSession, path: str) -> DataFrame:
@@ -159,7 +172,8 @@ def quarantined_events(spark: SparkSession, path: str) -> DataFrame:
     return events.drop("part")
 
 
-def _legal():
+def legal_ball() -> Column:
+    """Whether a live ball is neither a wide nor a no-ball."""
     return ~F.coalesce(F.col("extras_type").isin("wides", "noballs"), F.lit(False))
 
 
@@ -168,7 +182,7 @@ def live_innings_score(balls: DataFrame) -> DataFrame:
     g = (balls.groupBy("match_id", "inning")
          .agg(F.min("batting_team").alias("batting_team"),
               F.sum("total_runs").alias("runs"), F.count_if("is_wicket").alias("wickets"),
-              F.count_if(_legal()).alias("legal_balls"), F.max("event_ts").alias("last_event_ts")))
+              F.count_if(legal_ball()).alias("legal_balls"), F.max("event_ts").alias("last_event_ts")))
     overs = F.concat((F.col("legal_balls") / 6).cast("bigint").cast("string"), F.lit("."),
                      (F.col("legal_balls") % 6).cast("string"))
     return g.select("match_id", "inning", "batting_team", "runs", "wickets", "legal_balls",
@@ -179,7 +193,7 @@ def live_over_runs(balls: DataFrame) -> DataFrame:
     """Runs, wickets, legal balls and boundaries of every over."""
     return (balls.groupBy("match_id", "inning", "over")
             .agg(F.sum("total_runs").alias("runs"), F.count_if("is_wicket").alias("wickets"),
-                 F.count_if(_legal()).alias("legal_balls"),
+                 F.count_if(legal_ball()).alias("legal_balls"),
                  F.count_if(F.col("batsman_runs").isin(4, 6)).alias("boundaries")))
 
 
