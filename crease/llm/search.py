@@ -8,7 +8,9 @@ key, vectors form annuli of at most ``ANNULUS`` rows around the pivots.
 
 A query first searches the annuli around its own pivot at its own distance.
 The k-th best score found there bounds all else: an annulus is searched only
-if the triangle inequality lets it hold a vector at least as good.  Whatever
+if the triangle inequality lets it hold a vector at least as good.  Blocks of
+queries are sent to such annuli alone; vectors without any structure rule out
+few, and then most are compared.  Whatever
 the bounds rule out cannot be in the answer, so the answer is exact.
 
 Vectors that are null or hold null or non-finite components take no part, nor
@@ -55,6 +57,19 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def worth_searching(away: np.ndarray, squares: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pivot, the least and the largest distance at which a block of queries can still find a score as good as ``bound``.
+
+    ``away`` holds the queries' distances from the pivots, ``squares`` their
+    squared lengths plus that of the longest vector.  A score as good lies
+    within a distance of its query, and so within that distance of the
+    query's own distance from any pivot.
+    """
+    bound = bound - 2e-6 * (1 + np.where(np.isfinite(bound), np.abs(bound), 0))
+    reach = (np.sqrt(np.maximum(0, squares - 2 * bound)) * (1 + 1e-8) + 2e-6)[:, None]
+    return (away - reach).min(0), (away + reach).max(0)
+
+
 def top_products(rows: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
                  scale: int = SCALE) -> DataFrame:
     """(query_id, rank, id, score): the k best other rows of every query row."""
@@ -143,17 +158,26 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 5, key: str = "vec_
         return rows.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
 
     columns = [*annuli.columns, "queries", "asked"]
-    near = annuli.join(asked, (F.col("cell") == F.col("home")) & (F.col("low") <= F.col("to")) & (F.col("high") >= F.col("from")))
+    meets = (F.col("cell") == F.col("home")) & (F.col("low") <= F.col("to")) & (F.col("high") >= F.col("from"))
+    near = annuli.join(asked, meets)
     first = best(near.select(*columns, F.lit(None).cast("binary").alias("bounds")).mapInArrow(compare, found))
     first = first.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
 
+    spans = {r.cell: (r.low, r.high) for r in annuli.groupBy("cell").agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()}
+
     def with_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bounds = []
-            for ids, known in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+            for ids, values, known in zip(*(c.to_pylist() for c in batch.columns)):
                 have = {x["id"]: float(x["bound"]) for x in known or [] if x["id"] is not None}
-                bounds.append(np.array([have.get(i, -np.inf) for i in np.frombuffer(ids, np.int64).tolist()]).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bounds, pa.binary())], ["queries", "asked", "bounds"])
+                own = np.frombuffer(ids, np.int64)
+                bound = np.array([have.get(i, -np.inf) for i in own.tolist()])
+                q = np.frombuffer(values).reshape(len(own), width)
+                low, high = worth_searching(distances(q, np.zeros(len(q))), (q**2).sum(1) + radius2, bound)
+                cells = [{"home": c, "from": low[c], "to": high[c]} for c, (a, b) in spans.items() if low[c] <= b and high[c] >= a]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids], pa.binary()), pa.array([values], pa.binary()), pa.array([bound.tobytes()], pa.binary()),
+                     pa.array([cells], pa.list_(pa.struct([("home", pa.int32()), ("from", pa.float64()), ("to", pa.float64())])))],
+                    ["queries", "asked", "bounds", "cells"])
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +188,7 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 5, key: str = "vec_
     known = (asked.select("queries").mapInArrow(members, "block binary, id long").join(first, "id")
              .groupBy(F.xxhash64("block").alias("block")).agg(F.collect_list(F.struct("id", "bound")).alias("known")))
     bounded = (asked.join(known, F.xxhash64("queries") == F.col("block"), "left").select("queries", "asked", "known")
-               .mapInArrow(with_bounds, "queries binary, asked binary, bounds binary")
-               .withColumn("home", F.explode(F.sequence(F.lit(0), F.lit(len(pivots) - 1)))))
-    all_found = annuli.join(bounded, F.col("cell") == F.col("home")).select(*columns, "bounds").mapInArrow(compare, found)
-    return best(all_found).select("query_id", "rank", "id", "score")
+               .mapInArrow(with_bounds, "queries binary, asked binary, bounds binary, cells array<struct<home int, from double, to double>>")
+               .select("queries", "asked", "bounds", F.inline("cells")))
+    all_found = best(annuli.join(bounded, meets).select(*columns, "bounds").mapInArrow(compare, found))
+    return all_found.select("query_id", "rank", "id", "score")

@@ -308,3 +308,38 @@ def test_top_products(spark):
         score = v @ v[q]
         want += [(q, k + 1, int(i), int(score[i])) for k, i in enumerate([i for i in np.lexsort((np.arange(len(v)), -score)) if i != q][:5])]
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_far_vectors_are_ruled_out_before_they_are_moved():
+    """Made-up clusters on a sphere: all good answers lie in the distances kept, most others do not."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(20, 16))
+    v = (centres[:, None] + 0.05 * rng.normal(size=(20, 100, 16))).reshape(-1, 16)
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    pivots, queries = v[::100], v[1:2000:100]
+    from_pivot = np.linalg.norm(v[:, None] - pivots, axis=2)
+    kept = 0
+    for q in queries:
+        scores = v @ q
+        bound = np.sort(scores)[-5:-4]
+        low, high = search.worth_searching(np.linalg.norm(q - pivots, axis=1)[None], np.array([2.0]), bound)
+        inside = (from_pivot >= low) & (from_pivot <= high)
+        assert inside[scores >= bound].all()
+        home = from_pivot.argmin(1)
+        kept += inside[np.arange(len(v)), home].sum()
+    assert kept < 0.15 * len(queries) * len(v)
+
+
+def test_top_products_of_clusters(spark, monkeypatch):
+    """Made-up clusters in many small annuli, most of which no query block is sent to."""
+    monkeypatch.setattr(search, "ANNULUS", 8)
+    monkeypatch.setattr(search, "QUERY_BLOCK", 3)
+    local = np.random.default_rng(4)
+    v = (local.normal(size=(30, 6))[:, None] + 0.02 * local.normal(size=(30, 20, 6))).reshape(-1, 6)
+    found = search.top_products(spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    whole = np.floor(256 * v).astype(int)
+    want = []
+    for q in range(0, len(v), 50):
+        score = whole @ whole[q]
+        want += [(q, k + 1, int(i), int(score[i])) for k, i in enumerate([i for i in np.lexsort((np.arange(len(v)), -score)) if i != q][:5])]
+    assert sorted(map(tuple, found.collect())) == want
