@@ -1,10 +1,9 @@
 """Dimension builders and name resolution.
 
 Dimensions are keyed by their natural key (a name, a date, a match id) and
-joined by it; no surrogate key is needed in a columnar warehouse.  They are
-small next to the ball fact, and AQE broadcasts them once their real size is
-known; when one outgrows the broadcast limit the same joins run as shuffled
-joins, with AQE splitting skewed keys.
+joined by it; no surrogate key is needed in a columnar warehouse.  Names are
+looked up in a broadcast of the dimension's names; joins by match id are left
+to Spark, as matches grow with the balls.
 """
 
 from __future__ import annotations
@@ -114,38 +113,29 @@ def first_landed_matches(matches: DataFrame) -> DataFrame:
             .select("match_id", *[F.col(f"_r.{c}").alias(c) for c in payload]))
 
 
-def resolve(df: DataFrame, column: str, names: DataFrame, name_col: str,
-            spread: list[str] | None = None) -> DataFrame:
+def resolve(df: DataFrame, column: str, names: DataFrame, name_col: str) -> DataFrame:
     """Keep ``column`` where it is a name of the dimension, else null.
 
     A left join against the dimension's current rows (one per name);
     unknown and null names come out null.  The column keeps its place.
 
-    An optional name (a dismissed player, a fielder) is null on most rows.
-    When the join is shuffled those rows would all hash to one partition, so
-    the join key is the pair (name is null, name or a hash of ``spread``):
-    null rows get distinct keys that never match and spread over all
-    partitions.  When AQE broadcasts the dimension the pair costs nothing.
+    Only the names are looked up, some tens of bytes each, so they are
+    broadcast: rows stay where they are, however many there are and however
+    often one name (or none) occurs.  The estimate that Spark would go by is
+    that of the landed balls the names were found in, which is far too high.
     """
     if "is_current" in names.columns:
         names = names.where(F.col("is_current"))
     # The same lookup plan for every role, so a dimension joined under several
     # roles is computed and broadcast once (exchange reuse).
-    lookup = names.select(F.lit(False).alias("_name_missing"), F.col(name_col).alias("_name_key"))
-    value = F.col(column)
-    filler = (F.xxhash64(*[F.col(c) for c in spread]).cast("string") if spread
-              else F.lit(None).cast("string"))
-    keyed = df.select("*", value.isNull().alias("_row_missing"),
-                      F.coalesce(value, filler).alias("_row_key"))
-    joined = keyed.join(lookup, (F.col("_row_missing") == F.col("_name_missing"))
-                        & (F.col("_row_key") == F.col("_name_key")), "left")
+    lookup = F.broadcast(names.select(F.col(name_col).alias("_name_key")))
+    joined = df.join(lookup, F.col(column) == F.col("_name_key"), "left")
     return joined.select(*[F.col("_name_key").alias(c) if c == column else c for c in df.columns])
 
 
-def resolve_many(df: DataFrame, roles: list[str], names: DataFrame, name_col: str,
-                 spread: list[str] | None = None) -> DataFrame:
+def resolve_many(df: DataFrame, roles: list[str], names: DataFrame, name_col: str) -> DataFrame:
     for role in roles:
-        df = resolve(df, role, names, name_col, spread)
+        df = resolve(df, role, names, name_col)
     return df
 
 
@@ -165,7 +155,7 @@ def build_dim_match(matches: DataFrame, dim_venue: DataFrame, dim_team: DataFram
     m = first_landed_matches(matches)
     if "venue_name" in lookups or "venue_city" in lookups:
         m = m.join(venue_by_name(dim_venue), F.col("venue") == F.col("_venue"), "left").drop("_venue", "venue")
-    m = resolve_many(m, [c for c in ("toss_winner", "winner") if c in lookups], dim_team, "team_name", ["match_id"])
+    m = resolve_many(m, [c for c in ("toss_winner", "winner") if c in lookups], dim_team, "team_name")
     if "player_of_match" in lookups:
-        m = resolve(m, "player_of_match", dim_player, "player_name", ["match_id"])
+        m = resolve(m, "player_of_match", dim_player, "player_name")
     return m.select(*[c for c in DIM_MATCH_COLUMNS if c in lookups or c not in MATCH_LOOKUPS])

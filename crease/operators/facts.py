@@ -40,15 +40,15 @@ def build_fact_deliveries(deliveries: DataFrame, dim_match: DataFrame,
     Repeated balls are kept.  Batter, bowler and non-striker are always
     player-dimension names (the dimension is built from those columns of
     every landed ball), so only dismissed player, fielder and the two teams
-    need a lookup; each is a left join on the name, which AQE broadcasts
-    while the dimension is small.  Names outside ``lookups`` are left out
-    along with their join.
+    need a lookup; each is a left join on the name against the broadcast
+    names, so balls move once, to meet their match.  Names outside
+    ``lookups`` are left out along with their join.
     """
     match_attrs = dim_match.select("match_id", "season", "match_date",
                                    *[c for c in VENUE_LOOKUPS if c in lookups])
     balls = deliveries.join(match_attrs, "match_id", "inner")
-    balls = resolve_many(balls, [c for c in PLAYER_LOOKUPS if c in lookups], dim_player, "player_name", BALL_POSITION)
-    balls = resolve_many(balls, [c for c in TEAM_LOOKUPS if c in lookups], dim_team, "team_name", BALL_POSITION)
+    balls = resolve_many(balls, [c for c in PLAYER_LOOKUPS if c in lookups], dim_player, "player_name")
+    balls = resolve_many(balls, [c for c in TEAM_LOOKUPS if c in lookups], dim_team, "team_name")
     return balls.select(*[c for c in FACT_COLUMNS if c in lookups or c not in BALL_LOOKUPS])
 
 
@@ -73,7 +73,7 @@ def innings_of_landed(deliveries: DataFrame, dim_match: DataFrame, dim_team: Dat
     Teams are looked up on the few summed rows of each innings, not per ball.
     """
     balls = deliveries.join(dim_match.select("match_id", "match_date"), "match_id", "inner")
-    sums = resolve_many(innings_sums(balls), TEAM_LOOKUPS, dim_team, "team_name", ["match_id", "inning"])
+    sums = resolve_many(innings_sums(balls), TEAM_LOOKUPS, dim_team, "team_name")
     return finish_innings(sums)
 
 

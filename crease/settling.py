@@ -50,8 +50,8 @@ def settle_live_matches(spark: SparkSession, path: str, live: DataFrame) -> Data
         names = store.write("dim_player", with_empty(new.withColumn("is_current", F.lit(True)), PLAYER_HISTORY),
                             sort_by=tuple(NATURAL_KEYS["dim_player"]))
         everyone = players.union(store.staged("dim_player", names).select("player_name"))
-        balls = resolve_many(balls, PLAYER_LOOKUPS, everyone, "player_name", BALL_POSITION)
-        balls = resolve_many(balls, TEAM_LOOKUPS, tables["dim_team"], "team_name", BALL_POSITION)
+        balls = resolve_many(balls, PLAYER_LOOKUPS, everyone, "player_name")
+        balls = resolve_many(balls, TEAM_LOOKUPS, tables["dim_team"], "team_name")
         written = store.write("fact_deliveries", balls, "season", tuple(BALL_POSITION))
         found = store.staged("fact_deliveries", written).select(*FACT_COLUMNS)
         if found.exceptAll(own).isEmpty() and own.exceptAll(found).isEmpty():

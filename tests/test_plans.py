@@ -68,3 +68,16 @@ def test_fact_is_the_same_when_every_join_is_shuffled(spark, small):
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in plan
     assert shuffled == broadcast
+
+
+def test_name_lookups_move_no_balls(spark, small):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_of(jobs.build_fact_deliveries_job(spark, small))
+    finally:
+        spark.conf.set(key, before)
+    joins = [line for line in plan.splitlines() if "Join" in line and "_name_key" in line]
+    assert len(joins) >= 4
+    assert all("BroadcastHashJoin" in line for line in joins)
