@@ -70,12 +70,13 @@ def test_fact_is_the_same_when_every_join_is_shuffled(spark, small):
     assert shuffled == broadcast
 
 
-def test_name_lookups_move_no_balls(spark, small):
+@pytest.mark.parametrize("name", ["build_fact_deliveries", "check_constraints"])
+def test_name_lookups_move_no_balls(spark, small, name):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
     spark.conf.set(key, "-1")
     try:
-        plan = plan_of(jobs.build_fact_deliveries_job(spark, small))
+        plan = plan_of(getattr(jobs, f"{name}_job")(spark, small))
     finally:
         spark.conf.set(key, before)
     joins = [line for line in plan.splitlines() if "Join" in line and "_name_key" in line]
