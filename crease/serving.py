@@ -73,8 +73,9 @@ def register_tables(spark: SparkSession, path: str) -> list[str]:
 
 # A name pattern as a regular expression: % is any run of characters, _ any one, all else itself in any case.
 PATTERN = r"""concat(r'(?isu)^\Q', replace(replace(replace({0}, r'\E', r'\E\\E\Q'), '%', r'\E.*\Q'), '_', r'\E.\Q'), r'\E\z')"""
+# The name found is what is broadcast; Spark might take the scan of all balls, stored in few bytes, for smaller.
 FIND = """CREATE OR REPLACE TEMPORARY FUNCTION find_player(pattern STRING) RETURNS STRING RETURN (
-    SELECT min(player_name) FROM dim_player WHERE is_current AND player_name RLIKE {pattern})"""
+    SELECT /*+ BROADCAST(dim_player) */ min(player_name) FROM dim_player WHERE is_current AND player_name RLIKE {pattern})"""
 PLAYER = """SELECT {columns} FROM {view} AS v WHERE v.player_name = find_player({name}.pattern)
     AND ({name}.season IS NULL OR v.season = {name}.season)"""
 MATCH = "SELECT {columns} FROM {view} AS v WHERE v.match_id = {name}.match_id"

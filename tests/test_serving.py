@@ -43,6 +43,14 @@ def test_a_stopped_refresh_changes_no_report(spark, small, tmp_path, monkeypatch
     assert Store(spark, path).version == version
 
 
+def test_a_player_card_in_sql_broadcasts_the_player_not_the_balls(spark, small):
+    jobs.sql_report_functions_job(spark, small)
+    for card in ("player_batting_card", "player_bowling_card"):
+        plan = spark.sql(f"SELECT * FROM {card}('%a%')")._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "HashJoin" in line and "min(player_name)" in line]
+        assert joins and all("BuildRight" in line for line in joins)
+
+
 def test_sql_functions_equal_the_reports(spark, small):
     counts = {r.function_name: r["rows"] for r in jobs.sql_report_functions_job(spark, small).collect()}
     wh = warehouse_from_landing(spark, small)
