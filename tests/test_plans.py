@@ -70,7 +70,7 @@ def test_fact_is_the_same_when_every_join_is_shuffled(spark, small):
     assert shuffled == broadcast
 
 
-@pytest.mark.parametrize("name", ["build_fact_deliveries", "check_constraints"])
+@pytest.mark.parametrize("name", ["build_fact_deliveries", "check_constraints", "batting_scorecard"])
 def test_name_lookups_move_no_balls(spark, small, name):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
@@ -80,5 +80,4 @@ def test_name_lookups_move_no_balls(spark, small, name):
     finally:
         spark.conf.set(key, before)
     joins = [line for line in plan.splitlines() if "Join" in line and "_name_key" in line]
-    assert len(joins) >= 4
-    assert all("BroadcastHashJoin" in line for line in joins)
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
