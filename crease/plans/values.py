@@ -25,24 +25,19 @@ def player_run_values(wh) -> DataFrame:
     """Balls and run value of every batter and bowler in innings 1 and 2 of decided matches.
 
     A ball is worth its runs plus what the state after it can expect, less
-    what the state before it could.  Per player, states entered and left are
-    counted first, so only these counts meet the table of expectations.
+    what the state before it could.  States are as few as an innings is long,
+    so the table of expectations is broadcast to the balls.
     """
     decided = wh.match_rows("winner").where(F.col("winner").isNotNull()).select("match_id")
     balls = innings_states(wh.distinct_balls().where(F.col("inning").isin(1, 2)).join(decided, "match_id", "left_semi"))
     # A state only ever grows within an innings, so its balls follow one another.
     expected = (balls.where(~F.col("state").eqNullSafe(F.col("last_state")))
                 .groupBy("state").agg(F.avg("to_come").alias("expected")))
-    none = F.lit(0)
-    parts = F.explode(F.array(*[
-        F.struct(F.lit(role).alias("role"), F.col(role).alias("player_name"), state.alias("state"), F.lit(sign).alias("times"),
-                 runs.alias("runs"), ball.alias("balls"))
-        for role in ("batter", "bowler")
-        for state, sign, runs, ball in ((F.col("state"), -1, F.col("total_runs").cast("int"), F.lit(1)),
-                                        (F.col("next_state"), 1, none, none))]))
-    visits = (balls.select(parts.alias("p")).select("p.*").where(F.col("player_name").isNotNull() & F.col("state").isNotNull())
-              .groupBy("role", "player_name", "state").agg(*[F.sum(c).alias(c) for c in ("times", "runs", "balls")]))
-    value = F.sum(F.col("runs") + F.col("times") * F.col("expected"))
+    ahead = expected.select(F.col("state").alias("next_state"), F.col("expected").alias("ahead"))
+    valued = (balls.join(F.broadcast(expected), "state").join(F.broadcast(ahead), "next_state", "left")
+              .withColumn("value", F.coalesce("total_runs", F.lit(0)) + F.coalesce("ahead", F.lit(0.0)) - F.col("expected")))
+    roles = F.explode(F.array(*[F.struct(F.col(role).alias("player_name"), F.lit(role).alias("role")) for role in ("batter", "bowler")]))
+    value = F.sum("value")
     signed = F.when(F.abs(value) < 1e-9, 0.0).when(F.col("role") == "bowler", -value).otherwise(value)
-    return (visits.join(expected, "state").groupBy("player_name", "role")
-            .agg(F.sum("balls").alias("balls"), signed.alias("run_value")))
+    return (valued.select("value", roles.alias("p")).select("p.*", "value").where(F.col("player_name").isNotNull())
+            .groupBy("player_name", "role").agg(F.count("*").alias("balls"), signed.alias("run_value")))

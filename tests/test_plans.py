@@ -81,3 +81,11 @@ def test_name_lookups_move_no_balls(spark, small, name):
         spark.conf.set(key, before)
     joins = [line for line in plan.splitlines() if "Join" in line and "_name_key" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("name", ["player_run_values"])
+def test_balls_are_dealt_out_by_match_only(spark, small, name):
+    plan = plan_of(getattr(jobs, f"{name}_job")(spark, small))
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("hashpartitioning(match_id" in line for line in moves)
+    assert not any("over_num#" in line or ("player_name#" in line and "state#" in line) for line in moves)
