@@ -30,12 +30,12 @@ def profiles_on(players: DataFrame, history: DataFrame) -> DataFrame:
 def style_matchups(wh, history: DataFrame) -> DataFrame:
     """Balls, runs and dismissals per season, batting style and bowling style; wides are left out.
 
-    Balls are added up per pair of players and match date before any profile
-    is looked up.
+    Balls are added up per match and pair of players, where the match's balls
+    already are, before any profile is looked up.
     """
     out = credited_wicket(F.col("is_wicket"), F.col("dismissal_kind")) & (F.col("player_dismissed") == F.col("batter"))
     pairs = (wh.distinct_balls("player_dismissed").where(~F.col("is_wide") & F.col("batter").isNotNull() & F.col("bowler").isNotNull())
-             .groupBy("season", "match_date", "batter", "bowler")
+             .groupBy("season", "match_date", "match_id", "batter", "bowler")
              .agg(F.count("*").alias("balls"), F.sum("batsman_runs").alias("runs"), F.count_if(out).alias("dismissals")))
     players = pairs.select("match_date", F.explode(F.array("batter", "bowler")).alias("player_name")).where(
         F.col("match_date").isNotNull()).distinct()

@@ -89,3 +89,9 @@ def test_balls_are_dealt_out_by_match_only(spark, small, name):
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert any("hashpartitioning(match_id" in line for line in moves)
     assert not any("over_num#" in line or ("player_name#" in line and "state#" in line) for line in moves)
+
+
+def test_style_matchups_add_up_balls_where_they_are(spark, small):
+    plan = plan_of(jobs.style_matchups_job(spark, small))
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(season" in line]
+    assert not any("batter#" in line for line in moves)
