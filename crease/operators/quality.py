@@ -141,9 +141,14 @@ def duplicate_match_ids(matches: DataFrame) -> DataFrame:
 
 
 def duplicate_balls(deliveries: DataFrame) -> DataFrame:
-    """Ball positions landed more than once, with copies and distinct versions."""
+    """Ball positions landed more than once, with copies and distinct versions.
+
+    Balls are dealt out by match once, for both counts; those of a match stay
+    side by side, so what is moved compresses well.
+    """
     pos = ["match_id", "inning", "over_num", "ball_num"]
-    per_version = (deliveries.groupBy(*pos, F.struct(*deliveries.columns).alias("_v"))
+    content = [c for c in deliveries.columns if c not in pos]
+    per_version = (deliveries.repartition("match_id").groupBy(*pos, F.struct(*content).alias("_v"))
                    .agg(F.count(F.lit(1)).alias("_n")))
     return (per_version.groupBy(*pos)
             .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -83,7 +83,7 @@ def test_name_lookups_move_no_balls(spark, small, name):
     assert joins and all("BroadcastHashJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("name", ["player_run_values"])
+@pytest.mark.parametrize("name", ["duplicate_balls", "player_run_values"])
 def test_balls_are_dealt_out_by_match_only(spark, small, name):
     plan = plan_of(getattr(jobs, f"{name}_job")(spark, small))
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
