@@ -70,7 +70,7 @@ def test_fact_is_the_same_when_every_join_is_shuffled(spark, small):
     assert shuffled == broadcast
 
 
-@pytest.mark.parametrize("name", ["build_fact_deliveries", "check_constraints", "batting_scorecard"])
+@pytest.mark.parametrize("name", ["build_fact_deliveries", "check_constraints", "batting_scorecard", "batter_vs_bowler"])
 def test_name_lookups_move_no_balls(spark, small, name):
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
