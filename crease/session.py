@@ -14,10 +14,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on.  AQE turns sort-merge joins against small
-# dimensions into broadcast joins once their real size is known, splits
-# skewed join partitions (hot teams, the null key of optional names) and
-# coalesces small shuffle partitions.
+# Settings the jobs rely on.  AQE turns sort-merge joins against small tables
+# into broadcast joins once their real size is known, splits skewed join
+# partitions (hot teams) and coalesces small shuffle partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
