@@ -25,6 +25,7 @@ PLAYER_LOOKUPS, TEAM_LOOKUPS = ["player_dismissed", "fielder"], ["batting_team",
 VENUE_LOOKUPS = ["venue_name", "venue_city"]
 BALL_LOOKUPS = PLAYER_LOOKUPS + TEAM_LOOKUPS + VENUE_LOOKUPS
 BALL_POSITION = ["match_id", "inning", "over_num", "ball_num"]
+BALLS_AT_ONCE = 400_000
 INNINGS_COLUMNS = [
     "match_id", "match_date", "inning", "batting_team", "bowling_team",
     "total_runs", "total_wickets", "total_overs", "powerplay_runs",
@@ -32,6 +33,17 @@ INNINGS_COLUMNS = [
 ]
 
 
+def dealt_by_match(balls: DataFrame, at_once: int | None = None) -> DataFrame:
+    """Balls dealt out by match, about ``at_once`` (``BALLS_AT_ONCE``) to a task.
+
+    Spark sizes tasks by the bytes that are moved.  Balls of a match compress
+    to a few bytes each but take hundreds when they are sorted, so its tasks
+    would hold millions of balls and spill.  Counting reads no ball of a
+    Parquet file, only what the file says of itself.
+    """
+    return balls.repartition(max(1, -(-balls.count() // (at_once or BALLS_AT_ONCE))), "match_id")
+
+
 def build_fact_deliveries(deliveries: DataFrame, dim_match: DataFrame,
                           dim_team: DataFrame, dim_player: DataFrame,
                           lookups: list[str] = BALL_LOOKUPS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators.dimensions import (
     MATCH_LOOKUPS, build_dim_date, build_dim_match, build_dim_player, build_dim_team, build_dim_venue,
 )
-from crease.operators.facts import BALL_LOOKUPS, BALL_POSITION, build_fact_deliveries, innings_of_landed
+from crease.operators.facts import BALL_LOOKUPS, BALL_POSITION, build_fact_deliveries, dealt_by_match, innings_of_landed
 from crease.sources.landing import read_deliveries, read_landed, read_matches
 
 TABLES = ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match",
@@ -112,8 +112,8 @@ class Warehouse:
         join and every later aggregate or window per innings reuse.
         """
         if self.matches is None:
-            return self.balls(*lookups).repartition("match_id").dropDuplicates(BALL_POSITION)
-        return self._planned_balls(self.deliveries.repartition("match_id").dropDuplicates(BALL_POSITION), lookups)
+            return dealt_by_match(self.balls(*lookups)).dropDuplicates(BALL_POSITION)
+        return self._planned_balls(dealt_by_match(self.deliveries).dropDuplicates(BALL_POSITION), lookups)
 
     def _planned_balls(self, deliveries: DataFrame, lookups: tuple[str, ...]) -> DataFrame:
         matches = self.match_rows(*[c for c in lookups if c in MATCH_LOOKUPS])

@@ -95,3 +95,9 @@ def test_style_matchups_add_up_balls_where_they_are(spark, small):
     plan = plan_of(jobs.style_matchups_job(spark, small))
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(season" in line]
     assert not any("batter#" in line for line in moves)
+
+
+@pytest.mark.parametrize("name", ["innings_progression"])
+def test_tasks_hold_a_number_of_balls_not_of_bytes(spark, small, name):
+    plan = plan_of(getattr(jobs, f"{name}_job")(spark, small))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
