@@ -33,15 +33,16 @@ INNINGS_COLUMNS = [
 ]
 
 
-def dealt_by_match(balls: DataFrame, at_once: int | None = None) -> DataFrame:
-    """Balls dealt out by match, about ``at_once`` (``BALLS_AT_ONCE``) to a task.
+def tasks_for(balls: DataFrame, at_once: int | None = None) -> int:
+    """How many tasks take ``at_once`` (``BALLS_AT_ONCE``) balls each.
 
     Spark sizes tasks by the bytes that are moved.  Balls of a match compress
     to a few bytes each but take hundreds when they are sorted, so its tasks
     would hold millions of balls and spill.  Counting reads no ball of a
-    Parquet file, only what the file says of itself.
+    Parquet file, only what the file says of itself.  Balls and matches dealt
+    out by match to the same number of tasks meet without moving again.
     """
-    return balls.repartition(max(1, -(-balls.count() // (at_once or BALLS_AT_ONCE))), "match_id")
+    return max(1, -(-balls.count() // (at_once or BALLS_AT_ONCE)))
 
 
 def build_fact_deliveries(deliveries: DataFrame, dim_match: DataFrame,
@@ -67,12 +68,12 @@ def build_fact_deliveries(deliveries: DataFrame, dim_match: DataFrame,
 INNINGS_KEYS = ["match_id", "match_date", "inning", "batting_team", "bowling_team"]
 
 
-def innings_sums(balls: DataFrame) -> DataFrame:
+def innings_sums(balls: DataFrame, keys: list[str] = INNINGS_KEYS) -> DataFrame:
     """Sums per (match, inning, batting team, bowling team), as the balls name the teams."""
     def phase_runs(name):
         return F.sum(F.when(F.col("phase") == name, F.col("total_runs")))
 
-    return balls.groupBy(*INNINGS_KEYS).agg(
+    return balls.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("balls"), F.sum("total_runs").alias("total_runs"),
         F.count_if("is_wicket").alias("total_wickets"), phase_runs(POWERPLAY).alias("powerplay_runs"),
         phase_runs(MIDDLE).alias("middle_runs"), phase_runs(DEATH).alias("death_runs"),
@@ -82,11 +83,12 @@ def innings_sums(balls: DataFrame) -> DataFrame:
 def innings_of_landed(deliveries: DataFrame, dim_match: DataFrame, dim_team: DataFrame) -> DataFrame:
     """The innings aggregate straight from landed balls.
 
-    Teams are looked up on the few summed rows of each innings, not per ball.
+    Matches and teams are looked up on the few summed rows of each innings,
+    not per ball.
     """
-    balls = deliveries.join(dim_match.select("match_id", "match_date"), "match_id", "inner")
-    sums = resolve_many(innings_sums(balls), TEAM_LOOKUPS, dim_team, "team_name")
-    return finish_innings(sums)
+    sums = innings_sums(deliveries, [k for k in INNINGS_KEYS if k != "match_date"])
+    sums = sums.join(dim_match.select("match_id", "match_date"), "match_id", "inner")
+    return finish_innings(resolve_many(sums, TEAM_LOOKUPS, dim_team, "team_name"))
 
 
 def build_fact_innings(fact: DataFrame) -> DataFrame:

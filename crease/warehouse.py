@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators.dimensions import (
     MATCH_LOOKUPS, build_dim_date, build_dim_match, build_dim_player, build_dim_team, build_dim_venue,
 )
-from crease.operators.facts import BALL_LOOKUPS, BALL_POSITION, build_fact_deliveries, dealt_by_match, innings_of_landed
+from crease.operators.facts import BALL_LOOKUPS, BALL_POSITION, build_fact_deliveries, innings_of_landed, tasks_for
 from crease.sources.landing import read_deliveries, read_landed, read_matches
 
 TABLES = ["dim_date", "dim_team", "dim_venue", "dim_player", "dim_match",
@@ -27,8 +27,7 @@ _BUILDERS = {
     "dim_venue": lambda w: build_dim_venue(w.matches),
     "dim_player": lambda w: build_dim_player(w.deliveries),
     "dim_match": lambda w: build_dim_match(w.matches, w.dim_venue, w.dim_team, w.dim_player),
-    "fact_deliveries": lambda w: build_fact_deliveries(w.deliveries, w.match_rows("venue_name", "venue_city"),
-                                                       w.dim_team, w.dim_player),
+    "fact_deliveries": lambda w: w.balls_by_match(*BALL_LOOKUPS),
     "fact_match_innings": lambda w: innings_of_landed(w.deliveries, w.match_rows(), w.dim_team),
 }
 
@@ -103,6 +102,17 @@ class Warehouse:
             return self.fact_deliveries.drop(*[c for c in BALL_LOOKUPS if c not in lookups])
         return self._planned_balls(self.deliveries, lookups)
 
+    def balls_by_match(self, *lookups: str) -> DataFrame:
+        """``balls`` for reports that sort or sum them within matches.
+
+        Landed balls have to meet their match; they are dealt out for it in
+        tasks of bounded size.
+        """
+        if self.matches is None:
+            return self.balls(*lookups)
+        tasks = tasks_for(self.deliveries)
+        return self._planned_balls(self.deliveries.repartition(tasks, "match_id"), lookups, tasks)
+
     def distinct_balls(self, *lookups: str) -> DataFrame:
         """``balls`` with repeated rows counted once.
 
@@ -112,11 +122,15 @@ class Warehouse:
         join and every later aggregate or window per innings reuse.
         """
         if self.matches is None:
-            return dealt_by_match(self.balls(*lookups)).dropDuplicates(BALL_POSITION)
-        return self._planned_balls(dealt_by_match(self.deliveries).dropDuplicates(BALL_POSITION), lookups)
+            balls = self.balls(*lookups)
+            return balls.repartition(tasks_for(balls), "match_id").dropDuplicates(BALL_POSITION)
+        tasks = tasks_for(self.deliveries)
+        return self._planned_balls(self.deliveries.repartition(tasks, "match_id").dropDuplicates(BALL_POSITION), lookups, tasks)
 
-    def _planned_balls(self, deliveries: DataFrame, lookups: tuple[str, ...]) -> DataFrame:
+    def _planned_balls(self, deliveries: DataFrame, lookups: tuple[str, ...], tasks: int | None = None) -> DataFrame:
         matches = self.match_rows(*[c for c in lookups if c in MATCH_LOOKUPS])
+        if tasks:
+            matches = matches.repartition(tasks, "match_id")
         return build_fact_deliveries(deliveries, matches, self.dim_team, self.dim_player, list(lookups))
 
 
