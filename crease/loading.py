@@ -20,13 +20,14 @@ from crease.operators.dimensions import (
     DIM_MATCH_COLUMNS, build_dim_date, build_dim_player, build_dim_team, build_dim_venue, first_landed_matches,
     resolve, resolve_many, venue_by_name,
 )
-from crease.operators.facts import BALL_POSITION, FACT_COLUMNS, build_fact_deliveries, build_fact_innings
+from crease.operators.facts import BALL_POSITION, FACT_COLUMNS, build_fact_deliveries, build_fact_innings, tasks_for
 from crease.operators.quality import check_constraints
 from crease.sources.landing import read_deliveries, read_matches
 from crease.sources.store import Store, row_counts
 from crease.warehouse import TABLES, Warehouse
 
 LOADED_FILES = "loaded_files"
+BALLS_WRITTEN_AT_ONCE = 1_000_000  # each task writes a file per season, so more than a report takes
 NATURAL_KEYS = {"dim_date": ["full_date"], "dim_team": ["team_name"],
                 "dim_venue": ["venue_name", "city"], "dim_player": ["player_name"],
                 "dim_match": ["match_id"]}
@@ -156,9 +157,12 @@ def load_batch(spark: SparkSession, matches_raw: DataFrame, deliveries_raw: Data
         innings = existing["fact_match_innings"]
         balls = deliveries if innings is None else deliveries.join(
             innings.select("match_id").distinct(), "match_id", "left_anti")
-        written["fact_deliveries"] = store.write(
-            "fact_deliveries", build_fact_deliveries(balls, dims["dim_match"], dims["dim_team"], dims["dim_player"]),
-            "season", tuple(BALL_POSITION))
+        # A task's few thousand matches are hashed, so its balls are sorted once only, for the files.
+        tasks = tasks_for(balls, BALLS_WRITTEN_AT_ONCE)
+        fact_rows = build_fact_deliveries(
+            balls.repartition(tasks, "match_id"), dims["dim_match"].repartition(tasks, "match_id").hint("shuffle_hash"),
+            dims["dim_team"], dims["dim_player"])
+        written["fact_deliveries"] = store.write("fact_deliveries", fact_rows, "season", tuple(BALL_POSITION))
         fact = store.staged("fact_deliveries", written["fact_deliveries"])
         new_innings = build_fact_innings(fact)
         validate(Warehouse(**dims, fact_deliveries=fact, fact_match_innings=new_innings))

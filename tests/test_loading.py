@@ -195,3 +195,13 @@ def test_bad_date_is_an_error_not_a_null(spark):
 
 def test_data_dir_points_at_test_tables():
     assert os.path.exists(os.path.join(data_dir("sf0.001"), "matches_raw.parquet"))
+
+
+def test_load_sorts_a_bounded_number_of_balls_per_task(spark, monkeypatch):
+    monkeypatch.setattr(loading, "BALLS_WRITTEN_AT_ONCE", 20, raising=False)
+    path = _fresh()
+    loading.load_batch(spark, *made_up(spark, [(i, 2011, "m") for i in range(100)],
+                                       [(i, b, "b") for i in range(100) for b in range(4)]), path)
+    files = Store(spark, path).read("fact_deliveries").groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 400
+    assert max(f["count"] for f in files) <= 60
