@@ -61,7 +61,7 @@ def player_form_index(wh, last_n: int = 5, limit: int = 20) -> DataFrame:
     The label compares rounded means strictly: above 1.2 times the career
     mean is in form, below 0.8 times out of form, otherwise average.
     """
-    t = form_table(wh.balls(), last_n, with_sr=True)
+    t = form_table(wh.balls_by_match(), last_n, with_sr=True)
     last, career = F.col("avg_last_5"), F.col("career_avg")
     status = (F.when(last > career * F.lit(Decimal("1.2")), IN_FORM)
               .when(last < career * F.lit(Decimal("0.8")), OUT_OF_FORM).otherwise(AVERAGE))
