@@ -97,7 +97,7 @@ def test_style_matchups_add_up_balls_where_they_are(spark, small):
     assert not any("batter#" in line for line in moves)
 
 
-@pytest.mark.parametrize("name", ["innings_progression", "check_constraints", "player_form_index", "batting_scorecard", "batter_vs_bowler"])
+@pytest.mark.parametrize("name", ["innings_progression", "check_constraints", "player_form_index", "batting_scorecard", "batter_vs_bowler", "match_features"])
 def test_tasks_hold_a_number_of_balls_not_of_bytes(spark, small, name):
     plan = plan_of(getattr(jobs, f"{name}_job")(spark, small))
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
