@@ -2,8 +2,8 @@
 
 The schema rules are the warehouse DDL's NOT NULL, UNIQUE, foreign-key and
 text-length constraints, checked as a job instead of at insert time.  Each
-table is scanned once for its null and length rules; uniqueness and foreign
-keys are one aggregate or anti-join per rule.
+table is scanned once for all its rules but the foreign keys to matches, which
+are an anti-join each.
 """
 
 from __future__ import annotations
@@ -62,14 +62,12 @@ MAX_LENGTH = {
 def check_constraints(wh) -> DataFrame:
     """One row per (table, rule) with the number of violating rows, zeros included.
 
-    Per table, null, length and uniqueness rules are one aggregate over one
-    scan.  Foreign keys of all tables go through one plan: every reference
-    becomes a (table, rule, dimension, value) row, counted per distinct value
-    before a single anti-join against the dimension keys, so the join sees
-    distinct names rather than balls.
+    Per table, all rules but one are one aggregate over one scan: names and
+    dates are looked up in a broadcast of their dimension, so no reference is
+    moved.  Match ids grow with the balls; they are counted per match before
+    they meet the match dimension.
     """
     tables = wh.tables()
-    spark = tables["dim_match"].sparkSession
     parts = []
     for table, df in tables.items():
         measures = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}")
@@ -78,33 +76,30 @@ def check_constraints(wh) -> DataFrame:
                      for c, n in MAX_LENGTH.get(table, {}).items()]
         measures += [(F.count(c) - F.count_distinct(c)).alias(f"unique:{c}")
                      for c in UNIQUE.get(table, [])]
+        for c, (dim, key) in FOREIGN_KEYS.get(table, {}).items():
+            if dim == "dim_match":
+                parts.append(_unknown_matches(df, c, tables[dim]).select(
+                    F.lit(table).alias("table_name"), F.lit(f"fk:{c}").alias("rule"), "violations"))
+                continue
+            known = F.broadcast(tables[dim].select(F.col(key).alias("_key")).distinct())
+            df = df.join(known, F.col(c) == F.col("_key"), "left").withColumnRenamed("_key", f"_known_{c}")
+            measures.append(F.count_if(F.col(c).isNotNull() & F.col(f"_known_{c}").isNull()).alias(f"fk:{c}"))
         row = df.agg(*measures)
         stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"),
                                                F.col(f"`{n}`").cast("bigint").alias("violations"))
                                       for n in row.columns]))
         parts.append(row.select(F.lit(table).alias("table_name"), stacked.alias("r"))
                      .select("table_name", "r.rule", "r.violations"))
-
-    refs = reduce(DataFrame.unionByName, [
-        df.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(f"fk:{c}").alias("rule"),
-                     F.lit(dim).alias("dim"), F.col(c).cast("string").alias("value"))
-            for c, (dim, _key) in FOREIGN_KEYS[table].items()])).alias("r")).select("r.*")
-        for table, df in tables.items() if table in FOREIGN_KEYS])
-    counted = (refs.where(F.col("value").isNotNull())
-               .groupBy("table_name", "rule", "dim", "value").agg(F.count(F.lit(1)).alias("n")))
-    dim_keys = reduce(DataFrame.unionByName, [
-        tables[dim].select(F.lit(dim).alias("dim"), F.col(key).cast("string").alias("value"))
-        for dim, key in sorted({v for fks in FOREIGN_KEYS.values() for v in fks.values()})])
-    missing = (counted.join(dim_keys.distinct(), ["dim", "value"], "left_anti")
-               .groupBy("table_name", "rule").agg(F.sum("n").alias("violations")))
-    rules = spark.createDataFrame([(t, f"fk:{c}") for t, fks in FOREIGN_KEYS.items() for c in fks],
-                                  "table_name string, rule string")
-    parts.append(rules.join(missing, ["table_name", "rule"], "left").select(
-        "table_name", "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _unknown_matches(rows: DataFrame, column: str, dim_match: DataFrame) -> DataFrame:
+    """How many rows name a match that the dimension lacks (violations)."""
+    counted = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("match_id")).agg(F.count("*").alias("n"))
+    return (counted.join(dim_match.select("match_id"), "match_id", "left_anti")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
+
+
 def quarantine_deliveries(deliveries: DataFrame, dim_match: DataFrame) -> DataFrame:
     """Landed balls the load drops, each with the first rule it fails.
 

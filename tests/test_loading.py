@@ -160,6 +160,38 @@ def test_check_constraints_is_clean_on_landed_data(spark, medium):
     assert len({(r["table_name"], r["rule"]) for r in rows}) == len(rows)
 
 
+def test_references_are_checked_without_moving_them(spark):
+    # Made-up rows: 30 balls of two matches; the dimensions then lose a player, a team, a date and a match.
+    matches = spark.createDataFrame(
+        [(i, "2010", f"2010-04-0{i}", "Town", "Park", "A", "B", "A", "bat", "B", 0, 3, "P") for i in (1, 2)],
+        "id long, season string, date string, city string, venue string, team1 string, team2 string, toss_winner string, "
+        "toss_decision string, winner string, win_by_runs int, win_by_wickets int, player_of_match string")
+    balls = spark.createDataFrame(
+        [(1 + (i >= 20), 1, i // 6, i % 6, "A", "B", "P" if i % 3 else "Q", "R", "Q", 1, 0, 1) for i in range(30)],
+        "match_id long, inning int, over int, ball int, batting_team string, bowling_team string, batter string, bowler string, "
+        "non_striker string, batsman_runs int, extra_runs int, total_runs int")
+    tables = Warehouse.from_landed(matches, balls).tables()
+    tables |= {"dim_player": tables["dim_player"].where("player_name != 'Q'"), "dim_team": tables["dim_team"].where("team_name != 'A'"),
+               "dim_date": tables["dim_date"].where("day_of_month != 2")}
+    lacking = tables | {"dim_match": tables["dim_match"].where("match_id != 2")}
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        checked = check_constraints(Warehouse(**lacking))
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        found = {(r["table_name"], r["rule"]): r["violations"] for r in checked.collect() if r["violations"]}
+    finally:
+        spark.conf.set(key, before)
+    assert found == {
+        ("fact_deliveries", "fk:batter"): 10, ("fact_deliveries", "fk:non_striker"): 30, ("fact_deliveries", "fk:batting_team"): 30,
+        ("fact_deliveries", "fk:match_date"): 10, ("fact_deliveries", "fk:match_id"): 10, ("fact_match_innings", "fk:match_id"): 1,
+        ("fact_match_innings", "fk:match_date"): 1, ("fact_match_innings", "fk:batting_team"): 2,
+        ("dim_match", "fk:team1"): 1, ("dim_match", "fk:toss_winner"): 1}
+    moved = [line for line in plan.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert moved and all("match_id#" in line or "venue#" in line for line in moved)
+
+
 def test_aliases_and_shuffled_columns_read_the_same(spark):
     folder = tempfile.mkdtemp(prefix="crease-alias-")
     # Made-up rows, once with the usual names and once with aliases in another order.
