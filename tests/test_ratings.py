@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from crease.jobs import adjusted_player_ratings_job
+from crease.operators import ratings
 from crease.operators.ratings import adjusted_player_ratings
 from crease.warehouse import warehouse_from_landing
 from tests.conftest import data_dir
@@ -52,3 +53,25 @@ def test_ratings_of_landed_balls(spark):
     folder = data_dir("sf0.001")
     balls = warehouse_from_landing(spark, folder).distinct_balls("venue_name").select("batter", "bowler", "venue_name", "batsman_runs", "is_wide")
     same(adjusted_player_ratings_job(spark, folder).collect(), dense([tuple(r) for r in balls.collect()]))
+
+
+def test_rounds_look_values_up_without_moving_the_sums(spark, monkeypatch):
+    """With Spark's own broadcasts off, only a round's old and new values are moved to be joined."""
+    plans, write = [], ratings.written
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(ratings, "written", recorded)
+    balls = spark.range(60).selectExpr("concat('P', id % 7) AS batter", "concat('P', id % 5) AS bowler", "'V' AS venue_name",
+                                       "cast(id % 4 AS short) AS batsman_runs", "false AS is_wide")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        adjusted_player_ratings(balls).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(plans) > 2
+    assert max(plan.count("SortMergeJoin") for plan in plans) == 1
