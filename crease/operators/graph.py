@@ -2,8 +2,9 @@
 
 PageRank and components are iterative DataFrame jobs: each round is a join
 of the edge table with the current node values and a grouping by node, so
-every round is distributed by node and nothing but a few scalars (the
-dangling mass, the largest change) reaches the driver.  Each round is
+every round is distributed by node and only a few scalars (the dangling mass,
+the largest change) are collected.  PageRank numbers its nodes and broadcasts
+their ranks, so its edges are moved once, not every round.  Each round is
 written as a reliable checkpoint in the shared checkpoint folder, which
 keeps plans one round deep and bounds what a lost executor costs.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions import NOT_BOWLER_WICKETS
+from crease.operators.facts import tasks_for
 from crease.session import checkpoint_dir
 
 
@@ -65,30 +67,37 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
     is raised if ``max_rounds`` do not get there.  Returns (node, rank,
     in_weight, out_weight).
     """
+    rounds = _Rounds(spark)
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     outs = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
     ins = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct().join(outs, "node", "left").join(ins, "node", "left")
              .fillna(0, ["out_weight", "in_weight"]))
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed, as a node's number must never change.
+    nodes = nodes.withColumn("number", F.monotonically_increasing_id()).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0).cast("double"))
-    links = (edges.join(outs.withColumnRenamed("node", "src"), "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")))
+        edges.unpersist()
+        return nodes.drop("number").withColumn("rank", F.lit(0.0).cast("double"))
+    tasks = tasks_for(edges)
+    sources = nodes.select(F.col("node").alias("src"), F.col("number").alias("from"), "out_weight")
+    targets = nodes.select(F.col("node").alias("dst"), F.col("number").alias("to"))
+    links = (edges.join(F.broadcast(sources), "src").join(F.broadcast(targets), "dst")
+             .select("from", "to", (F.col("weight") / F.col("out_weight")).alias("share"))
+             .repartition(tasks, "to"))
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
 
-    rounds = _Rounds(spark)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"),
-                         (F.col("out_weight") == 0).alias("dangling"))
+    ranks = nodes.select("number", F.lit(1.0 / n).alias("rank"),
+                         (F.col("out_weight") == 0).alias("dangling")).repartition(tasks, "number")
     dangling_mass = ranks.where("dangling").count() / n
     for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("node"))
+        flow = (links.join(F.broadcast(ranks.select(F.col("number").alias("from"), "rank")), "from")
+                .groupBy(F.col("to").alias("number"))
                 .agg(F.sum(F.col("share") * F.col("rank")).alias("inflow")))
-        new = (ranks.join(flow, "node", "left")
-               .select("node", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+        new = (ranks.join(flow, "number", "left")
+               .select("number", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                        "dangling", F.col("rank").alias("_old")))
         new = rounds.keep(new)
         change, dangling_mass = new.agg(
@@ -99,9 +108,9 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
             break
     else:
         raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
-    result = nodes.join(ranks.select("node", "rank"), "node").checkpoint(eager=True)
+    result = nodes.join(ranks.select("number", "rank"), "number").drop("number").checkpoint(eager=True)
     links.unpersist()
-    nodes.unpersist()
+    edges.unpersist()
     if rounds.previous is not None:
         rounds.previous.unpersist()
     return result

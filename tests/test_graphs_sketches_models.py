@@ -48,6 +48,26 @@ def test_pagerank_matches_power_iteration_on_small_graph(spark):
         assert got[v] == pytest.approx(want[v], abs=1e-8)
 
 
+def test_pagerank_rounds_do_not_move_the_edges(spark, monkeypatch):
+    """With Spark's own broadcasts off, a round joins by moving rows only to bring nodes' old and new ranks together."""
+    plans, keep = [], graph._Rounds.keep
+
+    def recorded(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df)
+
+    monkeypatch.setattr(graph._Rounds, "keep", recorded)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        graph.pagerank(spark, spark.createDataFrame([("a", "b", 3), ("b", "c", 1), ("c", "a", 2)], "src string, dst string, weight long"))
+    finally:
+        spark.conf.set(key, before)
+    assert plans
+    assert max(plan.count("SortMergeJoin") for plan in plans) == 1
+
+
 def test_dismissal_pagerank_on_landed_data(spark):
     landing = data_dir("sf0.001")
     got = {r["player_name"]: r for r in jobs.dismissal_pagerank_job(spark, landing).collect()}
