@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from crease.llm.storage import stored
 from crease.llm.text import Texts, mix, slices, word_hashes, word_spans
 
-COMMON = 1 << 20
+COMMON = 1 << 18
 DISCOUNTED = 5
 SLOWEST_FALL = -1.1
 HELD_TOKENS = 1 << 21

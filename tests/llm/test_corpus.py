@@ -131,6 +131,12 @@ def test_word_chances(docs, monkeypatch, common, held):
     assert np.allclose(found, want)
 
 
+def test_grams_at_hand_everywhere_take_little_memory(spark):
+    """However many grams there are, those that are broadcast take at most 10 MB, at four numbers each."""
+    grams = spark.range(1, 1 << 21).withColumnRenamed("id", "n")
+    assert 0 < grams.filter(katz.is_frequent(grams, katz.COMMON)).count() * 4 * 8 <= 10e6
+
+
 def test_pairs_seen_once_count(spark):
     """A pair seen once scores above the same words in an order never seen."""
     texts = spark.createDataFrame([(0, "red kite over grey mill"), (1, "old kite under grey barn")], "doc_id long, text string")
